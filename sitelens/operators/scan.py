@@ -44,6 +44,7 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
                  prev: Mapping[str, Column] | None = None,
                  nxt: Mapping[str, Column] | None = None,
                  running: Mapping[str, Column] | None = None,
+                 totals: Mapping[str, Column] | None = None,
                  order_struct: Column | None = None) -> DataFrame:
     """Add prefix / suffix columns computed along ``order`` within ``key``.
 
@@ -53,6 +54,7 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
                        after this one.
     ``running[name]``: sum of the expression over rows up to and including
                        this one (nulls count as 0).
+    ``totals[name]`` : sum of the expression over the whole key.
 
     ``order`` must totally order the rows of a key and ``chunk`` must be
     non-decreasing along it.  ``order_struct`` is a struct of the order
@@ -62,6 +64,7 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     prev = dict(prev or {})
     nxt = dict(nxt or {})
     running = dict(running or {})
+    totals = dict(totals or {})
     key = list(key)
     if order_struct is None:
         order_struct = F.struct(*order)
@@ -69,12 +72,13 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     d = df.withColumn(CHUNK, chunk)
     # Materialize the expressions once so windows and aggregates share them.
     tmp = {}
-    for kind, exprs in (("p", prev), ("n", nxt), ("r", running)):
+    for kind, exprs in (("p", prev), ("n", nxt), ("r", running), ("t", totals)):
         for name, e in exprs.items():
             tmp[(kind, name)] = f"__{kind}_{name}"
     d = d.withColumns({tmp[("p", n)]: e for n, e in prev.items()}
                       | {tmp[("n", n)]: e for n, e in nxt.items()}
                       | {tmp[("r", n)]: e for n, e in running.items()}
+                      | {tmp[("t", n)]: e for n, e in totals.items()}
                       | {"__ord": order_struct})
 
     w_chunk = Window.partitionBy(*key, CHUNK).orderBy(*order)
@@ -99,6 +103,8 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
         aggs.append(F.min_by(c, F.when(c.isNotNull(), F.col("__ord"))).alias(f"__cn_{n}"))
     for n in running:
         aggs.append(F.sum(F.coalesce(tmp[("r", n)], F.lit(0))).alias(f"__cr_{n}"))
+    for n in totals:
+        aggs.append(F.sum(F.coalesce(tmp[("t", n)], F.lit(0))).alias(f"__ct_{n}"))
     if not aggs:
         return df
     summary = d.groupBy(*key, CHUNK).agg(*aggs)
@@ -113,6 +119,8 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     for n in running:
         carry[f"__kr_{n}"] = F.sum(f"__cr_{n}").over(
             w_key.rowsBetween(Window.unboundedPreceding, -1))
+    for n in totals:
+        carry[f"__kt_{n}"] = F.sum(f"__ct_{n}").over(Window.partitionBy(*key))
     summary = summary.select(*key, CHUNK, *[e.alias(a) for a, e in carry.items()])
 
     joined = d.join(summary, on=[*key, CHUNK], how="left")
@@ -123,5 +131,7 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
         out[n] = F.coalesce(F.col(f"__ln_{n}"), F.col(f"__kn_{n}"))
     for n in running:
         out[n] = F.col(f"__lr_{n}") + F.coalesce(F.col(f"__kr_{n}"), F.lit(0))
+    for n in totals:
+        out[n] = F.col(f"__kt_{n}")
     joined = joined.withColumns(out)
     return joined.select(*df.columns, *out.keys())
