@@ -129,12 +129,14 @@ def toggle_state(df: DataFrame, key: Sequence[str], order: Sequence[Column], chu
 
 
 def pin_rows(df: DataFrame, key: Sequence[str], order: Sequence[Column], chunk: Column,
-             pinned: Column, mode: str = "last_first", out: str = "new_pos") -> DataFrame:
+             pinned: Column, mode: str = "last_first", out: str = "new_pos",
+             original: str | None = None) -> DataFrame:
     """Add the 1-based position of each row after moving pinned rows first.
 
     ``last_first``: pinned rows are moved to the front one at a time, so they
     end up in reverse order; ``stable``: pinned rows keep their order.  The
     others follow in their original order.  A NULL flag means not pinned.
+    ``original`` names an optional column for the 1-based original position.
     """
     if mode not in ("last_first", "stable"):
         raise ValueError("mode must be 'last_first' or 'stable'")
@@ -149,7 +151,12 @@ def pin_rows(df: DataFrame, key: Sequence[str], order: Sequence[Column], chunk:
     else:
         pinned_pos = F.col("__rp")
     pos = F.when(F.col("__pin"), pinned_pos).otherwise(F.col("__np") + F.col("__ru"))
-    return scanned.withColumn(out, pos.cast("int")).select(*df.columns, out)
+    extra = [out]
+    scanned = scanned.withColumn(out, pos.cast("int"))
+    if original:
+        scanned = scanned.withColumn(original, (F.col("__rp") + F.col("__ru")).cast("int"))
+        extra.append(original)
+    return scanned.select(*df.columns, *extra)
 
 
 def asof_value(probes: DataFrame, facts: DataFrame, key: Sequence[str], ts: str,

@@ -1,0 +1,33 @@
+import os
+
+import pytest
+
+from helpers import assert_same, duck
+from sitelens.plans import forms, icons, menus, shared
+
+CASES = [
+    (forms, "fill_form_placeholders", forms.FILL_FORM_PLACEHOLDERS_SQL),
+    (forms, "strip_form_placeholders", forms.STRIP_FORM_PLACEHOLDERS_SQL),
+    (forms, "form_posts_clean", forms.FORM_POSTS_CLEAN_SQL),
+    (forms, "placeholder_rate_daily", forms.PLACEHOLDER_RATE_DAILY_SQL),
+    (icons, "svg_data_uri", icons.SVG_DATA_URI_SQL),
+    (icons, "rewrite_class_lists", icons.REWRITE_CLASS_LISTS_SQL),
+    (menus, "pin_menu_entries_last_first", menus.PIN_MENU_ENTRIES_LAST_FIRST_SQL),
+    (menus, "pin_menu_entries_stable", menus.PIN_MENU_ENTRIES_STABLE_SQL),
+    (menus, "menu_head_entries", menus.MENU_HEAD_ENTRIES_SQL),
+    (shared, "event_band_counts", shared.EVENT_BAND_COUNTS_SQL),
+    (shared, "event_band_transitions", shared.EVENT_BAND_TRANSITIONS_SQL),
+    (shared, "event_swipes", shared.EVENT_SWIPES_SQL),
+    (shared, "event_toggle_state", shared.EVENT_TOGGLE_STATE_SQL),
+    (shared, "segment_placeholders", shared.SEGMENT_PLACEHOLDERS_SQL),
+    (shared, "document_svg_encode", shared.DOCUMENT_SVG_ENCODE_SQL),
+    (shared, "event_props_scope_lookup", shared.EVENT_PROPS_SCOPE_LOOKUP_SQL),
+    (shared, "urgent_orders_first", shared.URGENT_ORDERS_FIRST_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("mod,name,sql", CASES, ids=[c[1] for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder, mod, name, sql):
+    d = os.path.join(data_root, folder)
+    assert_same(getattr(mod, name)(spark, d), duck(d), sql)
