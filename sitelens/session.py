@@ -63,3 +63,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint directory for one run."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "sitelens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def pickle_by_value(module) -> None:
+    """Ship a helper module's code with the functions that use it, so Python
+    workers need no installed copy of the package."""
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
