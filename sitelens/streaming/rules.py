@@ -1,0 +1,71 @@
+"""Event-at-a-time rules used by the streaming jobs.
+
+Each ``step(carry, row) -> (carry, outputs)`` applies one event of a key, in
+event order, and matches the batch operator of the same name.
+"""
+
+from __future__ import annotations
+
+
+def band_transition_step(carry, r):
+    """carry: whether the key is inside the band condition (starts False)."""
+    m = r["match"]
+    if m is None:
+        return carry, []
+    m = bool(m)
+    if m == carry:
+        return carry, []
+    return m, [(r["event_id"], r["session_id"], r["ts_us"], r["seq"], r["width"],
+                "enter" if m else "leave")]
+
+
+def band_entry_step(carry, r):
+    """carry: the key's last non-null band (starts None)."""
+    b = r["band"]
+    if b is None or b == carry:
+        return carry, []
+    return b, [(r["event_id"], r["session_id"], r["ts_us"], carry, b)]
+
+
+def make_swipe_step(side: str = "right", boundary: float = 20, delta: float = 50):
+    """carry: the anchor [x, y] of the latest start, or None."""
+    def hit(dx, dy):
+        if side == "left":
+            return abs(dy) < boundary and dx > delta
+        if side == "right":
+            return abs(dy) < boundary and dx < -delta
+        if side == "top":
+            return abs(dx) < boundary and dy > delta
+        if side == "bottom":
+            return abs(dx) < boundary and dy < -delta
+        raise ValueError(f"unknown swipe side {side!r}")
+
+    hit(0.0, 0.0)
+
+    def step(carry, r):
+        phase = r["phase"]
+        if phase == "start":
+            return [r["x"], r["y"]], []
+        if phase != "move" or carry is None:
+            return carry, []
+        ax, ay, x, y = carry[0], carry[1], r["x"], r["y"]
+        if None in (ax, ay, x, y):
+            return carry, []
+        dx, dy = ax - x, ay - y
+        if hit(dx, dy):
+            return None, [(r["event_id"], r["session_id"], r["ts_us"], x, y, dx, dy)]
+        return carry, []
+
+    return step
+
+
+def panel_state_step(carry, r):
+    """carry: whether the panel is open (starts False)."""
+    effect = r["effect"]
+    before = carry
+    if effect == "toggle":
+        carry = not carry
+    elif effect == "hide":
+        carry = False
+    return carry, [(r["event_id"], r["session_id"], r["ts_us"], r["seq"], r["action"], effect,
+                    carry, carry != before)]
