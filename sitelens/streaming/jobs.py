@@ -81,9 +81,15 @@ def band_entries_stream(viewport: DataFrame, bands: list[Band]) -> DataFrame:
     return _with_ts(out, ["event_id", "session_id", "ts", "from_band", "to_band"])
 
 
-def hourly_entries(entries: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def hourly_entries(entries: DataFrame, delay: str = "1 minute") -> DataFrame:
     """Entries per UTC hour of event time and band, each window emitted once
-    after the watermark passes its end (append mode)."""
+    after the watermark passes its end (append mode).
+
+    ``entries`` is the output of ``band_entries_stream`` read back as a
+    stream.  That job releases entries in event-time order across its
+    micro-batches (to the millisecond), so a short delay suffices as long as
+    its committed batches are read whole, as the file source does.
+    """
     return (entries.withWatermark("ts", delay)
             .groupBy(F.window("ts", "1 hour").alias("w"), F.col("to_band").alias("band"))
             .agg(F.count(F.lit(1)).alias("entries"))

@@ -10,8 +10,9 @@ that could precede them can still arrive:
 * the watermark follows ``received_at`` (1 second of slack for ties), so a
   future counted row has ``ts > watermark - late``; buffered rows with ``ts <=
   watermark - late`` are final and are applied in order;
-* quiet keys are flushed by an event-time timeout set just past their last
-  buffered ``ts + late``;
+* a key is woken by an event-time timeout set just past its earliest
+  buffered ``ts + late``, so quiet keys are flushed and every row is released
+  in the first micro-batch whose watermark makes it final;
 * copies of one event share ``received_at``, so a copy either meets the
   original in the buffer (and is dropped by ``event_id``) or is behind the
   watermark (and is dropped as late).
@@ -76,7 +77,6 @@ def make_state_function(fields: Sequence[str], out_columns: Sequence[str],
         else:
             buf, carry = [], json.loads(start_json)
         wm = state.getCurrentWatermarkMs()
-        timed_out = state.hasTimedOut
         seen = {r[0] for r in buf}
         for pdf in pdfs:
             if pdf.empty:
@@ -90,9 +90,7 @@ def make_state_function(fields: Sequence[str], out_columns: Sequence[str],
                 seen.add(rec[0])
                 buf.append(rec)
         buf.sort(key=lambda r: (r[1], r[2] if r[2] is not None else -2**63, r[0]))
-        if timed_out:
-            ready, rest = buf, []
-        elif wm > 0:
+        if wm > 0:
             limit = (wm - late_ms) * 1000
             cut = 0
             while cut < len(buf) and buf[cut][1] <= limit:
@@ -106,7 +104,9 @@ def make_state_function(fields: Sequence[str], out_columns: Sequence[str],
             out.extend(emitted)
         if rest:
             state.update((json.dumps(rest), json.dumps(carry)))
-            state.setTimeoutTimestamp(rest[-1][1] // 1000 + late_ms + 1)
+            # Wake up as soon as the earliest buffered row becomes final, so
+            # rows are released in the first micro-batch that allows it.
+            state.setTimeoutTimestamp(rest[0][1] // 1000 + late_ms + 1)
         elif json.dumps(carry) == start_json:
             state.remove()
         else:
