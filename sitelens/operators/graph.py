@@ -78,7 +78,7 @@ def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _iterate_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                  tol: float, max_iter: int) -> DataFrame:
+                  tol: float, max_iter: int, check_every: int = 1) -> DataFrame:
     """Power iteration for groups too large to solve in one task."""
     base = work_path(spark, "rank")
     n = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
@@ -100,8 +100,13 @@ def _iterate_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
         new = (ranks.join(contrib, "node", "left").join(dangling, "group", "left")
                .withColumn("new_rank", F.lit(1 - DAMPING) / F.col("n") + F.lit(DAMPING) * (
                    F.coalesce("c", F.lit(0.0)) + F.coalesce("d", F.lit(0.0)) / F.col("n"))))
-        new = _materialize(spark, new.select("group", "node", "n", "out", "rank", "new_rank"),
-                           f"{base}/rank-{i}")
+        new = new.select("group", "node", "n", "out", "rank", "new_rank")
+        if i % check_every and i != max_iter:
+            # Steps reuse the state three times, so chaining them without
+            # materializing would grow the plan exponentially.
+            ranks = new.select("group", "node", "n", "out", F.col("new_rank").alias("rank"))
+            continue
+        new = _materialize(spark, new, f"{base}/rank-{i}")
         delta = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
         ranks = new.select("group", "node", "n", "out", F.col("new_rank").alias("rank"))
         if delta is None or delta < tol:
@@ -111,7 +116,7 @@ def _iterate_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
 
 def link_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
               exact_max_nodes: int = 2000, exact_max_edges: int = 200_000,
-              tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
+              tol: float = 1e-11, max_iter: int = 400) -> DataFrame:
     """Rank of every node within its group (damping 0.85, dangling mass spread
     evenly), ``nodes(node, group)``, ``edges(src, dst)`` inside a group.
 
