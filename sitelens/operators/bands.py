@@ -72,7 +72,7 @@ def filter_band(df: DataFrame, value: str, bands: DataFrame | list[Band], op: st
 def band_transitions(df: DataFrame, key: Sequence[str], order: Sequence[Column],
                      chunk: Column, value: str, bands: DataFrame | list[Band],
                      op: str, band: str, scheme: str | None = "default",
-                     order_struct: Column | None = None) -> DataFrame:
+                     distinct_by: Sequence[str] | None = None) -> DataFrame:
     """Rows where a key enters or leaves a band condition.
 
     Rows with a NULL value are skipped.  Every key starts outside the
@@ -82,7 +82,7 @@ def band_transitions(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     rows = df.filter(F.col(value).isNotNull()).withColumn(
         "__match", band_condition(F.col(value), op, b))
     scanned = ordered_scan(rows, key, order, chunk, prev={"__before": F.col("__match")},
-                           order_struct=order_struct)
+                           distinct_by=distinct_by)
     before = F.coalesce(F.col("__before"), F.lit(False))
     out = scanned.filter(F.col("__match") != before).withColumn(
         "transition", F.when(F.col("__match"), F.lit("enter")).otherwise(F.lit("leave")))
@@ -90,14 +90,16 @@ def band_transitions(df: DataFrame, key: Sequence[str], order: Sequence[Column],
 
 
 def band_changes(df: DataFrame, key: Sequence[str], order: Sequence[Column],
-                 chunk: Column, band: str = "band") -> DataFrame:
+                 chunk: Column, band: str = "band",
+                 distinct_by: Sequence[str] | None = None) -> DataFrame:
     """Rows whose band differs from the key's previous non-NULL band.
 
     Adds ``from_band`` (NULL for the key's first banded row) and ``to_band``.
     Rows with a NULL band neither emit nor reset the previous band.
     """
     rows = df.filter(F.col(band).isNotNull())
-    scanned = ordered_scan(rows, key, order, chunk, prev={"from_band": F.col(band)})
+    scanned = ordered_scan(rows, key, order, chunk, prev={"from_band": F.col(band)},
+                           distinct_by=distinct_by)
     out = scanned.filter(F.col("from_band").isNull() | (F.col("from_band") != F.col(band)))
     return out.withColumn("to_band", F.col(band))
 

@@ -39,13 +39,27 @@ def ntz_hour_chunk(ts: str = "ts") -> Column:
     return F.coalesce(hours, F.lit(-1).cast("long"))
 
 
+def partition_chunks(df: DataFrame, key: Sequence[str], chunk: Column,
+                     distinct_by: Sequence[str] | None = None) -> DataFrame:
+    """Hash-partition rows by (key, chunk), dropping copies within it.
+
+    Copies of an event share its key and event time, hence its chunk, so
+    deduplicating inside this partitioning costs no extra shuffle, and the
+    windows on (key, chunk) that follow reuse the same partitioning.
+    """
+    d = df.withColumn(CHUNK, chunk).repartition(*key, CHUNK)
+    if distinct_by:
+        d = d.dropDuplicates([*key, CHUNK, *distinct_by])
+    return d
+
+
 def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
                  chunk: Column, *,
                  prev: Mapping[str, Column] | None = None,
                  nxt: Mapping[str, Column] | None = None,
                  running: Mapping[str, Column] | None = None,
                  totals: Mapping[str, Column] | None = None,
-                 order_struct: Column | None = None) -> DataFrame:
+                 distinct_by: Sequence[str] | None = None) -> DataFrame:
     """Add prefix / suffix columns computed along ``order`` within ``key``.
 
     ``prev[name]``   : last non-null value of the expression on rows strictly
@@ -57,57 +71,38 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     ``totals[name]`` : sum of the expression over the whole key.
 
     ``order`` must totally order the rows of a key and ``chunk`` must be
-    non-decreasing along it.  ``order_struct`` is a struct of the order
-    columns with the same ordering (defaults to a struct of ``order``; pass
-    one when ``order`` uses descending or nulls-last columns).
+    non-decreasing along it.  ``distinct_by`` drops copies of rows equal in
+    those columns first (see ``partition_chunks``).  The input is shuffled
+    once, by (key, chunk); the per-chunk summaries come out of the same
+    windows, and only they are shuffled again, by key.
     """
     prev = dict(prev or {})
     nxt = dict(nxt or {})
     running = dict(running or {})
     totals = dict(totals or {})
     key = list(key)
-    if order_struct is None:
-        order_struct = F.struct(*order)
-
-    d = df.withColumn(CHUNK, chunk)
-    # Materialize the expressions once so windows and aggregates share them.
-    tmp = {}
-    for kind, exprs in (("p", prev), ("n", nxt), ("r", running), ("t", totals)):
-        for name, e in exprs.items():
-            tmp[(kind, name)] = f"__{kind}_{name}"
-    d = d.withColumns({tmp[("p", n)]: e for n, e in prev.items()}
-                      | {tmp[("n", n)]: e for n, e in nxt.items()}
-                      | {tmp[("r", n)]: e for n, e in running.items()}
-                      | {tmp[("t", n)]: e for n, e in totals.items()}
-                      | {"__ord": order_struct})
 
+    d = partition_chunks(df, key, chunk, distinct_by)
     w_chunk = Window.partitionBy(*key, CHUNK).orderBy(*order)
+    whole = w_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w_chunk.rowsBetween(Window.unboundedPreceding, -1)
     after = w_chunk.rowsBetween(1, Window.unboundedFollowing)
     upto = w_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = {}
-    for n in prev:
-        local[f"__lp_{n}"] = F.last(tmp[("p", n)], ignorenulls=True).over(before)
-    for n in nxt:
-        local[f"__ln_{n}"] = F.first(tmp[("n", n)], ignorenulls=True).over(after)
-    for n in running:
-        local[f"__lr_{n}"] = F.sum(F.coalesce(tmp[("r", n)], F.lit(0))).over(upto)
-    d = d.withColumns(local)
-
-    aggs = []
-    for n in prev:
-        c = F.col(tmp[("p", n)])
-        aggs.append(F.max_by(c, F.when(c.isNotNull(), F.col("__ord"))).alias(f"__cp_{n}"))
-    for n in nxt:
-        c = F.col(tmp[("n", n)])
-        aggs.append(F.min_by(c, F.when(c.isNotNull(), F.col("__ord"))).alias(f"__cn_{n}"))
-    for n in running:
-        aggs.append(F.sum(F.coalesce(tmp[("r", n)], F.lit(0))).alias(f"__cr_{n}"))
-    for n in totals:
-        aggs.append(F.sum(F.coalesce(tmp[("t", n)], F.lit(0))).alias(f"__ct_{n}"))
-    if not aggs:
-        return df
-    summary = d.groupBy(*key, CHUNK).agg(*aggs)
+    cols = {"__rn": F.row_number().over(w_chunk)}
+    for n, e in prev.items():
+        cols[f"__lp_{n}"] = F.last(e, ignorenulls=True).over(before)
+        cols[f"__cp_{n}"] = F.last(e, ignorenulls=True).over(whole)
+    for n, e in nxt.items():
+        cols[f"__ln_{n}"] = F.first(e, ignorenulls=True).over(after)
+        cols[f"__cn_{n}"] = F.first(e, ignorenulls=True).over(whole)
+    for n, e in running.items():
+        cols[f"__lr_{n}"] = F.sum(F.coalesce(e, F.lit(0))).over(upto)
+        cols[f"__cr_{n}"] = F.sum(F.coalesce(e, F.lit(0))).over(whole)
+    for n, e in totals.items():
+        cols[f"__ct_{n}"] = F.sum(F.coalesce(e, F.lit(0))).over(whole)
+    d = d.withColumns(cols)
+
+    summary = d.filter(F.col("__rn") == 1)
     w_key = Window.partitionBy(*key).orderBy(CHUNK)
     carry = {}
     for n in prev:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scan import CHUNK, hour_chunk, ordered_scan
+from .scan import CHUNK, hour_chunk, ordered_scan, partition_chunks
 
 SIDES = ("left", "right", "top", "bottom")
 
@@ -38,7 +38,8 @@ def swipe_condition(side: str, dx: Column, dy: Column, boundary, delta) -> Colum
 def detect_swipes(df: DataFrame, key: Sequence[str], order: Sequence[Column], chunk: Column,
                   is_start: Column, is_move: Column, x: Column, y: Column,
                   sides: Sequence[str] = ("right",), boundary=20, delta=50,
-                  order_struct: Column | None = None) -> DataFrame:
+                  order_struct: Column | None = None,
+                  distinct_by: Sequence[str] | None = None) -> DataFrame:
     """Rows of moves that complete a straight swipe, with ``side``, ``dx``, ``dy``.
 
     A start sets the anchor (replacing any earlier one); a move is measured
@@ -61,7 +62,7 @@ def detect_swipes(df: DataFrame, key: Sequence[str], order: Sequence[Column], ch
                     F.struct(F.col("__o").alias("o"), F.col("__x").alias("x"),
                              F.col("__y").alias("y")))
     scanned = ordered_scan(rows, key, order, chunk, prev={"__anchor": anchor},
-                           order_struct=order_struct)
+                           distinct_by=distinct_by)
     moves = scanned.filter(F.col("__is_move") & F.col("__anchor").isNotNull())
     moves = moves.withColumns({"dx": F.col("__anchor.x") - F.col("__x"),
                                "dy": F.col("__anchor.y") - F.col("__y")})
@@ -77,34 +78,36 @@ def detect_swipes(df: DataFrame, key: Sequence[str], order: Sequence[Column], ch
 
 
 def toggle_state(df: DataFrame, key: Sequence[str], order: Sequence[Column], chunk: Column,
-                 effect: Column, order_struct: Column | None = None) -> DataFrame:
+                 effect: Column,
+                 distinct_by: Sequence[str] | None = None) -> DataFrame:
     """Add ``is_on`` (state after the row) and ``changed`` (differs from before).
 
     The state starts off; ``toggle`` flips it, ``hide`` switches it off (and
     does nothing when already off), anything else leaves it alone.  Closed
     form: after the latest hide, the state is the parity of the toggles
     since.  Inside a chunk that is a window on (key, chunk); across chunks,
-    each chunk is summarized by (toggles, hides, toggles after its last
+    each chunk is summarized by (toggles, has a hide, toggles up to its last
     hide) and the chunk's starting state comes from a small window over the
     summaries.
     """
-    if order_struct is None:
-        order_struct = F.struct(*order)
-    d = df.withColumns({CHUNK: chunk, "__e": effect, "__o": order_struct})
-    d = d.withColumns({"__t": (F.col("__e") == "toggle").cast("long"),
-                       "__h": (F.col("__e") == "hide").cast("long")})
-    d = d.withColumns({"__t": F.coalesce("__t", F.lit(0)), "__h": F.coalesce("__h", F.lit(0))})
+    d = df.withColumn("__e", effect)
+    d = d.withColumns({"__t": F.coalesce((F.col("__e") == "toggle").cast("long"), F.lit(0)),
+                       "__h": F.coalesce((F.col("__e") == "hide").cast("long"), F.lit(0))})
+    d = partition_chunks(d, key, chunk, distinct_by)
     w = Window.partitionBy(*key, CHUNK).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumns({"__tl": F.sum("__t").over(upto), "__hl": F.sum("__h").over(upto)})
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    d = d.withColumns({"__tl": F.sum("__t").over(upto), "__hl": F.sum("__h").over(upto),
+                       "__rn": F.row_number().over(w)})
+    at_hide = F.when(F.col("__h") == 1, F.col("__tl"))
     d = d.withColumns({
-        "__lh": F.last(F.when(F.col("__h") == 1, F.col("__tl")), ignorenulls=True).over(upto),
-        "__lhx": F.last(F.when(F.col("__h") == 1, F.col("__tl")), ignorenulls=True).over(before),
+        "__lh": F.last(at_hide, ignorenulls=True).over(upto),
+        "__lhx": F.last(at_hide, ignorenulls=True).over(before),
+        "__ct": F.sum("__t").over(whole), "__ch": F.max("__h").over(whole),
+        "__cth": F.max(at_hide).over(whole),
     })
-    summary = d.groupBy(*key, CHUNK).agg(
-        F.sum("__t").alias("__ct"), F.max("__h").alias("__ch"),
-        F.max(F.when(F.col("__h") == 1, F.col("__tl"))).alias("__cth"))
+    summary = d.filter(F.col("__rn") == 1).select(*key, CHUNK, "__ct", "__ch", "__cth")
     wk = Window.partitionBy(*key).orderBy(CHUNK)
     summary = summary.withColumn("__P", F.coalesce(
         F.sum("__ct").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

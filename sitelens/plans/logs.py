@@ -9,7 +9,7 @@ from ..operators.scan import ordered_scan
 from ..session import work_path
 from ..sources import ingest
 from ..sources.tables import read_table
-from .common import SESSION_KEY, log_chunk, panel, seconds_between, touches, utc_date, viewport
+from .common import SESSION_KEY, log_chunk, panel, touches, utc_date, viewport
 from .panel import panel_state_of
 from .touch import swipes
 from .viewport import width_bands
@@ -78,13 +78,13 @@ SOURCE_RANK = {"viewport": 0, "touch": 1, "panel": 2}
 
 def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a session's events in one numbered timeline."""
-    v = viewport(spark, data_dir).select("session_id", "event_id", "ts", "seq",
+    v = read_table(spark, data_dir, "viewport_log").select("session_id", "event_id", "ts", "seq",
                                          F.lit(None).cast("string").alias("detail"),
                                          F.lit("viewport").alias("source"))
-    t = touches(spark, data_dir).select("session_id", "event_id", "ts", "seq",
+    t = read_table(spark, data_dir, "touch_log").select("session_id", "event_id", "ts", "seq",
                                         F.col("phase").alias("detail"),
                                         F.lit("touch").alias("source"))
-    p = panel(spark, data_dir).select("session_id", "event_id", "ts", "seq",
+    p = read_table(spark, data_dir, "panel_log").select("session_id", "event_id", "ts", "seq",
                                       F.col("action").alias("detail"),
                                       F.lit("panel").alias("source"))
     allv = v.unionByName(t).unionByName(p)
@@ -93,7 +93,8 @@ def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     allv = allv.withColumn("__rank", rank)
     order = [F.col("ts"), F.col("__rank"), F.col("seq"), F.col("event_id")]
     scanned = ordered_scan(allv, SESSION_KEY, order, log_chunk(),
-                           running={"step": F.lit(1).cast("long")})
+                           running={"step": F.lit(1).cast("long")},
+                           distinct_by=["source", "event_id"])
     return scanned.select("session_id", "step", "source", "event_id", "ts", "detail")
 
 
@@ -110,8 +111,8 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_set("band")).alias("bands"))
     gestures = t.groupBy("session_id").agg(F.count_if(F.col("phase") == "start")
                                            .alias("gestures"))
-    sw = swipes(t).groupBy("session_id").agg(F.count(F.lit(1)).alias("swipes"))
-    opens = panel_state_of(p).groupBy("session_id").agg(
+    sw = swipes(read_table(spark, data_dir, "touch_log")).groupBy("session_id").agg(F.count(F.lit(1)).alias("swipes"))
+    opens = panel_state_of(read_table(spark, data_dir, "panel_log")).groupBy("session_id").agg(
         F.count_if(F.col("changed") & F.col("is_on")).alias("panel_opens"))
     j = s.select("session_id", "site_id", "device_kind", "started_at")
     for part in (span, banded, gestures, sw, opens):

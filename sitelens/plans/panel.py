@@ -9,7 +9,7 @@ from ..functions.links import link_kind
 from ..operators import sequences as seq
 from ..operators.scan import ordered_scan
 from ..sources.tables import read_table
-from .common import SESSION_KEY, log_chunk, log_order, panel, seconds_between, touches
+from .common import SESSION_KEY, log_chunk, log_order, panel, seconds_between
 from .touch import swipes
 from .viewport import width_bands
 
@@ -34,30 +34,32 @@ def panel_effect(action: Column, href: Column) -> Column:
             .otherwise(F.lit("none")))
 
 
-def panel_state_of(events: DataFrame) -> DataFrame:
-    """Open state after each distinct panel event."""
+def panel_state_of(events: DataFrame, distinct: bool = True) -> DataFrame:
+    """Open state after each panel event; copies of an event count once."""
     e = events.withColumn("effect", panel_effect(F.col("action"), F.col("href")))
-    out = seq.toggle_state(e, SESSION_KEY, log_order(), log_chunk(), F.col("effect"))
+    out = seq.toggle_state(e, SESSION_KEY, log_order(), log_chunk(), F.col("effect"),
+                           distinct_by=["event_id"] if distinct else None)
     return out.select("event_id", "session_id", "ts", "seq", "action", "effect", "is_on",
                       "changed")
 
 
 def panel_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each session's panel is open after every interaction."""
-    return panel_state_of(panel(spark, data_dir))
+    return panel_state_of(read_table(spark, data_dir, "panel_log"))
 
 
 def panel_state_with_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel state when right swipes in the touch log also hide the panel."""
-    p = panel(spark, data_dir).select(
+    p = read_table(spark, data_dir, "panel_log").select(
         F.lit("panel").alias("source"), "event_id", "session_id", "ts", "seq",
         panel_effect(F.col("action"), F.col("href")).alias("effect"))
-    s = swipes(touches(spark, data_dir)).select(
+    s = swipes(read_table(spark, data_dir, "touch_log")).select(
         F.lit("swipe").alias("source"), "event_id", "session_id", "ts", "seq",
         F.lit("hide").alias("effect"))
     merged = p.unionByName(s)
     order = [F.col("ts"), F.col("source"), F.col("seq"), F.col("event_id")]
-    out = seq.toggle_state(merged, SESSION_KEY, order, log_chunk(), F.col("effect"))
+    out = seq.toggle_state(merged, SESSION_KEY, order, log_chunk(), F.col("effect"),
+                           distinct_by=["source", "event_id"])
     return out.select("source", "event_id", "session_id", "ts", "effect", "is_on", "changed")
 
 

@@ -57,8 +57,7 @@ def event_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, entering and leaving the at-most-medium condition."""
     ev = _user_events(spark, data_dir).withColumn("width", _width())
     out = bops.band_transitions(ev, USER_KEY, _user_order(), ntz_hour_chunk("ts"), "width",
-                                default_bands(spark, data_dir), "<=", "medium",
-                                order_struct=_user_order_struct())
+                                default_bands(spark, data_dir), "<=", "medium")
     return out.select("event_id", "user_id", "ts", "width", "transition")
 
 
@@ -79,8 +78,7 @@ def event_toggle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks toggle and errors hide, per user."""
     ev = _user_events(spark, data_dir).filter(F.col("event_type").isin("click", "error"))
     effect = F.when(F.col("event_type") == "click", F.lit("toggle")).otherwise(F.lit("hide"))
-    out = seq.toggle_state(ev, USER_KEY, _user_order(), ntz_hour_chunk("ts"), effect,
-                           order_struct=_user_order_struct())
+    out = seq.toggle_state(ev, USER_KEY, _user_order(), ntz_hour_chunk("ts"), effect)
     return out.select("event_id", "user_id", "ts", "event_type", "is_on", "changed")
 
 

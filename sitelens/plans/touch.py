@@ -14,29 +14,35 @@ from .viewport import width_bands
 SWIPE_COLUMNS = ["event_id", "session_id", "ts", "x", "y", "dx", "dy"]
 
 
-def swipes(df: DataFrame, sides=("right",)) -> DataFrame:
-    """Swipes of a distinct-event touch log, per side."""
+def swipes(df: DataFrame, sides=("right",), distinct: bool = True) -> DataFrame:
+    """Swipes of a touch log, per side; copies of an event count once."""
     return seq.detect_swipes(
         df, SESSION_KEY, log_order(), log_chunk(),
         is_start=F.col("phase") == "start", is_move=F.col("phase") == "move",
-        x=F.col("x"), y=F.col("y"), sides=sides)
+        x=F.col("x"), y=F.col("y"), sides=sides,
+        distinct_by=["event_id"] if distinct else None)
+
+
+def raw_touches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "touch_log")
 
 
 def detect_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per touch start, the first move that is a straight swipe to the right."""
-    return swipes(touches(spark, data_dir)).select(*SWIPE_COLUMNS)
+    return swipes(raw_touches(spark, data_dir)).select(*SWIPE_COLUMNS)
 
 
 def detect_swipes_all_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight swipes toward each side, each side with its own anchor state."""
-    return swipes(touches(spark, data_dir), seq.SIDES).select("side", *SWIPE_COLUMNS)
+    return swipes(raw_touches(spark, data_dir), seq.SIDES).select("side", *SWIPE_COLUMNS)
 
 
 def gesture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: phase counts, moves with no earlier start, right swipes."""
-    t = touches(spark, data_dir)
+    t = raw_touches(spark, data_dir)
     scanned = ordered_scan(t, SESSION_KEY, log_order(), log_chunk(),
-                           running={"__starts": (F.col("phase") == "start").cast("long")})
+                           running={"__starts": (F.col("phase") == "start").cast("long")},
+                           distinct_by=["event_id"])
     phase = F.col("phase")
     counts = scanned.groupBy("session_id").agg(
         F.count_if(phase == "start").alias("starts"),
@@ -53,7 +59,7 @@ def gesture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def swipe_counts_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right swipes by the default band of the session's latest reading."""
-    sw = swipes(touches(spark, data_dir)).select(*SWIPE_COLUMNS, "seq")
+    sw = swipes(raw_touches(spark, data_dir)).select(*SWIPE_COLUMNS, "seq")
     readings = width_bands(spark, data_dir).filter(F.col("band").isNotNull())
     tagged = seq.asof_value(sw, readings, SESSION_KEY, "ts", ["seq", "event_id"],
                             ["seq", "event_id"], "band", "band")
@@ -69,7 +75,7 @@ def swipe_rate_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("phase") == "start").alias("starts"))
     sides = F.array(*[F.lit(x) for x in seq.SIDES])
     grid = starts.withColumn("side", F.explode(sides))
-    sw = swipes(t, seq.SIDES).join(s, "session_id").groupBy("device_kind", "side").agg(
+    sw = swipes(raw_touches(spark, data_dir), seq.SIDES).join(s, "session_id").groupBy("device_kind", "side").agg(
         F.count(F.lit(1)).alias("swipes"))
     g, w = grid.alias("g"), sw.alias("w")
     j = g.join(w, F.col("g.device_kind").eqNullSafe(F.col("w.device_kind"))
@@ -83,7 +89,7 @@ def swipe_rate_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_swipe_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of swipe travel per side."""
-    sw = swipes(touches(spark, data_dir), seq.SIDES)
+    sw = swipes(raw_touches(spark, data_dir), seq.SIDES)
     travel = F.when(F.col("side").isin("left", "right"), F.abs("dx")).otherwise(F.abs("dy"))
     q = F.percentile_approx(travel, [0.5, 0.9], 10_000)
     return sw.groupBy("side").agg(F.count(F.lit(1)).alias("swipes"), q.alias("__q")).select(

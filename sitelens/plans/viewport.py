@@ -18,6 +18,13 @@ def width_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return bops.assign_bands(v, "width", default_bands(spark, data_dir))
 
 
+def raw_width_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewport rows as delivered (copies included) with their default band;
+    for jobs that drop copies inside their own (session, hour) shuffle."""
+    v = read_table(spark, data_dir, "viewport_log")
+    return bops.assign_bands(v, "width", default_bands(spark, data_dir))
+
+
 def assign_width_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the name of the default band holding its width."""
     return width_bands(spark, data_dir).select("event_id", "session_id", "ts", "width", "band")
@@ -60,23 +67,26 @@ def band_filter_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_transitions(spark: SparkSession, data_dir: str, op: str = "<=",
                      band: str = "medium") -> DataFrame:
     """Enter/leave rows of each session against the at-most-medium condition."""
-    v = viewport(spark, data_dir)
+    v = read_table(spark, data_dir, "viewport_log")
     out = bops.band_transitions(v, SESSION_KEY, log_order(), log_chunk(), "width",
-                                default_bands(spark, data_dir), op, band)
+                                default_bands(spark, data_dir), op, band,
+                                distinct_by=["event_id"])
     return out.select("event_id", "session_id", "ts", "seq", "width", "transition")
 
 
 def band_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of a session's default band, naming the band left and entered."""
-    banded = width_bands(spark, data_dir)
-    out = bops.band_changes(banded, SESSION_KEY, log_order(), log_chunk())
+    banded = raw_width_bands(spark, data_dir)
+    out = bops.band_changes(banded, SESSION_KEY, log_order(), log_chunk(),
+                            distinct_by=["event_id"])
     return out.select("event_id", "session_id", "ts", "from_band", "to_band")
 
 
 def session_band_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered bands each session passed through, repeats collapsed."""
-    banded = width_bands(spark, data_dir)
-    changes = bops.band_changes(banded, SESSION_KEY, log_order(), log_chunk())
+    banded = raw_width_bands(spark, data_dir)
+    changes = bops.band_changes(banded, SESSION_KEY, log_order(), log_chunk(),
+                                distinct_by=["event_id"])
     path = changes.groupBy("session_id").agg(F.array_sort(F.collect_list(
         F.struct("ts", "seq", "event_id", "to_band"))).alias("__p"))
     return path.select("session_id", F.transform("__p", lambda s: s["to_band"]).alias("path"),
@@ -89,9 +99,9 @@ def band_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     A reading holds until the session's next banded reading; the last one
     holds zero time.
     """
-    banded = width_bands(spark, data_dir).filter(F.col("band").isNotNull())
+    banded = raw_width_bands(spark, data_dir).filter(F.col("band").isNotNull())
     scanned = ordered_scan(banded, SESSION_KEY, log_order(), log_chunk(),
-                           nxt={"__next_ts": F.col("ts")})
+                           nxt={"__next_ts": F.col("ts")}, distinct_by=["event_id"])
     held = F.coalesce(F.unix_micros("__next_ts") - F.unix_micros("ts"), F.lit(0))
     return scanned.groupBy("session_id", "band").agg(
         F.count(F.lit(1)).alias("readings"),
