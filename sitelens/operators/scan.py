@@ -59,6 +59,7 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
                  nxt: Mapping[str, Column] | None = None,
                  running: Mapping[str, Column] | None = None,
                  totals: Mapping[str, Column] | None = None,
+                 order_struct: Column | None = None,
                  distinct_by: Sequence[str] | None = None) -> DataFrame:
     """Add prefix / suffix columns computed along ``order`` within ``key``.
 
@@ -72,9 +73,14 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
 
     ``order`` must totally order the rows of a key and ``chunk`` must be
     non-decreasing along it.  ``distinct_by`` drops copies of rows equal in
-    those columns first (see ``partition_chunks``).  The input is shuffled
-    once, by (key, chunk); the per-chunk summaries come out of the same
-    windows, and only they are shuffled again, by key.
+    those columns first (see ``partition_chunks``).  ``order_struct`` is a
+    struct of the order columns that sorts like ``order`` (default: the
+    plain struct of ``order``).
+
+    The rows are shuffled once, by (key, chunk).  Chunk summaries are
+    pre-aggregated map-side from the input (only one small row per key,
+    chunk and input partition crosses the network), except for running sums
+    over input with copies, which take them from the deduplicated windows.
     """
     prev = dict(prev or {})
     nxt = dict(nxt or {})
@@ -82,6 +88,8 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     totals = dict(totals or {})
     key = list(key)
 
+    if order_struct is None:
+        order_struct = F.struct(*order)
     d = partition_chunks(df, key, chunk, distinct_by)
     w_chunk = Window.partitionBy(*key, CHUNK).orderBy(*order)
     whole = w_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -102,7 +110,21 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
         cols[f"__ct_{n}"] = F.sum(F.coalesce(e, F.lit(0))).over(whole)
     d = d.withColumns(cols)
 
-    summary = d.filter(F.col("__rn") == 1)
+    if distinct_by and (running or totals):
+        summary = d.filter(F.col("__rn") == 1)
+    else:
+        # Copies do not change a first/last non-null value, so the summary
+        # can be pre-aggregated before any shuffle.
+        aggs = []
+        for n, e in prev.items():
+            aggs.append(F.max_by(e, F.when(e.isNotNull(), order_struct)).alias(f"__cp_{n}"))
+        for n, e in nxt.items():
+            aggs.append(F.min_by(e, F.when(e.isNotNull(), order_struct)).alias(f"__cn_{n}"))
+        for n, e in running.items():
+            aggs.append(F.sum(F.coalesce(e, F.lit(0))).alias(f"__cr_{n}"))
+        for n, e in totals.items():
+            aggs.append(F.sum(F.coalesce(e, F.lit(0))).alias(f"__ct_{n}"))
+        summary = df.withColumn(CHUNK, chunk).groupBy(*key, CHUNK).agg(*aggs)
     w_key = Window.partitionBy(*key).orderBy(CHUNK)
     carry = {}
     for n in prev:

@@ -62,7 +62,7 @@ def detect_swipes(df: DataFrame, key: Sequence[str], order: Sequence[Column], ch
                     F.struct(F.col("__o").alias("o"), F.col("__x").alias("x"),
                              F.col("__y").alias("y")))
     scanned = ordered_scan(rows, key, order, chunk, prev={"__anchor": anchor},
-                           distinct_by=distinct_by)
+                           order_struct=order_struct, distinct_by=distinct_by)
     moves = scanned.filter(F.col("__is_move") & F.col("__anchor").isNotNull())
     moves = moves.withColumns({"dx": F.col("__anchor.x") - F.col("__x"),
                                "dy": F.col("__anchor.y") - F.col("__y")})
