@@ -24,9 +24,10 @@ USER_KEY = ["user_id"]
 
 
 def _user_order() -> list[Column]:
-    # Events have no client counter; every column breaks ties (nulls first),
-    # and rows equal in all of them are interchangeable.
-    return [F.col(c).asc_nulls_first() for c in ("ts", "event_id", "event_type", "value", "props")]
+    # Events have no client counter; every column breaks ties (ascending,
+    # which sorts nulls first), and rows equal in all of them are
+    # interchangeable.
+    return [F.col(c) for c in ("ts", "event_id", "event_type", "value", "props")]
 
 
 def _user_order_struct() -> Column:
