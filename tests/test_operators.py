@@ -1,4 +1,7 @@
-"""Hand-built edge cases for each operator, and sequential reference loops."""
+"""Hand-built edge cases for each operator, and sequential reference loops.
+
+All pages, events, documents and form values below are made up for the tests.
+"""
 
 import datetime as dt
 import random

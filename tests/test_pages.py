@@ -1,4 +1,7 @@
-"""Crawl, link-table and link-graph jobs: laws and brute-force checks."""
+"""Crawl, link-table and link-graph jobs: laws and brute-force checks.
+
+The URLs and hrefs listed here are made up for the tests.
+"""
 
 import json
 import os
