@@ -10,8 +10,8 @@ from ..session import work_path
 from ..sources import ingest
 from ..sources.tables import read_table
 from .common import SESSION_KEY, log_chunk, panel, touches, utc_date, viewport
-from .panel import panel_state_of
-from .touch import swipes
+from .panel import PANEL_STATE_SQL, panel_state_of
+from .touch import DETECT_SWIPES_SQL, swipes
 from .viewport import width_bands
 
 SOURCES = {"viewport": "viewport_log", "touch": "touch_log", "panel": "panel_log"}
@@ -194,3 +194,27 @@ WITH a AS (SELECT DISTINCT session_id, event_id, ts, seq, NULL::VARCHAR AS detai
 SELECT session_id, row_number() OVER (PARTITION BY session_id ORDER BY ts, r, seq, event_id)
   AS step, source, event_id, ts, detail FROM a
 """
+
+SESSION_SUMMARY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM viewport_log),
+t AS (SELECT DISTINCT * FROM touch_log),
+p AS (SELECT DISTINCT * FROM panel_log),
+span AS (SELECT session_id, min(ts) AS first_ts, max(ts) AS last_ts FROM (
+           SELECT session_id, ts FROM v UNION ALL SELECT session_id, ts FROM t
+           UNION ALL SELECT session_id, ts FROM p) GROUP BY session_id),
+b AS (SELECT v.session_id, count(*) AS readings,
+        list_sort(list_distinct(list(bs.band) FILTER (WHERE bs.band IS NOT NULL))) AS bands
+      FROM v LEFT JOIN band_sets bs ON bs.scheme = 'default'
+        AND v.width >= coalesce(bs.lo, -1e300) AND v.width <= coalesce(bs.hi, 1e300)
+      GROUP BY v.session_id),
+g AS (SELECT session_id, count(*) FILTER (WHERE phase = 'start') AS gestures FROM t
+      GROUP BY session_id),
+sw AS (SELECT session_id, count(*) AS swipes FROM ({swipes}) GROUP BY session_id),
+po AS (SELECT session_id, count(*) FILTER (WHERE changed AND is_on) AS panel_opens
+       FROM ({panel_state}) GROUP BY session_id)
+SELECT s.session_id, s.site_id, s.device_kind, span.first_ts, span.last_ts,
+  coalesce(b.readings, 0), coalesce(b.bands, []::VARCHAR[]), coalesce(g.gestures, 0),
+  coalesce(sw.swipes, 0), coalesce(po.panel_opens, 0)
+FROM sessions s LEFT JOIN span USING (session_id) LEFT JOIN b USING (session_id)
+  LEFT JOIN g USING (session_id) LEFT JOIN sw USING (session_id) LEFT JOIN po USING (session_id)
+""".format(swipes=DETECT_SWIPES_SQL, panel_state=PANEL_STATE_SQL)

@@ -138,3 +138,16 @@ SELECT s.site_id,
        count(*) AS clicks, count(DISTINCT p.session_id) AS sessions
 FROM p JOIN sessions s USING (session_id) GROUP BY ALL
 """
+
+PANEL_OPENS_BY_BAND_SQL = f"""
+WITH o AS (SELECT * FROM ({PANEL_STATE_SQL}) WHERE changed AND is_on),
+v AS (SELECT DISTINCT v.event_id, v.session_id, v.ts, v.seq, b.band FROM viewport_log v
+      JOIN band_sets b ON b.scheme = 'default' AND v.width >= coalesce(b.lo, -1e300)
+       AND v.width <= coalesce(b.hi, 1e300)),
+u AS (SELECT session_id, ts, 0 AS src, seq, event_id, band FROM v
+      UNION ALL SELECT session_id, ts, 1, seq, event_id, NULL FROM o),
+a AS (SELECT *, last_value(band IGNORE NULLS) OVER (PARTITION BY session_id
+        ORDER BY ts, src, seq, event_id ROWS UNBOUNDED PRECEDING) AS asof_band FROM u)
+SELECT asof_band AS band, count(*) AS opens, count(DISTINCT session_id) AS sessions
+FROM a WHERE src = 1 GROUP BY asof_band
+"""

@@ -151,3 +151,17 @@ SELECT g.device_kind, sides.side, g.starts, coalesce(w.swipes, 0) AS swipes,
 FROM g CROSS JOIN sides
 LEFT JOIN w ON w.device_kind IS NOT DISTINCT FROM g.device_kind AND w.side = sides.side
 """
+
+SWIPE_COUNTS_BY_BAND_SQL = f"""
+WITH s AS (SELECT DISTINCT a.event_id, a.session_id, a.ts, t.seq
+           FROM ({DETECT_SWIPES_SQL}) a JOIN touch_log t USING (event_id)),
+v AS (SELECT DISTINCT v.event_id, v.session_id, v.ts, v.seq, b.band FROM viewport_log v
+      JOIN band_sets b ON b.scheme = 'default' AND v.width >= coalesce(b.lo, -1e300)
+       AND v.width <= coalesce(b.hi, 1e300)),
+u AS (SELECT session_id, ts, 0 AS src, seq, event_id, band FROM v
+      UNION ALL SELECT session_id, ts, 1, seq, event_id, NULL FROM s),
+a AS (SELECT *, last_value(band IGNORE NULLS) OVER (PARTITION BY session_id
+        ORDER BY ts, src, seq, event_id ROWS UNBOUNDED PRECEDING) AS asof_band FROM u)
+SELECT asof_band AS band, count(*) AS swipes, count(DISTINCT session_id) AS sessions
+FROM a WHERE src = 1 GROUP BY asof_band
+"""

@@ -12,6 +12,7 @@ CASES = [
     ("late_arrival_report", logs.LATE_ARRIVAL_REPORT_SQL),
     ("duplicate_delivery_report", logs.DUPLICATE_DELIVERY_REPORT_SQL),
     ("session_timeline", logs.SESSION_TIMELINE_SQL),
+    ("session_summary", logs.SESSION_SUMMARY_SQL),
 ]
 
 

@@ -14,6 +14,8 @@ CASES = [
     (P, "panel_state", P.PANEL_STATE_SQL),
     (P, "panel_open_intervals", P.PANEL_OPEN_INTERVALS_SQL),
     (P, "panel_link_click_kinds", P.PANEL_LINK_CLICK_KINDS_SQL),
+    (T, "swipe_counts_by_band", T.SWIPE_COUNTS_BY_BAND_SQL),
+    (P, "panel_opens_by_band", P.PANEL_OPENS_BY_BAND_SQL),
 ]
 
 
