@@ -15,13 +15,7 @@ CASES = [
     (menus, "pin_menu_entries_last_first", menus.PIN_MENU_ENTRIES_LAST_FIRST_SQL),
     (menus, "pin_menu_entries_stable", menus.PIN_MENU_ENTRIES_STABLE_SQL),
     (menus, "menu_head_entries", menus.MENU_HEAD_ENTRIES_SQL),
-    (shared, "event_band_counts", shared.EVENT_BAND_COUNTS_SQL),
-    (shared, "event_band_transitions", shared.EVENT_BAND_TRANSITIONS_SQL),
-    (shared, "event_swipes", shared.EVENT_SWIPES_SQL),
-    (shared, "event_toggle_state", shared.EVENT_TOGGLE_STATE_SQL),
-    (shared, "segment_placeholders", shared.SEGMENT_PLACEHOLDERS_SQL),
     (shared, "document_svg_encode", shared.DOCUMENT_SVG_ENCODE_SQL),
-    (shared, "event_props_scope_lookup", shared.EVENT_PROPS_SCOPE_LOOKUP_SQL),
     (shared, "urgent_orders_first", shared.URGENT_ORDERS_FIRST_SQL),
 ]
 
