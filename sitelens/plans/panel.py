@@ -10,7 +10,7 @@ from ..operators import sequences as seq
 from ..operators.scan import ordered_scan
 from ..sources.tables import read_table
 from .common import SESSION_KEY, log_chunk, log_order, panel, seconds_between
-from .touch import swipes
+from .touch import DETECT_SWIPES_SQL, swipes
 from .viewport import width_bands
 
 HIDE_ACTIONS = ("close", "body_click", "body_touch")
@@ -48,21 +48,45 @@ def panel_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_state_of(read_table(spark, data_dir, "panel_log"))
 
 
-def panel_state_with_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel state when right swipes in the touch log also hide the panel."""
+def panel_and_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel events and right swipes merged per session, state rebuilt over both.
+
+    ``cause`` is the normalized action of a panel event, 'swipe' for swipes.
+    """
     p = read_table(spark, data_dir, "panel_log").select(
         F.lit("panel").alias("source"), "event_id", "session_id", "ts", "seq",
-        panel_effect(F.col("action"), F.col("href")).alias("effect"))
+        panel_effect(F.col("action"), F.col("href")).alias("effect"),
+        normalized_action(F.col("action")).alias("cause"))
     s = swipes(read_table(spark, data_dir, "touch_log")).select(
         F.lit("swipe").alias("source"), "event_id", "session_id", "ts", "seq",
-        F.lit("hide").alias("effect"))
+        F.lit("hide").alias("effect"), F.lit("swipe").alias("cause"))
     merged = p.unionByName(s)
     order = [F.col("ts"), F.col("source"), F.col("seq"), F.col("event_id")]
-    out = seq.toggle_state(merged, SESSION_KEY, order, log_chunk(), F.col("effect"),
-                           distinct_by=["source", "event_id"])
+    return seq.toggle_state(merged, SESSION_KEY, order, log_chunk(), F.col("effect"),
+                            distinct_by=["source", "event_id"])
+
+
+def panel_state_with_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel state when right swipes in the touch log also hide the panel."""
+    out = panel_and_swipes(spark, data_dir)
     return out.select("source", "event_id", "session_id", "ts", "effect", "is_on", "changed")
 
 
+def panel_close_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How open panels get closed, per device kind: closings by cause.
+
+    A closing is a row that turns the panel off (panel events and right
+    swipes, as in ``panel_state_with_swipes``); its cause is the panel
+    action (close, body_click, body_touch, link_click) or 'swipe'.  Rows of
+    sessions absent from the session table are dropped; a NULL device kind
+    is its own group.
+    """
+    closes = panel_and_swipes(spark, data_dir).filter(F.col("changed") & ~F.col("is_on"))
+    s = read_table(spark, data_dir, "sessions").select("session_id", "device_kind")
+    return closes.join(s, "session_id").groupBy("device_kind", "cause").agg(
+        F.count(F.lit(1)).alias("closes"), F.countDistinct("session_id").alias("sessions"))
+
+
 def panel_open_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per period a session's panel stayed open."""
     changes = panel_state(spark, data_dir).filter(F.col("changed"))
@@ -151,3 +175,31 @@ a AS (SELECT *, last_value(band IGNORE NULLS) OVER (PARTITION BY session_id
 SELECT asof_band AS band, count(*) AS opens, count(DISTINCT session_id) AS sessions
 FROM a WHERE src = 1 GROUP BY asof_band
 """
+
+_PANEL_AND_SWIPES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM panel_log),
+sw AS (SELECT DISTINCT a.event_id, a.session_id, a.ts, t.seq
+       FROM ({swipes}) a JOIN touch_log t USING (event_id)),
+u AS (SELECT 'panel' AS source, event_id, session_id, ts, seq, {effect} AS effect,
+        lower(trim(action)) AS cause FROM p
+      UNION ALL SELECT 'swipe', event_id, session_id, ts, seq, 'hide', 'swipe' FROM sw),
+c AS (SELECT *, sum(CASE WHEN effect = 'hide' THEN 1 ELSE 0 END) OVER (PARTITION BY session_id
+        ORDER BY ts, source, seq, event_id ROWS UNBOUNDED PRECEDING) AS epoch FROM u),
+s AS (SELECT *, sum(CASE WHEN effect = 'toggle' THEN 1 ELSE 0 END) OVER (
+        PARTITION BY session_id, epoch ORDER BY ts, source, seq, event_id
+        ROWS UNBOUNDED PRECEDING) % 2 = 1 AS is_on FROM c)
+SELECT source, event_id, session_id, ts, effect, cause, is_on,
+       is_on <> coalesce(lag(is_on) OVER (PARTITION BY session_id
+                         ORDER BY ts, source, seq, event_id), false) AS changed
+FROM s
+""".format(swipes=DETECT_SWIPES_SQL, effect=_EFFECT_SQL)
+
+PANEL_STATE_WITH_SWIPES_SQL = f"""
+SELECT source, event_id, session_id, ts, effect, is_on, changed FROM ({_PANEL_AND_SWIPES_SQL})
+"""
+
+PANEL_CLOSE_CAUSES_SQL = f"""
+SELECT s.device_kind, c.cause, count(*) AS closes, count(DISTINCT c.session_id) AS sessions
+FROM ({_PANEL_AND_SWIPES_SQL}) c JOIN sessions s USING (session_id)
+WHERE c.changed AND NOT c.is_on GROUP BY ALL
+"""

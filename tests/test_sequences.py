@@ -16,6 +16,8 @@ CASES = [
     (P, "panel_link_click_kinds", P.PANEL_LINK_CLICK_KINDS_SQL),
     (T, "swipe_counts_by_band", T.SWIPE_COUNTS_BY_BAND_SQL),
     (P, "panel_opens_by_band", P.PANEL_OPENS_BY_BAND_SQL),
+    (P, "panel_state_with_swipes", P.PANEL_STATE_WITH_SWIPES_SQL),
+    (P, "panel_close_causes", P.PANEL_CLOSE_CAUSES_SQL),
 ]
 
 
