@@ -41,7 +41,13 @@ def top_object(doc: Column) -> Column:
 
 
 def child_object(value: Column) -> Column:
-    """A nested value as a map when it holds a JSON object, else NULL."""
+    """A nested value as a map when it holds a JSON object, else NULL.
+
+    Nested objects come back from the parent map as their compact JSON text,
+    so a value starting with '{' that parses as an object is taken as one.
+    A string value whose text is itself a JSON object is indistinguishable
+    at this level and is read as an object too.
+    """
     return F.when(F.startswith(value, F.lit("{")), _as_map(value))
 
 
