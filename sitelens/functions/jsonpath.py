@@ -2,7 +2,8 @@
 
 Documents are parsed into ``map<string,string>``: string values come back as
 they are, other scalars as their JSON text and nested objects or arrays as
-compact JSON text, which is parsed again to go one level deeper.  Parsing is
+compact JSON text, which is parsed again to go one level deeper.  A parallel
+``map<string,variant>`` parse tells nested objects from strings.  Parsing is
 strict (no single quotes, no NaN), and a document only counts as an object
 when the whole text is exactly one JSON value.
 """
@@ -35,38 +36,54 @@ def json_status(doc: Column) -> Column:
             .otherwise(F.lit("unparseable")))
 
 
+VARIANT_MAP = "map<string,variant>"
+
+
+def _types(text: Column) -> Column:
+    return F.from_json(text, VARIANT_MAP, STRICT)
+
+
+def _holds_object(types: Column, key: Column) -> Column:
+    return F.startswith(F.schema_of_variant(F.try_element_at(types, key)), F.lit("OBJECT"))
+
+
 def top_object(doc: Column) -> Column:
     """The document as a map when it is a JSON object, else NULL."""
     return F.when(json_status(doc) == "ok", _as_map(doc))
 
 
-def child_object(value: Column) -> Column:
-    """A nested value as a map when it holds a JSON object, else NULL.
+def top_level(doc: Column) -> tuple[Column, Column]:
+    """(values, types) of a document that is a JSON object, else NULLs.
 
-    Nested objects come back from the parent map as their compact JSON text,
-    so a value starting with '{' that parses as an object is taken as one.
-    A string value whose text is itself a JSON object is indistinguishable
-    at this level and is read as an object too.
+    ``values`` maps keys to their text (strings as they are, other values as
+    compact JSON); ``types`` maps them to variants, used only to tell
+    nested objects from strings that merely look like one.
     """
-    return F.when(F.startswith(value, F.lit("{")), _as_map(value))
+    ok = json_status(doc) == "ok"
+    return F.when(ok, _as_map(doc)), F.when(ok, _types(doc))
+
+
+def child(values: Column, types: Column, key: Column) -> tuple[Column, Column]:
+    """(values, types) of the object at ``key``, NULLs when it is not an object."""
+    is_obj = _holds_object(types, key)
+    text = F.try_element_at(values, key)
+    return F.when(is_obj, _as_map(text)), F.when(is_obj, _types(text))
 
 
-def path_value(obj: Column, keys: Sequence[str]) -> Column:
-    """Follow ``keys`` in order from a map; NULL on a missing key, a JSON null
-    or a non-object on the way."""
-    cur = obj
-    for i, k in enumerate(keys):
-        v = F.try_element_at(cur, F.lit(k))
-        if i == len(keys) - 1:
-            return v
-        cur = child_object(v)
-    return cur
+def path_value(values: Column, types: Column, keys: Sequence[str]) -> Column:
+    """Follow ``keys`` in order; NULL on a missing key, a JSON null or a
+    non-object on the way."""
+    for k in keys[:-1]:
+        values, types = child(values, types, F.lit(k))
+    return F.try_element_at(values, F.lit(keys[-1]))
 
 
-def scoped(obj: Column, scope: Column) -> Column:
+def scoped(values: Column, types: Column, scope: Column) -> tuple[Column, Column]:
     """The object the paths are read in: the top level when ``scope`` is NULL,
     otherwise the object at key ``scope`` (exact match), with no fallback."""
-    return F.when(scope.isNull(), obj).otherwise(child_object(F.try_element_at(obj, scope)))
+    inner_values, inner_types = child(values, types, scope)
+    return (F.when(scope.isNull(), values).otherwise(inner_values),
+            F.when(scope.isNull(), types).otherwise(inner_types))
 
 
 def split_path(path: str) -> list[str]:

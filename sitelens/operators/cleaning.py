@@ -61,10 +61,14 @@ def project_paths(df: DataFrame, doc: str, paths: Mapping[str, str],
     With ``scope`` the paths are read inside the object at that key of the
     row's document (exact, case-sensitive; no fallback to the top level).
     """
-    obj = jsonpath.top_object(F.col(doc))
-    d = df.withColumn("__obj", obj)
-    base = F.col("__obj") if scope is None else jsonpath.scoped(F.col("__obj"), F.col(scope))
-    d = d.withColumn("__base", base)
-    d = d.withColumns({name: jsonpath.path_value(F.col("__base"), jsonpath.split_path(p))
+    values, types = jsonpath.top_level(F.col(doc))
+    d = df.withColumns({"__v": values, "__t": types})
+    if scope is None:
+        base_v, base_t = F.col("__v"), F.col("__t")
+    else:
+        base_v, base_t = jsonpath.scoped(F.col("__v"), F.col("__t"), F.col(scope))
+    d = d.withColumns({"__bv": base_v, "__bt": base_t})
+    d = d.withColumns({name: jsonpath.path_value(F.col("__bv"), F.col("__bt"),
+                                                 jsonpath.split_path(p))
                        for name, p in paths.items()})
-    return d.drop("__obj", "__base")
+    return d.drop("__v", "__t", "__bv", "__bt")

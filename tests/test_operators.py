@@ -318,7 +318,9 @@ def test_project_paths_scopes(spark):
     doc = '{"bg":"w","fg":"k","alt":{"bg":"g"},"n":16,"t":true,"o":{"a":[1, 2]},"z":null}'
     df = spark.createDataFrame(
         [(1, doc, None), (2, doc, "alt"), (3, doc, "zzz"), (4, doc, "bg"), (5, "[1]", None),
-         (6, '{"bg": 1', None), (7, None, None), (8, '{"": {"bg": "e"}}', "")],
+         (6, '{"bg": 1', None), (7, None, None), (8, '{"": {"bg": "e"}}', ""),
+         (9, '{"alt": "{\\"bg\\": \\"s\\"}", "bg": "{\\"x\\": 1}"}', "alt"),
+         (10, '{"alt": "{\\"bg\\": \\"s\\"}", "bg": "{\\"x\\": 1}"}', None)],
         "id long, doc string, scope string")
     out = project_paths(df, "doc", {"bg": "bg", "fg": "fg", "n": "n", "t": "t", "o": "o",
                                     "z": "z", "a": "o.a"}, scope="scope")
@@ -330,3 +332,7 @@ def test_project_paths_scopes(spark):
     assert got[5][:2] == (None, None) and got[6][:2] == (None, None)
     assert got[7][:2] == (None, None)
     assert got[8][0] == "e"
+    # A string that looks like an object is a string, not a scope.
+    assert got[9][:2] == (None, None)
+    assert got[10][0] == '{"x": 1}'
+
