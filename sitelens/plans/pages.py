@@ -242,13 +242,20 @@ def broken_nav_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges) of the current-page link graph; repeated edges once."""
+    """(nodes, edges) of the current-page link graph; repeated edges once.
+
+    The graph is written once to the checkpoint folder, so the iterative
+    jobs that walk it never parse the pages again.
+    """
     current, index = current_links(spark, data_dir)
     nodes = current.select("norm_url", url_host(F.col("norm_url")).alias("host"))
     t = link_targets(index)
     edges = t.select(F.col("norm_url").alias("src"), F.col("target_url").alias("dst")) \
         .join(nodes.select(F.col("norm_url").alias("dst")), "dst").distinct()
-    return nodes, edges
+    out = work_path(spark, "link_graph")
+    nodes.write.mode("overwrite").parquet(f"{out}/nodes")
+    edges.write.mode("overwrite").parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/nodes"), spark.read.parquet(f"{out}/edges")
 
 
 def approx_top_link_targets(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
