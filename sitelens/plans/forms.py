@@ -77,6 +77,20 @@ def form_posts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id", "site_id", "submitted_at", "name", "email", "message", "subject")
 
 
+def form_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: posts, posts kept, quarantined (no content) and double submits."""
+    posts = stripped_posts(spark, data_dir)
+    kept, quarantine, doubles = clean_posts(posts)
+    parts = [posts.select("site_id", F.lit("posts").alias("k")),
+             kept.select("site_id", F.lit("kept").alias("k")),
+             quarantine.select("site_id", F.lit("quarantined").alias("k")),
+             doubles.select("site_id", F.lit("double_submits").alias("k"))]
+    u = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    return u.groupBy("site_id").agg(
+        *[F.count_if(F.col("k") == k).alias(k)
+          for k in ("posts", "kept", "quarantined", "double_submits")])
+
+
 def placeholder_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and field, the share of posts that submitted the placeholder."""
     posts = read_table(spark, data_dir, "form_posts").withColumn(
@@ -129,3 +143,19 @@ SELECT day, field, count(*) AS posts, count(*) FILTER (WHERE hit) AS placeholder
        count(*) FILTER (WHERE hit) / count(*) AS share
 FROM f GROUP BY day, field
 """
+
+FORM_CLEANING_REPORT_SQL = f"""
+WITH s AS ({STRIP_FORM_PLACEHOLDERS_SQL}),
+q AS (SELECT *, coalesce(trim(name), '') = '' AND coalesce(trim(email), '') = ''
+        AND coalesce(trim(message), '') = '' AS empty FROM s),
+l AS (SELECT *, lag(submitted_at) OVER (PARTITION BY site_id, name, email, message, subject
+        ORDER BY submitted_at, post_id) AS prev FROM q WHERE NOT empty),
+d AS (SELECT site_id, count(*) FILTER (WHERE prev IS NOT NULL
+        AND epoch_us(submitted_at) - epoch_us(prev) <= 2000000) AS double_submits,
+        count(*) FILTER (WHERE prev IS NULL
+        OR epoch_us(submitted_at) - epoch_us(prev) > 2000000) AS kept FROM l GROUP BY site_id),
+t AS (SELECT site_id, count(*) AS posts, count(*) FILTER (WHERE empty) AS quarantined
+      FROM q GROUP BY site_id)
+SELECT t.site_id, t.posts, coalesce(d.kept, 0), t.quarantined, coalesce(d.double_submits, 0)
+FROM t LEFT JOIN d USING (site_id)
+"""

@@ -51,6 +51,34 @@ def web_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["pages"]).select(*PAGE_COLUMNS)
 
 
+def crawl_fetch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC crawl day and site: fetches, accepted ones and rejections by reason."""
+    r = read_table(spark, data_dir, "web_pages").withColumns({
+        "reason": fetch_reason(F.col("status"), F.col("html")),
+        "crawl_day": utc_date(F.col("crawled_at"))})
+    return r.groupBy("crawl_day", "site_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason") == "fetch_failed").alias("fetch_failed"),
+        F.count_if(F.col("reason") == "http_error").alias("http_error"),
+        F.count_if(F.col("reason") == "empty_body").alias("empty_body"))
+
+
+CRAWL_FETCH_QUALITY_SQL = """
+WITH r AS (SELECT *, CAST(crawled_at AT TIME ZONE 'UTC' AS DATE) AS crawl_day,
+             CASE WHEN status = 0 OR html IS NULL THEN 'fetch_failed'
+                  WHEN status <> 200 THEN 'http_error'
+                  WHEN trim(html) = '' THEN 'empty_body' END AS reason
+           FROM web_pages)
+SELECT crawl_day, site_id, count(*) AS fetches,
+  count(*) FILTER (WHERE reason IS NULL) AS accepted,
+  count(*) FILTER (WHERE reason = 'fetch_failed') AS fetch_failed,
+  count(*) FILTER (WHERE reason = 'http_error') AS http_error,
+  count(*) FILTER (WHERE reason = 'empty_body') AS empty_body
+FROM r GROUP BY ALL
+"""
+
+
 # --- current-page snapshot ----------------------------------------------------
 
 SNAPSHOT_COLUMNS = ["norm_url", "page_id", "site_id", "crawled_at", "html", "fetch_count"]

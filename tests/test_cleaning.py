@@ -3,13 +3,15 @@ import os
 import pytest
 
 from helpers import assert_same, duck
-from sitelens.plans import forms, icons, menus, shared
+from sitelens.plans import forms, icons, menus, pages, shared
 
 CASES = [
     (forms, "fill_form_placeholders", forms.FILL_FORM_PLACEHOLDERS_SQL),
     (forms, "strip_form_placeholders", forms.STRIP_FORM_PLACEHOLDERS_SQL),
     (forms, "form_posts_clean", forms.FORM_POSTS_CLEAN_SQL),
     (forms, "placeholder_rate_daily", forms.PLACEHOLDER_RATE_DAILY_SQL),
+    (forms, "form_cleaning_report", forms.FORM_CLEANING_REPORT_SQL),
+    (pages, "crawl_fetch_quality", pages.CRAWL_FETCH_QUALITY_SQL),
     (icons, "svg_data_uri", icons.SVG_DATA_URI_SQL),
     (icons, "rewrite_class_lists", icons.REWRITE_CLASS_LISTS_SQL),
     (menus, "pin_menu_entries_last_first", menus.PIN_MENU_ENTRIES_LAST_FIRST_SQL),
