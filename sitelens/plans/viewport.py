@@ -122,8 +122,13 @@ def band_set_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sessions_per_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct sessions per default band (HyperLogLog++, 1% rsd)."""
-    banded = width_bands(spark, data_dir)
+    """Approximate distinct sessions per default band (HyperLogLog++, 1% rsd).
+
+    Copies of a reading share its session and band, so the sketch runs on the
+    rows as delivered: no deduplication shuffle, only partial sketches per
+    band cross the network.
+    """
+    banded = raw_width_bands(spark, data_dir)
     return banded.groupBy("band").agg(
         F.approx_count_distinct("session_id", rsd=0.01).alias("sessions_approx"))
 
