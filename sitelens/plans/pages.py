@@ -321,3 +321,20 @@ def nav_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     n = nodes.select(F.col("norm_url").alias("node"), F.col("host").alias("group"))
     out = link_rank(spark, n, edges)
     return out.select(F.col("group").alias("host"), F.col("node").alias("norm_url"), "rank")
+
+
+# Reference SQL (DuckDB dialect) for the shared page table, whose navigation
+# markup is regular: one <nav><ul> of <li><a href="...">text</a></li> items.
+NAV_LINKS_SHARED_PAGES_SQL = """
+WITH n AS (SELECT page_id, regexp_extract(html, '<nav>(.*?)</nav>', 1) AS nav FROM pages
+           WHERE html IS NOT NULL),
+a AS (SELECT page_id, unnest(regexp_extract_all(nav, '<a href="[^"]*">[^<]*</a>')) AS anchor,
+        generate_subscripts(regexp_extract_all(nav, '<a href="[^"]*">[^<]*</a>'), 1) AS i FROM n)
+SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, 0 AS depth,
+  replace(replace(replace(replace(regexp_extract(anchor, 'href="([^"]*)"', 1),
+    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&') AS href,
+  NULL::VARCHAR AS target,
+  replace(replace(replace(replace(regexp_extract(anchor, '>([^<]*)</a>', 1),
+    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&') AS text
+FROM a
+"""

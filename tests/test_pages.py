@@ -190,3 +190,10 @@ def test_theme_status_matches_python_json(spark, data_root, folder):
             except ValueError:
                 want = ("unparseable", None)
         assert got[r.doc_id] == want, r.doc
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shared_pages_match_regex_extraction(spark, data_root, folder):
+    from helpers import assert_same, duck
+    d = os.path.join(data_root, folder)
+    assert_same(pages.nav_links_shared_pages(spark, d), duck(d), pages.NAV_LINKS_SHARED_PAGES_SQL)
