@@ -8,6 +8,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_path
 from ..sources.tables import read_table
 from .common import touches, viewport
 
@@ -59,7 +60,7 @@ def train_device_model(features: DataFrame, labels: DataFrame, seed: int = 7):
     pipe = Pipeline(stages=[
         indexer,
         VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-        RandomForestClassifier(numTrees=60, maxDepth=8, seed=seed, labelCol="label"),
+        RandomForestClassifier(numTrees=40, maxDepth=6, seed=seed, labelCol="label"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ])
     return pipe.fit(train)
@@ -71,9 +72,12 @@ def device_kind_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Trained on labelled sessions whose id is not divisible by 5; the others
     are held out to measure accuracy.
     """
-    feats = session_features(spark, data_dir)
     s = read_table(spark, data_dir, "sessions").select("session_id", "device_kind")
-    feats = feats.join(s.select("session_id"), "session_id")
+    feats = session_features(spark, data_dir).join(s.select("session_id"), "session_id")
+    # Features feed both training and scoring; write them once.
+    path = work_path(spark, "device_features")
+    feats.write.mode("overwrite").parquet(path)
+    feats = spark.read.parquet(path)
     labels = s.filter(F.col("device_kind").isNotNull() & (F.col("session_id") % 5 != 0))
     model = train_device_model(feats, labels)
     scored = model.transform(feats.withColumn("device_kind", F.lit(None).cast("string")))
