@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from . import schemas
 
@@ -31,17 +30,3 @@ def distinct_events(df: DataFrame, key: str = "event_id") -> DataFrame:
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An interaction log with each event once."""
     return distinct_events(read_table(spark, data_dir, name))
-
-
-def counted_in_stream(ts: str = "ts", received_at: str = "received_at",
-                      late_minutes: int = 10, ahead_minutes: int = 5):
-    """Rows a stream consumer accepts: neither too late nor too far ahead.
-
-    A row counts when ``received_at - late <= ts <= received_at + ahead``.
-    The predicate depends only on the row itself, so a stream and a batch
-    replay of the same rows agree on it.
-    """
-    r = F.col(received_at)
-    t = F.col(ts)
-    return (t >= r - F.expr(f"INTERVAL {late_minutes} MINUTES")) & (
-        t <= r + F.expr(f"INTERVAL {ahead_minutes} MINUTES"))
