@@ -36,11 +36,12 @@ def collect_bands(bands: DataFrame, scheme: str | None = None) -> list[Band]:
     if scheme is not None:
         bands = bands.filter(F.col("scheme") == F.lit(scheme))
     cols = [c for c in ("scheme", "band", "lo", "hi") if c in bands.columns]
-    rows = bands.select(*cols).distinct().limit(MAX_BANDS + 1).collect()
+    # A bounded read (no shuffle); repeated rows are copies and are merged here.
+    rows = bands.select(*cols).limit(MAX_BANDS + 1).collect()
     if len(rows) > MAX_BANDS:
-        raise ValueError(f"band table has more than {MAX_BANDS} bands")
-    out = [Band(r["scheme"] if "scheme" in cols else None, r["band"], r["lo"], r["hi"])
-           for r in rows]
+        raise ValueError(f"band table has more than {MAX_BANDS} rows")
+    out = list({Band(r["scheme"] if "scheme" in cols else None, r["band"], r["lo"], r["hi"])
+                for r in rows})
     return sorted(out, key=lambda b: (b.scheme or "", b.lo if b.lo is not None else -2**63,
                                       b.band))
 
