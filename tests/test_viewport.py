@@ -28,3 +28,29 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd table copy")
     assert_same(getattr(V, name)(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_band_set_audit_matches_width_by_width_sweep(spark, data_root, folder):
+    import os
+    d = os.path.join(data_root, folder)
+    bands = {(r.scheme, r.band, r.lo, r.hi) for r in
+             spark.read.parquet(os.path.join(d, "band_sets.parquet")).collect()}
+    want = []
+    for scheme in sorted({b[0] for b in bands}):
+        members = [b for b in bands if b[0] == scheme]
+        run = None
+        for w in range(0, 100_001):
+            cover = tuple(sorted(b[1] for b in members
+                                 if (b[2] is None or b[2] <= w) and (b[3] is None or w <= b[3])))
+            if run and run[3] == cover:
+                run[2] = w
+                continue
+            if run and len(run[3]) != 1:
+                want.append(run)
+            run = [scheme, w, w, cover]
+        if run and len(run[3]) != 1:
+            want.append(run)
+    want = sorted((s, "gap" if not c else "overlap", lo, hi, list(c)) for s, lo, hi, c in want)
+    got = sorted(tuple(r) for r in V.band_set_audit(spark, d).collect())
+    assert [tuple(w) for w in want] == got
