@@ -197,3 +197,30 @@ def test_shared_pages_match_regex_extraction(spark, data_root, folder):
     from helpers import assert_same, duck
     d = os.path.join(data_root, folder)
     assert_same(pages.nav_links_shared_pages(spark, d), duck(d), pages.NAV_LINKS_SHARED_PAGES_SQL)
+
+
+def _py_menu(links):
+    def esc(x):
+        return x.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
+    out = []
+    for r in sorted(links, key=lambda r: r.pos):
+        piece = f'<a class="link depth-{r.depth}"'
+        if r.target:
+            piece += f' target="{esc(r.target)}"'
+        if r.href:
+            piece += f' href="{esc(r.href)}"'
+        piece += f'><span class="indent-{r.depth}"></span>{esc(r.text or "")}</a>'
+        out.append(piece)
+    return "".join(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_render_menus_match_python(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    links = pages.extract_nav_links_of(
+        spark.read.parquet(os.path.join(d, "web_pages.parquet"))).collect()
+    by_page = {}
+    for r in links:
+        by_page.setdefault(r.page_id, []).append(r)
+    got = {r.page_id: (r.menu, r.link_count) for r in pages.render_nav_menus(spark, d).collect()}
+    assert got == {p: (_py_menu(ls), len(ls)) for p, ls in by_page.items()}
