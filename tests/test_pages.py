@@ -224,3 +224,31 @@ def test_render_menus_match_python(spark, data_root, folder):
         by_page.setdefault(r.page_id, []).append(r)
     got = {r.page_id: (r.menu, r.link_count) for r in pages.render_nav_menus(spark, d).collect()}
     assert got == {p: (_py_menu(ls), len(ls)) for p, ls in by_page.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_menu_drift_and_templates_match_python(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    accepted = pages.accepted_pages(spark, d).select("page_id", "site_id", "norm_url",
+                                                    "crawled_at").collect()
+    menus = {r.page_id: r.menu for r in pages.render_nav_menus(spark, d).collect()}
+    by_url = {}
+    for r in accepted:
+        by_url.setdefault(r.norm_url, []).append(r)
+    drift, templates = {}, {}
+    for url, fs in by_url.items():
+        fs.sort(key=lambda r: (r.crawled_at, r.page_id))
+        changes = [b for a, b in zip(fs, fs[1:]) if menus.get(a.page_id) != menus.get(b.page_id)]
+        if len(fs) >= 2:
+            drift[url] = (len(fs), len(changes), changes[-1].crawled_at if changes else None)
+        cur = fs[-1]
+        m = menus.get(cur.page_id)
+        if m is not None:
+            t = templates.setdefault((cur.site_id, m), [])
+            t.append(url)
+    got = {r.norm_url: (r.fetches, r.changes, r.last_change_at)
+           for r in pages.nav_menu_drift(spark, d).collect()}
+    assert got == drift
+    got_t = {(r.site_id, r.menu): (r.pages, r.sample_url)
+             for r in pages.nav_menu_templates(spark, d).collect()}
+    assert got_t == {k: (len(v), min(v, key=lambda s: s.encode())) for k, v in templates.items()}
