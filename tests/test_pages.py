@@ -252,3 +252,18 @@ def test_menu_drift_and_templates_match_python(spark, data_root, folder):
     got_t = {(r.site_id, r.menu): (r.pages, r.sample_url)
              for r in pages.nav_menu_templates(spark, d).collect()}
     assert got_t == {k: (len(v), min(v, key=lambda s: s.encode())) for k, v in templates.items()}
+
+
+def test_link_kind_summary_matches_python(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    current, index = pages.current_links(spark, d)
+    site = {r.page_id: r.site_id for r in current.collect()}
+    want = {}
+    for r in index.collect():
+        k = (site[r.page_id], r.kind)
+        links, urls = want.get(k, (0, set()))
+        urls.add(r.norm_url)
+        want[k] = (links + 1, urls)
+    got = {(r.site_id, r.kind): (r.links, r.pages)
+           for r in pages.nav_link_kind_summary(spark, d).collect()}
+    assert got == {k: (n, len(u)) for k, (n, u) in want.items()}
