@@ -338,3 +338,27 @@ SELECT page_id, CAST(i - 1 AS INTEGER) AS pos, 0 AS depth,
     '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&amp;', '&') AS text
 FROM a
 """
+
+_ACCEPTED_SQL = r"""
+SELECT page_id, site_id, url,
+  CASE WHEN regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.\-]*://') THEN
+    (CASE WHEN lower(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://', 1)) = 'http'
+          THEN 'https' ELSE lower(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.\-]*)://', 1)) END)
+    || '://' || lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1))
+    || coalesce(nullif(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)', 1), ''),
+                '/')
+  END AS norm_url,
+  CAST(crawled_at AT TIME ZONE 'UTC' AS DATE) AS crawl_day, crawled_at, html
+FROM web_pages
+WHERE status = 200 AND html IS NOT NULL AND trim(html) <> ''
+"""
+
+WEB_PAGES_INGEST_SQL = _ACCEPTED_SQL
+
+LATEST_PAGE_SNAPSHOT_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL})
+SELECT norm_url, arg_max(page_id, (crawled_at, page_id)) AS page_id,
+  arg_max(site_id, (crawled_at, page_id)) AS site_id, max(crawled_at) AS crawled_at,
+  arg_max(html, (crawled_at, page_id)) AS html, count(*) AS fetch_count
+FROM a GROUP BY norm_url
+"""

@@ -267,3 +267,13 @@ def test_link_kind_summary_matches_python(spark, data_root):
     got = {(r.site_id, r.kind): (r.links, r.pages)
            for r in pages.nav_link_kind_summary(spark, d).collect()}
     assert got == {k: (n, len(u)) for k, (n, u) in want.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["web_pages_ingest", "latest_page_snapshot"])
+def test_ingest_and_snapshot_match_reference_sql(spark, data_root, folder, name):
+    from helpers import assert_same, duck
+    d = os.path.join(data_root, folder)
+    sql = {"web_pages_ingest": pages.WEB_PAGES_INGEST_SQL,
+           "latest_page_snapshot": pages.LATEST_PAGE_SNAPSHOT_SQL}[name]
+    assert_same(getattr(pages, name)(spark, d), duck(d), sql)
