@@ -22,3 +22,12 @@ def test_link_extraction_reads_only_ids_and_html(spark, data_root):
 def test_band_labels_need_no_join(spark, data_root):
     plan = _plan(viewport.assign_width_bands(spark, os.path.join(data_root, "sf0.01")))
     assert "Join" not in plan and "BroadcastExchange" not in plan
+
+
+def test_sequential_job_shuffles_rows_once(spark, data_root):
+    plan = _plan(viewport.band_transitions(spark, os.path.join(data_root, "sf0.01")))
+    initial = plan.split("Initial Plan")[-1]
+    # Rows move once, by (session, hour); copies are dropped inside that
+    # partitioning, so there is no separate shuffle by event id.
+    assert initial.count("REPARTITION_BY_COL") == 1
+    assert "hashpartitioning(event_id" not in initial
