@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
 from .common import read_documents, written
@@ -93,7 +94,7 @@ def fingerprints(sets: list[np.ndarray]) -> list[str]:
     """The smallest table of each set, as text."""
     t = _filled(sets, CELLS)
     packed = np.zeros((len(sets), CELLS), np.dtype([("n", "<i4"), ("key", "<u8")]))
-    packed["n"], packed["key"] = t.count.reshape(-1, CELLS), t.keys.reshape(-1, CELLS)
+    packed["n"], packed["key"] = t.count.reshape(packed.shape), t.keys.reshape(packed.shape)
     return [base64.b64encode(row.tobytes()).decode() for row in packed]
 
 
@@ -115,15 +116,17 @@ def edited_text(text: str, following: str) -> str:
     return text[:len(text) - size] + following[:size]
 
 
-ROW_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-              "edited_fingerprint string, near_edited double, near_next double")
+ROWS = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
+                  ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
+                  ("near_edited", pa.float64()), ("near_next", pa.float64())])
+ENDS = pa.schema([*ROWS, ("part", pa.int64()), ("edge", pa.string()), ("text", pa.string())])
 
 
 def _compare(ids: list, texts: list[str], following: list[str]) -> dict[str, list]:
     """Result columns for texts that are each followed by another."""
     edited = [edited_text(a, b) for a, b in zip(texts, following)]
     own, after, changed = ([digests(t) for t in group] for group in (texts, following, edited))
-    return {"doc_id": pa.array(ids, pa.int64()), "n_chars": pa.array(map(len, texts), pa.int64()),
+    return {"doc_id": ids, "n_chars": [len(t) for t in texts],
             "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
             "fingerprint": fingerprints(own), "edited_fingerprint": fingerprints(changed),
             "near_edited": likeness(own, changed), "near_next": likeness(own, after)}
@@ -147,24 +150,23 @@ def _follow(batches):
             yield _rows(held, part)
             held = held[-1:]
     if first:
-        ends = _rows(held, part).schema.empty_table()
-        names = {f.name: [None, None] for f in ends.schema}
-        names |= {"part": [part] * 2, "doc_id": [first[0], held[-1][0]], "edge": ["first", "last"],
-                  "text": [first[1], held[-1][1]]}
-        yield pa.RecordBatch.from_pydict(names, schema=ends.schema)
+        columns = {name: [None, None] for name in ENDS.names}
+        columns |= {"part": [part] * 2, "doc_id": [first[0], held[-1][0]], "edge": ["first", "last"],
+                    "text": [first[1], held[-1][1]]}
+        yield pa.RecordBatch.from_pydict(columns, schema=ENDS)
 
 
 def _rows(held: list[tuple], part: int) -> pa.RecordBatch:
     ids, texts = [r[0] for r in held], [r[1] for r in held]
     out = _compare(ids[:-1], texts[:-1], texts[1:])
-    none = pa.nulls(len(held) - 1, pa.string())
-    return pa.RecordBatch.from_pydict(
-        out | {"part": pa.array([part] * (len(held) - 1), pa.int64()), "edge": none, "text": none})
+    none = [None] * len(out["doc_id"])
+    return pa.RecordBatch.from_pydict(out | {"part": [part] * len(none), "edge": none, "text": none}, schema=ENDS)
 
 
 def _compare_edges(batches):
     for batch in batches:
-        yield pa.RecordBatch.from_pydict(_compare(*(batch[c].to_pylist() for c in ("doc_id", "text", "next_text"))))
+        yield pa.RecordBatch.from_pydict(
+            _compare(*(batch[c].to_pylist() for c in ("doc_id", "text", "next_text"))), schema=ROWS)
 
 
 def fingerprint_versions(docs: DataFrame) -> DataFrame:
@@ -179,7 +181,7 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     ordered = (docs.select("doc_id", text.alias("text")).repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id().cast("long")))
-    rows = written(ordered.mapInArrow(_follow, f"{ROW_SCHEMA}, part long, edge string, text string"),
+    rows = written(ordered.mapInArrow(_follow, from_arrow_schema(ENDS)),
                    "fingerprints")
     # two rows a partition are left: a partition's last text and the next one's first
     edges = rows.filter("edge is not null").select("part", "edge", "doc_id", "text")
@@ -188,7 +190,7 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
     pairs = (edges.filter("edge = 'last'").join(start.select("part", F.col("text").alias("first_text")), "part")
              .withColumn("next_text", F.lead("first_text").over(order))
              .withColumn("next_text", F.coalesce("next_text", F.first("first_text").over(order))))
-    closed = pairs.select("doc_id", "text", "next_text").mapInArrow(_compare_edges, ROW_SCHEMA)
+    closed = pairs.select("doc_id", "text", "next_text").mapInArrow(_compare_edges, from_arrow_schema(ROWS))
     return rows.filter("edge is null").select(closed.columns).unionByName(closed)
 
 
