@@ -17,6 +17,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,13 @@ def segments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return first, np.append(first[1:], len(places)) - 1, hashes[places[first]].view(np.int64)
 
 
+def _found_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values are in an ascending array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _digests(data: bytes, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(data[a:b + length]) for a, b in zip(first.tolist(), last.tolist())],
                     np.uint64).view(np.int64)
@@ -71,8 +79,14 @@ def _digests(data: bytes, first: np.ndarray, last: np.ndarray, length: int) -> n
 def suffix_array(text: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Places in the order of the suffixes from them, compared up to at least
     ``most`` values, and the length that each shares with the one before it."""
-    _, rank = np.unique(text, return_inverse=True)
-    ranks, size = [(1, rank)], 1
+    # as many values as fit into one number give the first order
+    bits = int(text.max(initial=1) + 1).bit_length()
+    size = 1 << ((62 // bits).bit_length() - 1)
+    packed, values = np.zeros(len(text), np.int64), np.append(text.astype(np.int64) + 1, np.zeros(size, np.int64))
+    for i in range(size):
+        packed = (packed << bits) | values[i:len(text) + i]
+    _, rank = np.unique(packed, return_inverse=True)
+    ranks = [(size, rank)]
     while size < most:
         follow = np.zeros(len(rank), np.int64)
         follow[:-size] = rank[size:] + 1
@@ -88,6 +102,13 @@ def suffix_array(text: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         left[equal] += size
         right[equal] += size
         shared[equal] += size
+    for step in range(ranks[0][0] - 1):
+        inside = np.maximum(left, right) < len(text)
+        equal = inside & (values[np.minimum(left, len(text))] == values[np.minimum(right, len(text))])
+        equal &= shared % ranks[0][0] == step
+        left[equal] += 1
+        right[equal] += 1
+        shared[equal] += 1
     return order, np.append(0, shared)[:len(order)]
 
 
@@ -144,12 +165,12 @@ def _texts_of_segments(length: int):
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
-        mixed = answers.filter(answers["mixed"])["anchor"].to_numpy()
+        mixed = np.sort(answers["anchor"].to_numpy())
         rows, seen = [], set()
         for doc, block, packed in zip(*(docs[c].to_pylist() for c in ("id", "block", "text"))):
             data = unpack(packed)
             first, last, anchors = segments(data, length)
-            chosen = np.isin(anchors, mixed)
+            chosen = _found_in(mixed, anchors)
             first, last, anchors = first[chosen], last[chosen], anchors[chosen]
             keys = zip(anchors.tolist(), _digests(data, first, last, length).tolist())
             for (anchor, segment), a, b in zip(keys, first.tolist(), last.tolist()):
@@ -186,31 +207,44 @@ def _match_segments(length: int):
     return run
 
 
-def repeated_starts(data: bytes, doc_id: int, whole: dict[int, int], matched: dict[tuple[int, int], tuple],
-                    seen: set[int], length: int, keep_first: bool) -> np.ndarray:
-    """Where strings to remove start in a text, from the answers to its block."""
-    first, last, anchors = segments(data, length)
-    out = np.zeros(max(0, len(data) - length + 1), bool)
-    known = np.isin(anchors, np.fromiter(whole, np.int64, len(whole))) if whole else np.zeros(len(anchors), bool)
-    for a, b, anchor in zip(first[known].tolist(), last[known].tolist(), anchors[known].tolist()):
-        is_first = whole[anchor] == doc_id and anchor not in seen
-        seen.add(anchor)
-        out[a:b + 1] = not (keep_first and is_first)
-    if matched:
-        rest = np.isin(anchors, np.fromiter({k[0] for k in matched}, np.int64))
+class BlockAnswers:
+    """What the whole corpus says about the anchors and segments of one block."""
+
+    def __init__(self, answers: pa.Table, length: int, keep_first: bool):
+        self.length, self.keep_first = length, keep_first
+        alone = pc.is_null(answers["segment"])
+        whole = answers.filter(alone).sort_by("anchor")
+        self.whole, self.first_ids = whole["anchor"].to_numpy(), whole["first_id"].to_numpy()
+        matched = answers.filter(pc.invert(alone))
+        self.matched_anchors = np.unique(matched["anchor"].to_numpy())
+        self.matched = {(r["anchor"], r["segment"]): r for r in matched.to_pylist()}
+        self.seen: set[tuple[int, int]] = set()
+
+    def repeated_starts(self, data: bytes, doc_id: int) -> np.ndarray:
+        """For each place of a text whether a string to remove starts there."""
+        first, last, anchors = segments(data, self.length)
+        known = _found_in(self.whole, anchors)
+        if self.keep_first and known.any():
+            ids = self.first_ids[np.searchsorted(self.whole, anchors[known])]
+            for at in np.flatnonzero(known)[ids == doc_id].tolist():
+                copy = doc_id, int(anchors[at])
+                known[at] = copy in self.seen
+                self.seen.add(copy)
+        change = np.zeros(max(1, len(data) - self.length + 2), np.int64)
+        change[first[known]] += 1
+        change[last[known] + 1] -= 1
+        out = np.cumsum(change)[:-1] > 0
+        rest = _found_in(self.matched_anchors, anchors)
         first, last, anchors = first[rest], last[rest], anchors[rest]
         for a, b, key in zip(first.tolist(), last.tolist(),
-                             zip(anchors.tolist(), _digests(data, first, last, length).tolist())):
-            copied, copied_before, first_id, first_start = matched[key]
-            if not keep_first:
-                bits = copied
-            elif (first_id, first_start) == (doc_id, a):
-                bits = copied_before
-            else:
+                             zip(anchors.tolist(), _digests(data, first, last, self.length).tolist())):
+            answer = self.matched[key]
+            if self.keep_first and (answer["first_id"], answer["first_start"]) != (doc_id, a):
                 out[a:b + 1] = True
                 continue
+            bits = answer["copied_before" if self.keep_first else "copied"]
             out[a:b + 1] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a + 1)
-    return out
+        return out
 
 
 def _remove(length: int, keep_first: bool):
@@ -219,17 +253,10 @@ def _remove(length: int, keep_first: bool):
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
-        whole, matched = {}, {}
-        for r in answers.to_pylist():
-            if r["segment"] is None:
-                whole[r["anchor"]] = r["first_id"]
-            else:
-                matched[r["anchor"], r["segment"]] = r["copied"], r["copied_before"], r["first_id"], r["first_start"]
-        rows, seen = [], {}
+        block, rows = BlockAnswers(answers, length, keep_first), []
         for doc, shown, packed in zip(*(docs[c].to_pylist() for c in ("id", "doc_id", "text"))):
             data = unpack(packed)
-            starts = np.flatnonzero(repeated_starts(data, doc, whole, matched, seen.setdefault(doc, set()),
-                                                    length, keep_first))
+            starts = np.flatnonzero(block.repeated_starts(data, doc))
             new = np.diff(starts, prepend=-length - 1) > length
             ends = np.append(starts[:-1][new[1:]], starts[-1:]) + length
             spans = list(zip(starts[new].tolist(), ends.tolist()))
@@ -260,7 +287,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: b
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     packed = texts.mapInArrow(_compress, texts.schema)
-    found = texts.mapInArrow(_hash_segments(length), "block long, anchor long, segment long, id long")
+    found = written(texts.mapInArrow(
+        _hash_segments(length), "block long, anchor long, segment long, id long"), "segment-hashes")
     anchors = (found.groupBy("anchor")
                .agg(F.count(F.lit(1)).alias("copies"), F.min("segment").alias("low"), F.max("segment").alias("high"),
                     F.min("id").alias("first_id"))
