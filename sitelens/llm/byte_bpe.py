@@ -56,6 +56,7 @@ class Vocabulary:
             parts = (rank, rank) if len(token) == 1 else _last_merge(token, ranks)
             if parts:  # a token that no merge makes only stands for a whole piece
                 self.halves[rank] = parts
+        self.encoder: Encoder | None = None  # a Python worker keeps it for its next tasks
         self.prefix = {}
         for rank in self.halves:
             token = self.tokens[rank]
@@ -64,7 +65,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts with a vocabulary; made once in each task."""
+    """Encodes texts with a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self.vocabulary = vocabulary
@@ -154,7 +155,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def run(batches):
-        encoder = Encoder(shared.value, pattern)
+        vocabulary = shared.value
+        encoder = vocabulary.encoder = vocabulary.encoder or Encoder(vocabulary, pattern)
         for batch in batches:
             ids = [encoder.encode(text or "") for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))],
