@@ -28,7 +28,9 @@ def json_status(doc: Column) -> Column:
     """'null', 'ok' (one complete JSON object), 'not_object' (valid JSON of
     another kind) or 'unparseable' (anything else, truncated text included)."""
     wrapped = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<string>", STRICT)
-    single = wrapped.isNotNull() & (F.size(wrapped) == 1)
+    # a stray bracket ends one wrapper early but not the other
+    member = _as_map(F.concat(F.lit('{"v":'), doc, F.lit("}")))
+    single = wrapped.isNotNull() & (F.size(wrapped) == 1) & member.isNotNull()
     obj = _as_map(doc).isNotNull()
     return (F.when(doc.isNull(), F.lit("null"))
             .when(single & obj, F.lit("ok"))

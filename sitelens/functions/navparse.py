@@ -5,10 +5,12 @@ lower-cases tag and attribute names, accepts unquoted attributes, decodes
 entities and treats script/style content as text) and keeps a stack of open
 elements with the recovery rules hand-written pages need:
 
-* an ``li`` start tag closes an open ``li`` of the same list;
+* an ``li`` start or end tag closes an open ``li`` of the same list, not one
+  outside the list or the ``nav`` it stands in;
 * a ``ul``/``ol`` end tag closes the list's open ``li``;
-* an ``a`` start tag closes an open ``a``;
-* an end tag closes the nearest open element of that name and everything
+* an ``a`` start or end tag closes an open ``a``, but nothing opened after it;
+* a slash before the end of a start tag changes nothing;
+* any other end tag closes the nearest open element of that name and everything
   opened after it; an end tag with no open element is ignored.
 
 Every ``a`` element opened while a ``nav`` element is open is one link, in
@@ -24,7 +26,7 @@ from html.parser import HTMLParser
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "keygen",
                   "link", "meta", "param", "source", "track", "wbr", "basefont", "bgsound",
                   "frame", "command"))
-LISTS = frozenset(("ul", "ol"))
+LISTS = frozenset(("ul", "ol", "nav"))  # an li belongs to the nearest of these
 
 
 class _NavLinks(HTMLParser):
@@ -60,9 +62,7 @@ class _NavLinks(HTMLParser):
             if i >= 0:
                 self._pop_to(i)
         elif tag == "a":
-            i = self._find("a")
-            if i >= 0:
-                self._pop_to(i)
+            self._close_anchor()
         if tag in VOID:
             return
         link = None
@@ -81,13 +81,19 @@ class _NavLinks(HTMLParser):
         elif tag == "li":
             self.li_open += 1
 
+    def _close_anchor(self) -> None:
+        i = self._find("a")
+        if i >= 0:
+            del self.stack[i], self.anchor_at[i]
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and self.stack and self.stack[-1] == tag:
-            self._pop_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
-        i = self._find(tag)
+        if tag == "a":
+            self._close_anchor()
+            return
+        i = self._find(tag, LISTS if tag == "li" else frozenset())
         if i >= 0:
             self._pop_to(i)
 

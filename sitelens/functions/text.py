@@ -7,6 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def trimmed(text: Column) -> Column:
+    """``text`` without spaces, tabs and line breaks at its ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def is_blank(text: Column) -> Column:
+    """Whether a text holds nothing but spaces, tabs and line breaks; NULL for NULL."""
+    return ~text.rlike("[^ \\t\\n\\x0B\\f\\r]")
+
 # The data-URI preset for inline SVG: double quotes become single quotes,
 # then these characters are percent-encoded, in this order.  Spaces and all
 # other characters stay as they are.

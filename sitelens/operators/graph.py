@@ -7,14 +7,10 @@ checkpoint folder, so a lost executor never replays more than one step.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import pickle_by_value, work_path
+from ..session import work_path
 
 DAMPING = 0.85
 
@@ -25,7 +21,7 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def bfs_depth(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-              roots: DataFrame, max_steps: int | None = None) -> DataFrame:
+              roots: DataFrame) -> DataFrame:
     """Fewest edges from a root to every node reachable from it.
 
     ``nodes(node, group)``, ``edges(src, dst)``, ``roots(node)``; returns
@@ -41,8 +37,6 @@ def bfs_depth(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
     step = 0
     while True:
         step += 1
-        if max_steps is not None and step > max_steps:
-            break
         nxt = (frontier.join(e, frontier["node"] == e["src"])
                .select(F.col("dst").alias("node")).distinct()
                .join(visited.select("node"), "node", "left_anti")
@@ -55,31 +49,9 @@ def bfs_depth(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
     return visited.join(nodes, "node").select("group", "node", F.col("depth").cast("int"))
 
 
-def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact rank of one small group: solve the linear system directly."""
-    group = pdf["group"].iloc[0]
-    names = sorted(set(pdf.loc[pdf["kind"] == "node", "src"]))
-    n = len(names)
-    if n == 0:
-        return pd.DataFrame({"group": [], "node": [], "rank": []})
-    idx = {s: i for i, s in enumerate(names)}
-    e = pdf.loc[pdf["kind"] == "edge", ["src", "dst"]].drop_duplicates()
-    e = e[(e["src"] != e["dst"]) & e["src"].isin(idx) & e["dst"].isin(idx)]
-    src = e["src"].map(idx).to_numpy(dtype=np.int64)
-    dst = e["dst"].map(idx).to_numpy(dtype=np.int64)
-    out = np.bincount(src, minlength=n).astype(float)
-    m = np.zeros((n, n))
-    np.add.at(m, (dst, src), 1.0 / out[src])
-    dangling = (out == 0).astype(float)
-    a = np.eye(n) - DAMPING * (m + np.outer(np.ones(n), dangling) / n)
-    r = np.linalg.solve(a, np.full(n, (1 - DAMPING) / n))
-    r = r / r.sum()
-    return pd.DataFrame({"group": group, "node": names, "rank": r})
-
-
 def _iterate_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                  tol: float, max_iter: int, check_every: int = 1) -> DataFrame:
-    """Power iteration for groups too large to solve in one task."""
+                  tol: float, max_iter: int) -> DataFrame:
+    """Power iteration; an error if ``max_iter`` steps don't reach ``tol``."""
     base = work_path(spark, "rank")
     n = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
@@ -101,45 +73,23 @@ def _iterate_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
                .withColumn("new_rank", F.lit(1 - DAMPING) / F.col("n") + F.lit(DAMPING) * (
                    F.coalesce("c", F.lit(0.0)) + F.coalesce("d", F.lit(0.0)) / F.col("n"))))
         new = new.select("group", "node", "n", "out", "rank", "new_rank")
-        if i % check_every and i != max_iter:
-            # Steps reuse the state three times, so chaining them without
-            # materializing would grow the plan exponentially.
-            ranks = new.select("group", "node", "n", "out", F.col("new_rank").alias("rank"))
-            continue
         new = _materialize(spark, new, f"{base}/rank-{i}")
-        delta = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
+        delta = (new.groupBy("group").agg(F.sum(F.abs(F.col("new_rank") - F.col("rank"))).alias("moved"))
+                 .agg(F.max("moved")).first()[0])
         ranks = new.select("group", "node", "n", "out", F.col("new_rank").alias("rank"))
-        if delta is None or delta < tol:
-            break
-    return ranks.select("group", "node", "rank")
+        # each step shrinks a group's distance to its solution by DAMPING at least
+        if delta is None or delta * DAMPING / (1 - DAMPING) < tol:
+            return ranks.select("group", "node", "rank")
+    raise RuntimeError(f"link ranks still moved by {delta} after {max_iter} steps")
 
 
 def link_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-              exact_max_nodes: int = 2000, exact_max_edges: int = 200_000,
-              tol: float = 1e-11, max_iter: int = 400) -> DataFrame:
+              tol: float = 1e-9, max_iter: int = 400) -> DataFrame:
     """Rank of every node within its group (damping 0.85, dangling mass spread
     evenly), ``nodes(node, group)``, ``edges(src, dst)`` inside a group.
 
-    Groups up to ``exact_max_nodes`` nodes and ``exact_max_edges`` edges are
-    solved exactly, one group per task; larger groups go through the
-    distributed power iteration.  Self-loops are dropped and repeated edges
-    merged.
+    Self-loops are dropped and repeated edges merged.  All groups are iterated
+    together until no rank is further than ``tol`` from the exact solution.
     """
     e = edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    e = e.join(nodes.select(F.col("node").alias("src"), "group"), "src")
-    sizes = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("__n")).join(
-        e.groupBy("group").agg(F.count(F.lit(1)).alias("__e")), "group", "left")
-    small = sizes.filter((F.col("__n") <= exact_max_nodes)
-                         & (F.coalesce("__e", F.lit(0)) <= exact_max_edges)).select("group")
-    small_nodes = nodes.join(small, "group")
-    large_nodes = nodes.join(small, "group", "left_anti")
-    rows = small_nodes.select("group", F.lit("node").alias("kind"), F.col("node").alias("src"),
-                              F.lit(None).cast("string").alias("dst")).unionByName(
-        e.join(small, "group").select("group", F.lit("edge").alias("kind"), "src", "dst"))
-    pickle_by_value(sys.modules[__name__])
-    exact = rows.groupBy("group").applyInPandas(_solve_group,
-                                                "group string, node string, rank double")
-    if large_nodes.isEmpty():
-        return exact
-    large_edges = e.join(large_nodes.select(F.col("node").alias("src")), "src").select("src", "dst")
-    return exact.unionByName(_iterate_rank(spark, large_nodes, large_edges, tol, max_iter))
+    return _iterate_rank(spark, nodes, e, tol, max_iter)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import is_blank
 from ..operators.cleaning import fill_placeholders, strip_placeholders
 from ..session import work_path
 from ..sources.tables import read_table
@@ -43,7 +44,7 @@ def clean_posts(posts: DataFrame, window_seconds: int = DOUBLE_SUBMIT_SECONDS):
     ``window_seconds`` later is a double submit and is dropped.
     """
     def blank(c):
-        return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        return F.col(c).isNull() | is_blank(F.col(c))
 
     empty = blank("name") & blank("email") & blank("message")
     flagged = posts.withColumn("__empty", empty)
@@ -126,8 +127,8 @@ FROM form_posts
 
 FORM_POSTS_CLEAN_SQL = f"""
 WITH s AS ({STRIP_FORM_PLACEHOLDERS_SQL}),
-r AS (SELECT * FROM s WHERE NOT (coalesce(trim(name), '') = '' AND coalesce(trim(email), '') = ''
-                                 AND coalesce(trim(message), '') = '')),
+r AS (SELECT * FROM s WHERE NOT (coalesce(trim(name, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '') = '' AND coalesce(trim(email, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '') = ''
+                                 AND coalesce(trim(message, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '') = '')),
 l AS (SELECT *, lag(submitted_at) OVER (PARTITION BY site_id, name, email, message, subject
         ORDER BY submitted_at, post_id) AS prev FROM r)
 SELECT post_id, site_id, submitted_at, name, email, message, subject FROM l
@@ -146,8 +147,8 @@ FROM f GROUP BY day, field
 
 FORM_CLEANING_REPORT_SQL = f"""
 WITH s AS ({STRIP_FORM_PLACEHOLDERS_SQL}),
-q AS (SELECT *, coalesce(trim(name), '') = '' AND coalesce(trim(email), '') = ''
-        AND coalesce(trim(message), '') = '' AS empty FROM s),
+q AS (SELECT *, coalesce(trim(name, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '') = '' AND coalesce(trim(email, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '') = ''
+        AND coalesce(trim(message, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '') = '' AS empty FROM s),
 l AS (SELECT *, lag(submitted_at) OVER (PARTITION BY site_id, name, email, message, subject
         ORDER BY submitted_at, post_id) AS prev FROM q WHERE NOT empty),
 d AS (SELECT site_id, count(*) FILTER (WHERE prev IS NOT NULL

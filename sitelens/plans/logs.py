@@ -154,9 +154,9 @@ FROM touch_log WHERE phase IN ('start', 'move', 'end', 'cancel')
 """
 
 PANEL_LOG_INGEST_SQL = """
-SELECT DISTINCT event_id, session_id, ts, seq, action, lower(trim(action)) AS action_norm, href,
+SELECT DISTINCT event_id, session_id, ts, seq, action, lower(trim(action, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')) AS action_norm, href,
   received_at, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS event_day
-FROM panel_log WHERE action IS NOT NULL AND lower(trim(action)) IN
+FROM panel_log WHERE action IS NOT NULL AND lower(trim(action, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')) IN
   ('toggle', 'close', 'link_click', 'body_click', 'body_touch', 'escape', 'key', 'resize')
 """
 

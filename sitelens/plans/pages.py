@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import is_blank
 from ..functions.urls import norm_url, resolve_url, url_host, url_scheme
 from ..operators.links import classify_links, extract_nav_links, render_nav_list
 from ..session import work_path
@@ -21,7 +22,7 @@ def fetch_reason(status, html):
     """Why a fetch is rejected (NULL when accepted)."""
     return (F.when((status == 0) | html.isNull(), F.lit("fetch_failed"))
             .when(status != 200, F.lit("http_error"))
-            .when(F.trim(html) == "", F.lit("empty_body")))
+            .when(is_blank(html), F.lit("empty_body")))
 
 
 def split_fetches(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +69,7 @@ CRAWL_FETCH_QUALITY_SQL = """
 WITH r AS (SELECT *, CAST(crawled_at AT TIME ZONE 'UTC' AS DATE) AS crawl_day,
              CASE WHEN status = 0 OR html IS NULL THEN 'fetch_failed'
                   WHEN status <> 200 THEN 'http_error'
-                  WHEN trim(html) = '' THEN 'empty_body' END AS reason
+                  WHEN trim(html, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') = '' THEN 'empty_body' END AS reason
            FROM web_pages)
 SELECT crawl_day, site_id, count(*) AS fetches,
   count(*) FILTER (WHERE reason IS NULL) AS accepted,
@@ -350,7 +351,7 @@ SELECT page_id, site_id, url,
   END AS norm_url,
   CAST(crawled_at AT TIME ZONE 'UTC' AS DATE) AS crawl_day, crawled_at, html
 FROM web_pages
-WHERE status = 200 AND html IS NOT NULL AND trim(html) <> ''
+WHERE status = 200 AND html IS NOT NULL AND trim(html, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') <> ''
 """
 
 WEB_PAGES_INGEST_SQL = _ACCEPTED_SQL

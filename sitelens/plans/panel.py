@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import trimmed
 from ..functions.links import link_kind
 from ..operators import sequences as seq
 from ..operators.scan import ordered_scan
@@ -17,7 +18,7 @@ HIDE_ACTIONS = ("close", "body_click", "body_touch")
 
 
 def normalized_action(action: Column) -> Column:
-    return F.lower(F.trim(action))
+    return F.lower(trimmed(action))
 
 
 def panel_effect(action: Column, href: Column) -> Column:
@@ -124,9 +125,9 @@ def panel_link_click_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the jobs above.
 _EFFECT_SQL = """
-CASE WHEN lower(trim(action)) = 'toggle' THEN 'toggle'
-     WHEN lower(trim(action)) IN ('close', 'body_click', 'body_touch') THEN 'hide'
-     WHEN lower(trim(action)) = 'link_click' AND NOT (href IS NULL OR href IN ('', '#'))
+CASE WHEN lower(trim(action, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')) = 'toggle' THEN 'toggle'
+     WHEN lower(trim(action, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')) IN ('close', 'body_click', 'body_touch') THEN 'hide'
+     WHEN lower(trim(action, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')) = 'link_click' AND NOT (href IS NULL OR href IN ('', '#'))
        THEN 'hide'
      ELSE 'none' END
 """
@@ -155,7 +156,7 @@ FROM c WHERE is_on
 """
 
 PANEL_LINK_CLICK_KINDS_SQL = """
-WITH p AS (SELECT DISTINCT * FROM panel_log WHERE lower(trim(action)) = 'link_click')
+WITH p AS (SELECT DISTINCT * FROM panel_log WHERE lower(trim(action, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')) = 'link_click')
 SELECT s.site_id,
        CASE WHEN href IS NULL OR href IN ('', '#') THEN 'inert'
             WHEN href = '#navPanel' THEN 'panel' ELSE 'same_window' END AS kind,
@@ -181,7 +182,7 @@ WITH p AS (SELECT DISTINCT * FROM panel_log),
 sw AS (SELECT DISTINCT a.event_id, a.session_id, a.ts, t.seq
        FROM ({swipes}) a JOIN touch_log t USING (event_id)),
 u AS (SELECT 'panel' AS source, event_id, session_id, ts, seq, {effect} AS effect,
-        lower(trim(action)) AS cause FROM p
+        lower(trim(action, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ')) AS cause FROM p
       UNION ALL SELECT 'swipe', event_id, session_id, ts, seq, 'hide', 'swipe' FROM sw),
 c AS (SELECT *, sum(CASE WHEN effect = 'hide' THEN 1 ELSE 0 END) OVER (PARTITION BY session_id
         ORDER BY ts, source, seq, event_id ROWS UNBOUNDED PRECEDING) AS epoch FROM u),

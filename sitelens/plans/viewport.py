@@ -60,8 +60,9 @@ def band_filter_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
             aggs.append(F.count_if(band_condition(w, op, b)).alias(f"c{i}_{j}"))
             labels.append((b.band, op, f"c{i}_{j}"))
     wide = v.agg(*aggs)
-    stack = ", ".join(f"'{band}', '{op}', {c}" for band, op, c in labels)
-    return wide.selectExpr(f"stack({len(labels)}, {stack}) as (band, op, events)")
+    rows = F.array(*(F.struct(F.lit(band).alias("band"), F.lit(op).alias("op"), F.col(c).alias("events"))
+                     for band, op, c in labels))
+    return wide.select(F.inline(rows))
 
 
 def band_transitions(spark: SparkSession, data_dir: str, op: str = "<=",

@@ -9,9 +9,12 @@ rows again, or in another split, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import trimmed
+
 PANEL_ACTIONS = ("toggle", "close", "link_click", "body_click", "body_touch", "escape", "key",
                  "resize")
 TOUCH_PHASES = ("start", "move", "end", "cancel")
@@ -49,7 +52,7 @@ def touch_reason(df: DataFrame) -> Column:
 def panel_reason(df: DataFrame) -> Column:
     a = F.col("action")
     return F.when(a.isNull(), F.lit("null_action")).when(
-        ~F.lower(F.trim(a)).isin(*PANEL_ACTIONS), F.lit("unknown_action"))
+        ~F.lower(trimmed(a)).isin(*PANEL_ACTIONS), F.lit("unknown_action"))
 
 
 def shape_viewport(df: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def shape_touch(df: DataFrame) -> DataFrame:
 
 
 def shape_panel(df: DataFrame) -> DataFrame:
-    return df.withColumns({"action_norm": F.lower(F.trim(F.col("action"))),
+    return df.withColumns({"action_norm": F.lower(trimmed(F.col("action"))),
                            "event_day": utc_day(F.col("ts"))}).select(*PANEL_COLUMNS)
 
 
@@ -83,10 +86,29 @@ def validate(raw: DataFrame, log: str) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
+def _known_events(spark: SparkSession, path: str) -> DataFrame | None:
+    """The ids already stored at ``path``; None before the first ingest."""
+    try:
+        return spark.read.schema("event_id long").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def ingest_log(raw: DataFrame, log: str, out_dir: str) -> dict[str, str]:
-    """Write the clean log partitioned by ``event_day`` and its quarantine."""
-    valid, bad = validate(raw, log)
+    """Add new events to the clean log, partitioned by ``event_day``, and to its quarantine.
+
+    Events stored before, in either table, are left out.
+    """
     paths = {"clean": f"{out_dir}/{log}", "quarantine": f"{out_dir}/{log}_quarantine"}
-    valid.write.mode("overwrite").partitionBy("event_day").parquet(paths["clean"])
-    bad.write.mode("overwrite").parquet(paths["quarantine"])
+    for path in paths.values():
+        known = _known_events(raw.sparkSession, path)
+        if known is not None:
+            raw = raw.join(known, "event_id", "left_anti")
+    valid, bad = validate(raw, log)
+    # rows of a day go to one task, or to several if they are many
+    (valid.hint("rebalance", F.col("event_day")).write.mode("append").partitionBy("event_day")
+     .parquet(paths["clean"]))
+    bad.write.mode("append").parquet(paths["quarantine"])
     return paths

@@ -8,6 +8,7 @@ import os
 from collections import deque
 from urllib.parse import urljoin, urlsplit
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,21 +125,34 @@ def test_click_depth_matches_python_bfs(spark, data_root):
     assert got == want
 
 
-def test_rank_exact_and_iterative_agree(spark, data_root):
-    d = os.path.join(data_root, "sf0.01")
-    nodes, edges = pages.link_edges(spark, d)
-    n = nodes.select(F.col("norm_url").alias("node"), F.col("host").alias("group"))
-    exact = {r.node: r.rank for r in link_rank(spark, n, edges).collect()}
-    iterative = {r.node: r.rank for r in
-                 link_rank(spark, n, edges, exact_max_nodes=0, tol=1e-8).collect()}
-    assert exact.keys() == iterative.keys()
-    for k in exact:
-        assert abs(exact[k] - iterative[k]) < 1e-6
-    sums = {}
-    hosts = {r.norm_url: r.host for r in nodes.collect()}
-    for k, v in exact.items():
-        sums[hosts[k]] = sums.get(hosts[k], 0.0) + v
-    assert all(abs(s - 1.0) < 1e-9 for s in sums.values())
+def test_rank_matches_the_linear_solution(spark, data_root):
+    """Hosts of all sizes, solved directly one by one."""
+    d = os.path.join(data_root, "sf0.001")
+    nodes, edges = (df.collect() for df in pages.link_edges(spark, d))
+    got = {r.norm_url: r.rank for r in pages.nav_link_rank(spark, d).collect()}
+    hosts = {}
+    for r in nodes:
+        hosts.setdefault(r.host, []).append(r.norm_url)
+    targets = {}
+    for r in edges:
+        if r.src != r.dst:
+            targets.setdefault(r.src, set()).add(r.dst)
+    for names in hosts.values():
+        at = {name: i for i, name in enumerate(names)}
+        moves = np.full((len(at), len(at)), 1 / len(at))
+        for name, i in at.items():
+            if name in targets:
+                moves[:, i] = 0
+                moves[[at[t] for t in targets[name]], i] = 1 / len(targets[name])
+        want = np.linalg.solve(np.eye(len(at)) - 0.85 * moves, np.full(len(at), 0.15 / len(at)))
+        assert np.allclose([got[name] for name in names], want, atol=1e-8)
+
+
+def test_rank_that_does_not_converge_is_an_error(spark):
+    nodes = spark.createDataFrame([("a", "g"), ("b", "g"), ("c", "g")], "node string, group string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "b")], "src string, dst string")
+    with pytest.raises(RuntimeError, match="after 2 steps"):
+        link_rank(spark, nodes, edges, max_iter=2)
 
 
 def _py_lookup(doc, scope, path):
