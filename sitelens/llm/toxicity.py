@@ -84,16 +84,18 @@ def fit(seen: np.ndarray, ends: np.ndarray, before: np.ndarray, truth: np.ndarra
     seen, row = seen[telling], row[telling]
     ends = np.cumsum(np.bincount(row, minlength=rows))
     scale /= np.sqrt((scale[seen] ** 2).sum() / rows) or 1.0
-    values = scale[seen]
-    weights, weight_step = np.zeros(size), np.zeros(size)
+    used, seen = np.unique(seen, return_inverse=True)
+    values = scale[used][seen]
+    weights, weight_step = np.zeros(len(used)), np.zeros(len(used))
     rest, rest_step = np.zeros(before.shape[1] + 1), np.zeros(before.shape[1] + 1)
     dense = np.column_stack([before, np.ones(rows)])
     for _ in range(STEPS):
         error = _chance(_row_sums(weights[seen] * values, ends) + dense @ rest) - truth
-        weight_step = 0.9 * weight_step - 3.0 * (np.bincount(seen, error[row] * values, size) / rows + 1e-5 * weights)
+        weight_step = 0.9 * weight_step - 3.0 * (np.bincount(seen, error[row] * values, len(used)) / rows + 1e-5 * weights)
         rest_step = 0.9 * rest_step - 0.5 * (dense.T @ error) / rows
         weights, rest = weights + weight_step, rest + rest_step
-    return LinearModel(weights * scale, rest[:-1], float(rest[-1]))
+    scale[used] *= weights
+    return LinearModel(scale, rest[:-1], float(rest[-1]))
 
 
 def fit_chain(seen: np.ndarray, ends: np.ndarray, fold: np.ndarray, truths: list[np.ndarray]) -> list[LinearModel]:
