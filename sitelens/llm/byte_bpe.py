@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -64,35 +65,48 @@ class Vocabulary:
             self.prefix[rank] = next((r for r in shorter if r in self.halves), None)
 
 
+class Memo(dict):
+    """Remembers what ``compute`` gives for a key, up to MEMO_ENTRIES answers.
+
+    Very long keys are computed each time, so that memory stays bounded.
+    """
+
+    def __init__(self, compute):
+        self.compute = compute
+
+    def __missing__(self, key):
+        value = self.compute(key)
+        if len(key) < 64:
+            if len(self) >= MEMO_ENTRIES:
+                self.clear()
+            self[key] = value
+        return value
+
+
 class Encoder:
     """Encodes texts with a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self.vocabulary = vocabulary
         self.split = regex.compile(pattern).findall
-        self.length = {r: len(t) for r, t in vocabulary.tokens.items()}
+        ids = range(max(vocabulary.tokens) + 1)
+        self.length = [len(vocabulary.tokens.get(i, b"")) for i in ids]
+        self.prefix = [vocabulary.prefix.get(i) for i in ids]
         self.merged = {parts: rank for rank, parts in vocabulary.halves.items()
                        if self.length[rank] > 1}
         self.automaton = ahocorasick.Automaton()
         for rank in vocabulary.halves:
             self.automaton.add_word(vocabulary.tokens[rank].decode("latin-1"), rank)
         self.automaton.make_automaton()
-        self.stays: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.stays = Memo(self.boundary_stays)
+        self.pieces = Memo(self.encode_piece)
 
-    def boundary_stays(self, left: int, right: int) -> bool:
+    def boundary_stays(self, pair: tuple[int, int]) -> bool:
         """Whether merging leaves a boundary between these two tokens."""
-        found = self.stays.get((left, right))
-        if found is None:
-            if len(self.stays) >= MEMO_ENTRIES:
-                self.stays.clear()
-            found = self.stays[left, right] = self._replay(left, right)
-        return found
-
-    def _replay(self, left: int, right: int) -> bool:
         # Undo merges from the last to the first.  The tokens at the boundary
         # would have merged if their own merge comes before the one undone;
         # of equal merges the leftmost comes first.
+        left, right = pair
         halves, undone = self.vocabulary.halves, float("inf")
         while True:
             if self.merged.get((left, right), undone) < undone:
@@ -105,20 +119,21 @@ class Encoder:
             else:
                 return True
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        whole = self.vocabulary.ranks.get(piece)
+    def encode_piece(self, piece: str) -> list[int]:
+        data = piece.encode()
+        whole = self.vocabulary.ranks.get(data)
         if whole is not None:
             return [whole]
-        longest = [0] * len(piece)
-        for end, token in self.automaton.iter(piece.decode("latin-1")):
-            longest[end - self.length[token] + 1] = token
-        prefix, length = self.vocabulary.prefix, self.length
-        dead = bytearray(len(piece) + 1)
+        prefix, length, stays, size = self.prefix, self.length, self.stays, len(data)
+        longest = [0] * size
+        for end, token in self.automaton.iter(data.decode("latin-1")):
+            longest[end - length[token] + 1] = token
+        dead = bytearray(size + 1)
         tokens: list[int] = []
         at, token = 0, longest[0]
-        while at < len(piece):
+        while at < size:
             while token is not None and (dead[at + length[token]] or (
-                    tokens and not self.boundary_stays(tokens[-1], token))):
+                    tokens and not stays[tokens[-1], token])):
                 token = prefix[token]
             if token is None:
                 dead[at] = 1
@@ -128,21 +143,11 @@ class Encoder:
             else:
                 tokens.append(token)
                 at += length[token]
-                token = longest[at] if at < len(piece) else None
+                token = longest[at] if at < size else None
         return tokens
 
     def encode(self, text: str) -> list[int]:
-        pieces, ids = self.pieces, []
-        for piece in self.split(text):
-            known = pieces.get(piece)
-            if known is None:
-                if len(pieces) >= MEMO_ENTRIES:
-                    pieces.clear()
-                known = self.encode_piece(piece.encode())
-                if len(piece) < 64:
-                    pieces[piece] = known
-            ids += known
-        return ids
+        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
