@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from .common import read_documents
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 200_000
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -119,11 +122,11 @@ class Encoder:
             else:
                 return True
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
         if whole is not None:
-            return [whole]
+            return (whole,)
         prefix, length, stays, size = self.prefix, self.length, self.stays, len(data)
         longest = [0] * size
         for end, token in self.automaton.iter(data.decode("latin-1")):
@@ -144,7 +147,7 @@ class Encoder:
                 tokens.append(token)
                 at += length[token]
                 token = longest[at] if at < size else None
-        return tokens
+        return tuple(tokens)
 
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
@@ -163,9 +166,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
         vocabulary = shared.value
         encoder = vocabulary.encoder = vocabulary.encoder or Encoder(vocabulary, pattern)
         for batch in batches:
-            ids = [encoder.encode(text or "") for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))],
-                                             [*batch.schema.names, "token_ids"])
+            ids, ends = array("i"), [0]  # 4 bytes an id, however long the texts are
+            for text in batch["text"]:
+                ids.extend(encoder.encode(text.as_py() or ""))
+                ends.append(len(ids))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
 
     return docs.mapInArrow(run, T.StructType(
         [*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
@@ -177,14 +183,21 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Null or empty ids give no bytes.  An id outside the vocabulary is an error.
     """
     encoded = encoded.drop("decoded")
-    shared = encoded.sparkSession.sparkContext.broadcast({r: t for t, r in ranks.items()})
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def run(batches):
-        token = shared.value.__getitem__
+        tokens = pa.array(shared.value, pa.binary())
         for batch in batches:
-            texts = [b"".join(map(token, ids or ())) for ids in batch["token_ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            ids = batch["token_ids"]
+            parts = tokens.take(ids.flatten())
+            if parts.null_count:
+                raise ValueError("token_ids has an id outside the vocabulary")
+            ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts), b"")
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType(
         [*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))

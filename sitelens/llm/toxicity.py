@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,10 +120,12 @@ def fit_chain(seen: np.ndarray, ends: np.ndarray, fold: np.ndarray, truths: list
     return models
 
 
-def _pack(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    rows = [features(t or "") for t in texts]
-    return (np.fromiter((f for r in rows for f in r), np.int64, sum(map(len, rows))),
-            np.cumsum([len(r) for r in rows], dtype=np.int64))
+def _pack(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    seen, ends = array("i"), []
+    for text in texts:
+        seen.extend(features(text.as_py() or ""))
+        ends.append(len(seen))
+    return np.asarray(seen), np.array(ends, np.int64)
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEGORIES,
@@ -164,7 +167,7 @@ def judge_toxicity(docs: DataFrame, chain: list[LinearModel],
 
     def run(batches):
         for batch in batches:
-            seen, ends = _pack(batch["text"].to_pylist())
+            seen, ends = _pack(batch["text"])
             before = np.zeros((batch.num_rows, 0))
             for model in shared.value:
                 before = np.column_stack([before, model.predict(seen, ends, before)])
