@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ..functions.text import trimmed
 from ..functions.links import link_kind
 from ..operators import sequences as seq
+from ..operators.medians import exact_medians
 from ..operators.scan import ordered_scan
 from ..sources.tables import read_table
-from .common import SESSION_KEY, log_chunk, log_order, panel, seconds_between
+from .common import SESSION_KEY, log_chunk, log_order, panel, seconds_between, viewport
 from .touch import DETECT_SWIPES_SQL, swipes
 from .viewport import width_bands
 
@@ -88,6 +89,58 @@ def panel_close_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("closes"), F.countDistinct("session_id").alias("sessions"))
 
 
+def panel_open_rate_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel openings per session and per thousand viewport readings, by device kind.
+
+    Openings are counted with right swipes closing the panel.  Every session of
+    the session table counts, also without any log row; log rows of other
+    sessions don't.  A NULL device kind is its own group.
+    """
+    opened = (panel_and_swipes(spark, data_dir).filter(F.col("changed") & F.col("is_on"))
+              .groupBy("session_id").agg(F.count(F.lit(1)).alias("openings")))
+    read = viewport(spark, data_dir).groupBy("session_id").agg(F.count(F.lit(1)).alias("readings"))
+    # a session listed twice has its log rows once
+    s = (read_table(spark, data_dir, "sessions").groupBy("session_id", "device_kind")
+         .agg(F.count(F.lit(1)).alias("sessions")))
+    out = (s.join(opened, "session_id", "left").join(read, "session_id", "left")
+           .groupBy("device_kind").agg(
+               F.sum("sessions").alias("sessions"),
+               F.coalesce(F.sum("openings"), F.lit(0)).alias("openings"),
+               F.coalesce(F.sum("readings"), F.lit(0)).alias("readings")))
+    return out.withColumns({
+        "opens_per_session": F.col("openings") / F.col("sessions"),
+        "opens_per_1000_readings": F.when(F.col("readings") > 0,
+                                          1000 * F.col("openings") / F.col("readings"))})
+
+
+def swipe_to_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long panels stay open until a swipe or a click closes them, by device kind.
+
+    Panels that stay open and sessions absent from the session table are left
+    out; a NULL device kind is its own group.
+    """
+    changes = panel_and_swipes(spark, data_dir).filter("changed")
+    order = [F.col("ts"), F.col("source"), F.col("seq"), F.col("event_id")]
+    closing = F.when(~F.col("is_on"), F.struct("ts", "source"))
+    closed = (ordered_scan(changes, SESSION_KEY, order, log_chunk(), nxt={"closing": closing})
+              .filter(F.col("is_on") & F.col("closing").isNotNull())
+              .select("session_id",
+                      F.when(F.col("closing.source") == "swipe", "swipe").otherwise("click").alias("closed_by"),
+                      (F.unix_micros("closing.ts") - F.unix_micros("ts")).alias("micros")))
+    s = read_table(spark, data_dir, "sessions").select("session_id", "device_kind").distinct()
+    key = ["device_kind", "closed_by"]
+    counts = closed.join(s, "session_id").groupBy(*key, "micros").agg(F.count(F.lit(1)).alias("n"))
+    middle = exact_medians(counts, key, "micros", "n", bucket_width=1_000_000).select(
+        F.col("device_kind").alias("kind"), F.col("closed_by").alias("by"), "median")
+    means = counts.groupBy(*key).agg(
+        F.sum("n").alias("closings"),
+        (F.sum(F.col("micros") * F.col("n")) / F.sum(F.when(F.col("micros").isNotNull(), F.col("n"))) / 1e6)
+        .alias("mean_seconds"))
+    same = F.col("device_kind").eqNullSafe(F.col("kind")) & (F.col("closed_by") == F.col("by"))
+    return means.join(middle, same, "left").select(
+        *key, "closings", "mean_seconds", (F.col("median") / 1e6).alias("median_seconds"))
+
+
 def panel_open_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per period a session's panel stayed open."""
     changes = panel_state(spark, data_dir).filter(F.col("changed"))
@@ -189,7 +242,7 @@ c AS (SELECT *, sum(CASE WHEN effect = 'hide' THEN 1 ELSE 0 END) OVER (PARTITION
 s AS (SELECT *, sum(CASE WHEN effect = 'toggle' THEN 1 ELSE 0 END) OVER (
         PARTITION BY session_id, epoch ORDER BY ts, source, seq, event_id
         ROWS UNBOUNDED PRECEDING) % 2 = 1 AS is_on FROM c)
-SELECT source, event_id, session_id, ts, effect, cause, is_on,
+SELECT source, event_id, session_id, ts, seq, effect, cause, is_on,
        is_on <> coalesce(lag(is_on) OVER (PARTITION BY session_id
                          ORDER BY ts, source, seq, event_id), false) AS changed
 FROM s
@@ -204,3 +257,27 @@ SELECT s.device_kind, c.cause, count(*) AS closes, count(DISTINCT c.session_id)
 FROM ({_PANEL_AND_SWIPES_SQL}) c JOIN sessions s USING (session_id)
 WHERE c.changed AND NOT c.is_on GROUP BY ALL
 """
+
+PANEL_OPEN_RATE_BY_DEVICE_SQL = f"""
+WITH o AS (SELECT session_id, count(*) AS n FROM ({_PANEL_AND_SWIPES_SQL})
+           WHERE changed AND is_on GROUP BY ALL),
+v AS (SELECT session_id, count(DISTINCT event_id) AS n FROM viewport_log GROUP BY ALL),
+s AS (SELECT session_id, device_kind, count(*) AS n FROM sessions GROUP BY ALL),
+t AS (SELECT device_kind, sum(s.n)::BIGINT AS sessions, coalesce(sum(o.n), 0)::BIGINT AS openings,
+        coalesce(sum(v.n), 0)::BIGINT AS readings
+      FROM s LEFT JOIN o USING (session_id) LEFT JOIN v USING (session_id) GROUP BY ALL)
+SELECT *, openings / sessions AS opens_per_session,
+       CASE WHEN readings > 0 THEN 1000 * openings / readings END AS opens_per_1000_readings
+FROM t
+"""
+
+SWIPE_TO_CLOSE_LATENCY_SQL = f"""
+WITH c AS (SELECT session_id, ts, is_on, lead(ts) OVER w AS closed_at, lead(source) OVER w AS closer
+           FROM ({_PANEL_AND_SWIPES_SQL}) WHERE changed
+           WINDOW w AS (PARTITION BY session_id ORDER BY ts, source, seq, event_id))
+SELECT s.device_kind, CASE closer WHEN 'swipe' THEN 'swipe' ELSE 'click' END AS closed_by,
+       count(*) AS closings, avg((epoch_us(closed_at) - epoch_us(ts)) / 1e6) AS mean_seconds,
+       median(epoch_us(closed_at) - epoch_us(ts)) / 1e6 AS median_seconds
+FROM c JOIN (SELECT DISTINCT session_id, device_kind FROM sessions) s USING (session_id)
+WHERE is_on AND closer IS NOT NULL GROUP BY ALL
+"""
