@@ -66,7 +66,7 @@ def write_clean_posts(posts: DataFrame, out_dir: str) -> dict[str, str]:
     kept, quarantine, _ = clean_posts(posts)
     paths = {"clean": f"{out_dir}/form_posts_clean", "quarantine": f"{out_dir}/quarantine"}
     (kept.withColumn("submit_day", utc_date(F.col("submitted_at")))
-     .write.mode("overwrite").partitionBy("submit_day").parquet(paths["clean"]))
+     .hint("rebalance", F.col("submit_day")).write.mode("overwrite").partitionBy("submit_day").parquet(paths["clean"]))
     quarantine.write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 

@@ -37,7 +37,9 @@ def ingest_pages(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write accepted fetches partitioned by crawl day and a quarantine."""
     accepted, rejected = split_fetches(raw)
     paths = {"pages": f"{out_dir}/web_pages", "quarantine": f"{out_dir}/quarantine"}
-    accepted.write.mode("overwrite").partitionBy("crawl_day").parquet(paths["pages"])
+    # rows of a day go to one task, or to several if they are many
+    (accepted.hint("rebalance", F.col("crawl_day")).write.mode("overwrite").partitionBy("crawl_day")
+     .parquet(paths["pages"]))
     rejected.write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
@@ -84,12 +86,21 @@ FROM r GROUP BY ALL
 
 SNAPSHOT_COLUMNS = ["norm_url", "page_id", "site_id", "crawled_at", "html", "fetch_count"]
 
+# The tables that a refresh leaves behind and the next one starts from.
+REFRESHED = {
+    "current": "norm_url string, page_id bigint, site_id bigint, crawled_at timestamp, "
+               "html string, fetch_count bigint",
+    "seen": "norm_url string, page_id bigint",
+    "links": "norm_url string, page_id bigint, pos int, depth int, href string, target string, "
+             "text string, kind string",
+}
 
-def empty_snapshot(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    snap = spark.createDataFrame([], "norm_url string, page_id bigint, site_id bigint, "
-                                     "crawled_at timestamp, html string, fetch_count bigint")
-    seen = spark.createDataFrame([], "norm_url string, page_id bigint")
-    return snap, seen
+
+def refreshed_table(spark: SparkSession, refresh_dir: str | None, name: str) -> DataFrame:
+    """A table of an earlier refresh; empty before the first one."""
+    if refresh_dir is None:
+        return spark.createDataFrame([], REFRESHED[name])
+    return spark.read.schema(REFRESHED[name]).parquet(f"{refresh_dir}/{name}")
 
 
 def merge_snapshot(current: DataFrame, seen: DataFrame, batch: DataFrame
@@ -101,23 +112,35 @@ def merge_snapshot(current: DataFrame, seen: DataFrame, batch: DataFrame
     (norm_url, page_id) pairs already counted.  The merge is commutative and
     idempotent: replaying a batch adds no fetch, and an older fetch never
     replaces a newer one.  Returns the new (current, seen).
+
+    The latest fetches are chosen without their HTML, which is then shuffled once.
     """
-    b = batch.select("norm_url", "page_id", "site_id", "crawled_at", "html").dropDuplicates(
-        ["page_id"])
-    fresh = b.select("norm_url", "page_id").join(seen, ["norm_url", "page_id"], "left_anti")
-    new_seen = seen.unionByName(fresh)
+    fresh = batch.select("norm_url", "page_id").distinct().join(
+        seen, ["norm_url", "page_id"], "left_anti")
     added = fresh.groupBy("norm_url").agg(F.count(F.lit(1)).alias("added"))
-    candidates = current.select("norm_url", "page_id", "site_id", "crawled_at", "html") \
-        .unionByName(b)
-    latest = candidates.groupBy("norm_url").agg(
-        F.max_by(F.struct("page_id", "site_id", "crawled_at", "html"),
-                 F.struct("crawled_at", "page_id")).alias("l"))
-    counts = current.select("norm_url", "fetch_count").join(added, "norm_url", "full")
-    counts = counts.select("norm_url", (F.coalesce("fetch_count", F.lit(0))
-                                        + F.coalesce("added", F.lit(0))).alias("fetch_count"))
-    merged = latest.join(counts, "norm_url").select(
-        "norm_url", "l.page_id", "l.site_id", "l.crawled_at", "l.html", "fetch_count")
-    return merged, new_seen
+    page = ["norm_url", "page_id", "site_id", "crawled_at", "html"]
+    candidates = current.select(page).unionByName(batch.select(page))
+    latest = (candidates.groupBy("norm_url")
+              .agg(F.max(F.struct("crawled_at", "page_id")).alias("l"))
+              .join(current.select("norm_url", "fetch_count"), "norm_url", "left")
+              .join(added, "norm_url", "left")
+              .select("norm_url", "l.page_id", (F.coalesce("fetch_count", F.lit(0))
+                                                + F.coalesce("added", F.lit(0))).alias("fetch_count")))
+    merged = candidates.join(latest, ["norm_url", "page_id"]).dropDuplicates(["norm_url", "page_id"])
+    return merged.select(SNAPSHOT_COLUMNS), seen.unionByName(fresh)
+
+
+def refresh_snapshot(batch: DataFrame, out_dir: str, previous_dir: str | None = None) -> None:
+    """Merge accepted fetches into the tables of the last refresh.
+
+    The merged tables are written to ``out_dir``; those in ``previous_dir``
+    stay as they are, so a refresh that failed can simply be run again.
+    """
+    spark = batch.sparkSession
+    merged, seen = merge_snapshot(*(refreshed_table(spark, previous_dir, t) for t in ("current", "seen")),
+                                  batch)
+    merged.write.parquet(f"{out_dir}/current")
+    seen.write.parquet(f"{out_dir}/seen")
 
 
 def latest_pages(accepted: DataFrame) -> DataFrame:
@@ -130,12 +153,10 @@ def latest_pages(accepted: DataFrame) -> DataFrame:
 
 
 def latest_page_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all accepted fetches into an empty current-page table and write it."""
-    snap, seen = empty_snapshot(spark)
-    merged, _ = merge_snapshot(snap, seen, accepted_pages(spark, data_dir))
+    """The current-page table after a first refresh with all accepted fetches."""
     out = work_path(spark, "current_pages")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*SNAPSHOT_COLUMNS)
+    refresh_snapshot(accepted_pages(spark, data_dir), out)
+    return refreshed_table(spark, out, "current")
 
 
 # --- links ------------------------------------------------------------------
@@ -172,24 +193,29 @@ def nav_links_shared_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 LINK_INDEX_COLUMNS = ["norm_url", "page_id", "pos", "depth", "href", "target", "text", "kind"]
 
 
-def merge_link_index(index: DataFrame, old_current: DataFrame, new_current: DataFrame,
-                     batch_links: DataFrame) -> DataFrame:
+def merge_link_index(index: DataFrame, old_current: DataFrame, new_current: DataFrame) -> DataFrame:
     """Refresh the classified link table after a snapshot merge.
 
-    URLs whose current fetch changed lose all their links and get the links
-    of the new current fetch (taken from ``batch_links``, the classified
-    links of the merged batch); other URLs keep theirs.  Replaying a batch
-    changes nothing, because the current fetches do not change.
+    Links of fetches that are no longer current go; only pages that have become
+    current since are parsed.  Replaying a batch changes nothing, because the
+    current fetches do not change.
     """
-    changed = new_current.select("norm_url", F.col("page_id").alias("__new")).join(
-        old_current.select("norm_url", F.col("page_id").alias("__old")), "norm_url", "left"
-    ).filter(F.col("__old").isNull() | (F.col("__old") != F.col("__new")))
-    kept = index.join(changed.select("norm_url"), "norm_url", "left_anti")
-    fresh = batch_links.join(changed.select("norm_url", F.col("__new").alias("page_id")),
-                             "page_id")
+    fetch = ["norm_url", "page_id"]
+    changed = new_current.join(old_current.select(fetch), fetch, "left_anti")
+    links = classify_links(extract_nav_links_of(changed), PANEL_ID)
+    fresh = links.join(new_current.select(fetch), "page_id")
+    kept = index.join(new_current.select(fetch), fetch, "left_semi")
     return kept.select(*LINK_INDEX_COLUMNS).unionByName(fresh.select(*LINK_INDEX_COLUMNS))
 
 
+def refresh_link_index(spark: SparkSession, out_dir: str, previous_dir: str | None = None) -> None:
+    """Write the links that go with the snapshot in ``out_dir``, starting from
+    those of the last refresh."""
+    merge_link_index(
+        refreshed_table(spark, previous_dir, "links"), refreshed_table(spark, previous_dir, "current"),
+        refreshed_table(spark, out_dir, "current")).write.parquet(f"{out_dir}/links")
+
+
 def current_links(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(current-page table, classified links of the current fetches)."""
     accepted = accepted_pages(spark, data_dir)
@@ -202,18 +228,10 @@ def current_links(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def nav_link_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classified links of the current version of every URL, written keyed by
     (norm_url, pos)."""
-    accepted = accepted_pages(spark, data_dir)
-    snap, seen = empty_snapshot(spark)
-    new_current, _ = merge_snapshot(snap, seen, accepted)
     out = work_path(spark, "nav_link_index")
-    new_current.write.mode("overwrite").parquet(f"{out}/current")
-    new_current = spark.read.parquet(f"{out}/current")
-    batch_links = classify_links(extract_nav_links_of(new_current), PANEL_ID)
-    empty_index = spark.createDataFrame([], "norm_url string, page_id bigint, pos int, depth int, "
-                                            "href string, target string, text string, kind string")
-    index = merge_link_index(empty_index, snap, new_current, batch_links)
-    index.write.mode("overwrite").parquet(f"{out}/links")
-    return spark.read.parquet(f"{out}/links").select(*LINK_INDEX_COLUMNS)
+    refresh_snapshot(accepted_pages(spark, data_dir), out)
+    refresh_link_index(spark, out)
+    return refreshed_table(spark, out, "links")
 
 
 def nav_link_kind_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,45 +59,33 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def _store(spark, df, path):
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def test_snapshot_merge_laws(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.01")
     accepted = pages.accepted_pages(spark, d)
     want = _rows(pages.latest_pages(accepted).select(*pages.SNAPSHOT_COLUMNS))
-    snap, seen = pages.empty_snapshot(spark)
     parts = accepted.randomSplit([1.0, 1.0, 1.0], seed=3)
-    # Newest split first, then the rest, then a replay of one split.
+    last = None
+    # One split, then the rest, then a replay of the first.
     for i, b in enumerate((parts[2], parts[0], parts[1], parts[2])):
-        snap, seen = pages.merge_snapshot(snap, seen, b)
-        snap = _store(spark, snap, str(tmp_path / f"snap{i}"))
-        seen = _store(spark, seen, str(tmp_path / f"seen{i}"))
-    assert _rows(snap.select(*pages.SNAPSHOT_COLUMNS)) == want
+        pages.refresh_snapshot(b, str(tmp_path / str(i)), last)
+        last = str(tmp_path / str(i))
+    assert _rows(pages.refreshed_table(spark, last, "current")) == want
 
 
 def test_link_index_refresh_drops_superseded_links(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.01")
     accepted = pages.accepted_pages(spark, d)
     _, full_index = pages.current_links(spark, d)
-    snap, seen = pages.empty_snapshot(spark)
-    index = spark.createDataFrame([], "norm_url string, page_id bigint, pos int, depth int, "
-                                      "href string, target string, text string, kind string")
     # Four batches by crawl time, then the first one replayed.
     batch_of = F.floor(F.unix_micros("crawled_at") / F.lit(86_400_000_000 * 7))
     weeks = [r[0] for r in accepted.select(batch_of).distinct().orderBy(1).collect()]
+    last = None
     for i, w in enumerate(weeks + weeks[:1]):
-        batch = accepted.filter(batch_of == w)
-        new_snap, seen = pages.merge_snapshot(snap, seen, batch)
-        new_snap = _store(spark, new_snap, str(tmp_path / f"snap{i}"))
-        seen = _store(spark, seen, str(tmp_path / f"seen{i}"))
-        links = pages.classify_links(pages.extract_nav_links_of(batch), pages.PANEL_ID)
-        index = _store(spark, pages.merge_link_index(index, snap, new_snap, links),
-                       str(tmp_path / f"index{i}"))
-        snap = new_snap
-    assert _rows(index) == _rows(full_index)
+        out = str(tmp_path / str(i))
+        pages.refresh_snapshot(accepted.filter(batch_of == w), out, last)
+        pages.refresh_link_index(spark, out, last)
+        last = out
+    assert _rows(pages.refreshed_table(spark, last, "links")) == _rows(full_index)
 
 
 def test_click_depth_matches_python_bfs(spark, data_root):
