@@ -9,6 +9,11 @@ equal repeats as a whole.  Only for the others do the segments' distinct texts
 travel; a suffix array over them gives the longest previous factor of each
 place, the length that an earlier place repeats, and in reverse order the
 longest one that a later place repeats.
+
+A passage in many documents has anchors near its ends whose segments also hold
+each document's own text, so that their number grows with the copies.  Strings
+of an anchor with more than COMMON_COPIES segments are therefore counted one
+by one, by hash, and no task needs all of them.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ LENGTH = 200
 ANCHOR = 32  # bytes; a power of 2
 BLOCK_DOCUMENTS = 4096
 BUCKET_SEGMENTS = 8192
+COMMON_COPIES = 1024
 BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
 LAST_PLACE = 2**63 - 1
 
@@ -76,6 +82,13 @@ def _digests(data: bytes, first: np.ndarray, last: np.ndarray, length: int) -> n
                     np.uint64).view(np.int64)
 
 
+def _strings(data: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 128-bit hash, as two numbers, of each string in some segments."""
+    starts = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b + 1) for a, b in zip(first, last))])
+    digests = b"".join(xxhash.xxh3_128_digest(data[a:a + length]) for a in starts.tolist())
+    return starts, np.frombuffer(digests, "<i8").reshape(-1, 2)
+
+
 def suffix_array(text: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Places in the order of the suffixes from them, compared up to at least
     ``most`` values, and the length that each shares with the one before it."""
@@ -158,26 +171,46 @@ def _compress(batches):
         yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
 
+def _count_strings(found: list[tuple[int, np.ndarray, np.ndarray]], block: int, schema: pa.Schema) -> pa.Table:
+    """One row for each distinct string of a block, with its copies and first place."""
+    ids = np.concatenate([np.full(len(starts), doc) for doc, starts, _ in found])
+    starts, keys = (np.concatenate([f[i] for f in found]) for i in (1, 2))
+    order = np.lexsort((starts, ids, keys[:, 1], keys[:, 0]))
+    ids, starts, keys = ids[order], starts[order], keys[order]
+    new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[:len(keys)])
+    columns = [keys[new, 0], keys[new, 1], np.full(len(new), block), ids[new], starts[new]]
+    return pa.table([*map(pa.array, columns), pa.nulls(len(new), pa.binary()),
+                     pa.array(np.diff(new, append=len(keys)))], schema=schema)
+
+
 def _texts_of_segments(length: int):
-    """The texts of segments whose anchors have different ones."""
+    """The texts of segments whose anchors have different ones, and the counted
+    strings of common anchors; for these, anchor and segment hold the string's hash."""
     schema = pa.schema([("anchor", pa.int64()), ("segment", pa.int64()), ("block", pa.int64()),
-                        ("id", pa.int64()), ("start", pa.int64()), ("text", pa.binary())])
+                        ("id", pa.int64()), ("start", pa.int64()), ("text", pa.binary()), ("copies", pa.int64())])
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
-        mixed = np.sort(answers["anchor"].to_numpy())
-        rows, seen = [], set()
+        is_common = answers["common"]
+        mixed = np.sort(answers.filter(pc.invert(is_common))["anchor"].to_numpy())
+        common = np.sort(answers.filter(is_common)["anchor"].to_numpy())
+        rows, seen, strings = [], set(), []
         for doc, block, packed in zip(*(docs[c].to_pylist() for c in ("id", "block", "text"))):
             data = unpack(packed)
             first, last, anchors = segments(data, length)
+            counted = _found_in(common, anchors)
+            if counted.any():
+                strings.append((doc, *_strings(data, first[counted], last[counted], length)))
             chosen = _found_in(mixed, anchors)
             first, last, anchors = first[chosen], last[chosen], anchors[chosen]
             keys = zip(anchors.tolist(), _digests(data, first, last, length).tolist())
             for (anchor, segment), a, b in zip(keys, first.tolist(), last.tolist()):
-                rows.append((anchor, segment, block, doc, a, None if (anchor, segment) in seen else data[a:b + length]))
+                text = None if (anchor, segment) in seen else data[a:b + length]
+                rows.append((anchor, segment, block, doc, a, text, None))
                 seen.add((anchor, segment))
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows \
+        out = pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows \
             else schema.empty_table()
+        return pa.concat_tables([out, _count_strings(strings, block, schema)]) if strings else out
     return run
 
 
@@ -208,14 +241,23 @@ def _match_segments(length: int):
 
 
 class BlockAnswers:
-    """What the whole corpus says about the anchors and segments of one block."""
+    """What the whole corpus says about the anchors and segments of one block.
+
+    A row without segment is about an anchor: a common one, or one that repeats
+    as a whole.  One with bit arrays is about a segment, and any other about a
+    repeated string of a common anchor.
+    """
 
     def __init__(self, answers: pa.Table, length: int, keep_first: bool):
         self.length, self.keep_first = length, keep_first
-        alone = pc.is_null(answers["segment"])
-        whole = answers.filter(alone).sort_by("anchor")
+        alone, is_common = pc.is_null(answers["segment"]), pc.fill_null(answers["common"], False)
+        whole = answers.filter(pc.and_(alone, pc.invert(is_common))).sort_by("anchor")
         self.whole, self.first_ids = whole["anchor"].to_numpy(), whole["first_id"].to_numpy()
-        matched = answers.filter(pc.invert(alone))
+        self.common = np.sort(answers.filter(is_common)["anchor"].to_numpy())
+        strings = answers.filter(pc.and_(pc.invert(alone), pc.is_null(answers["copied"]))).sort_by("anchor")
+        self.strings = np.column_stack([strings[c].to_numpy()
+                                        for c in ("anchor", "segment", "first_id", "first_start")])
+        matched = answers.filter(pc.is_valid(answers["copied"]))
         self.matched_anchors = np.unique(matched["anchor"].to_numpy())
         self.matched = {(r["anchor"], r["segment"]): r for r in matched.to_pylist()}
         self.seen: set[tuple[int, int]] = set()
@@ -234,6 +276,10 @@ class BlockAnswers:
         change[first[known]] += 1
         change[last[known] + 1] -= 1
         out = np.cumsum(change)[:-1] > 0
+        counted = _found_in(self.common, anchors)
+        if counted.any():
+            starts, keys = _strings(data, first[counted], last[counted], self.length)
+            out[starts] = self._repeated_strings(starts, keys, doc_id)
         rest = _found_in(self.matched_anchors, anchors)
         first, last, anchors = first[rest], last[rest], anchors[rest]
         for a, b, key in zip(first.tolist(), last.tolist(),
@@ -247,6 +293,17 @@ class BlockAnswers:
         return out
 
 
+    def _repeated_strings(self, starts: np.ndarray, keys: np.ndarray, doc_id: int) -> np.ndarray:
+        """Which strings of common anchors to remove."""
+        if not len(self.strings):
+            return np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.strings[:, 0], keys[:, 0]), len(self.strings) - 1)
+        gone = (self.strings[at, :2] == keys).all(axis=1)
+        if self.keep_first:
+            gone &= (self.strings[at, 2] != doc_id) | (self.strings[at, 3] != starts)
+        return gone
+
+
 def _remove(length: int, keep_first: bool):
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))),
                         ("n_removed", pa.int64()), ("kept_sha256", pa.string())])
@@ -292,23 +349,32 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: b
     anchors = (found.groupBy("anchor")
                .agg(F.count(F.lit(1)).alias("copies"), F.min("segment").alias("low"), F.max("segment").alias("high"),
                     F.min("id").alias("first_id"))
-               .filter("copies > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"), "first_id"))
+               .filter("copies > 1").withColumn("mixed", F.col("low") != F.col("high"))
+               .select("anchor", "mixed", (F.col("mixed") & (F.col("copies") > COMMON_COPIES)).alias("common"),
+                       "first_id"))
     answers = written(found.select("block", "anchor").distinct().join(anchors, "anchor"), "anchors")
 
     pieces = written(packed.groupBy("block").cogroup(answers.filter("mixed").groupBy("block")).applyInArrow(
         _texts_of_segments(length),
-        "anchor long, segment long, block long, id long, start long, text binary"), "segments")
-    distinct = pieces.groupBy("anchor", "segment").agg(
-        F.max("text").alias("text"), F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("id", "start")).alias("first")).select(
-        "anchor", "segment", "text", "copies", F.col("first.id").alias("first_id"),
-        F.col("first.start").alias("first_start"))
-    buckets = group_count(pieces, BUCKET_SEGMENTS)
+        "anchor long, segment long, block long, id long, start long, text binary, copies long"), "segments")
+    first = F.min(F.struct("id", "start")).alias("first")
+    places = F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start")
+    strings = pieces.filter("copies is not null")
+    repeated = (strings.groupBy("anchor", "segment").agg(F.sum("copies").alias("copies"), first)
+                .filter("copies > 1").select("anchor", "segment", *places))
+    counted = strings.select("block", "anchor", "segment").join(repeated, ["anchor", "segment"])
+
+    texts = pieces.filter("copies is null")
+    distinct = texts.groupBy("anchor", "segment").agg(
+        F.max("text").alias("text"), F.count(F.lit(1)).alias("copies"), first).select(
+        "anchor", "segment", "text", "copies", *places)
+    buckets = group_count(texts, BUCKET_SEGMENTS)
     matches = (distinct.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
                .applyInArrow(_match_segments(length), "anchor long, segment long, copied binary, "
                              "copied_before binary, first_id long, first_start long"))
-    matched = pieces.select("block", "anchor", "segment").distinct().join(matches, ["anchor", "segment"])
-    every = answers.filter("not mixed").drop("mixed").unionByName(matched, allowMissingColumns=True)
+    matched = texts.select("block", "anchor", "segment").distinct().join(matches, ["anchor", "segment"])
+    every = (answers.filter("common or not mixed").drop("mixed").unionByName(matched, allowMissingColumns=True)
+             .unionByName(counted, allowMissingColumns=True))
     return packed.groupBy("block").cogroup(every.groupBy("block")).applyInArrow(
         _remove(length, keep_first),
         "doc_id long, n_bytes long, spans array<array<long>>, n_removed long, kept_sha256 string")

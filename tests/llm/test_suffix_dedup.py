@@ -1,6 +1,6 @@
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -43,13 +43,41 @@ def made_up_rows():
     return [*rows, (None, shared[3] + "tail")]
 
 
+def removed(spark, rows, keep_first):
+    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, block string")
+    got = suffix_dedup.remove_repeated_strings(docs, length=40, keep_first=keep_first).collect()
+    return sorted([(r.doc_id, r.n_bytes, len(r.spans), r.n_removed, r.kept_sha256) for r in got], key=repr)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_matches_the_rule_string_by_string(spark, keep_first):
     rows = made_up_rows()
-    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, block string")
-    got = suffix_dedup.remove_repeated_strings(docs, length=40, keep_first=keep_first).collect()
-    found = [(r.doc_id, r.n_bytes, len(r.spans), r.n_removed, r.kept_sha256) for r in got]
-    assert sorted(found, key=repr) == plain(rows, 40, keep_first)
+    assert removed(spark, rows, keep_first) == plain(rows, 40, keep_first)
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_matches_the_rule_when_many_anchors_are_common(spark, keep_first, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "COMMON_COPIES", 3)
+    rows = made_up_rows()
+    assert removed(spark, rows, keep_first) == plain(rows, 40, keep_first)
+
+
+def test_copies_between_other_texts_do_not_share_a_suffix_array(spark, monkeypatch):
+    match = suffix_dedup._match_segments
+
+    def watched(length):
+        run = match(length)
+
+        def bounded(rows):
+            assert max(Counter(rows["anchor"].to_pylist()).values()) <= 1024
+            return run(rows)
+        return bounded
+
+    monkeypatch.setattr(suffix_dedup, "_match_segments", watched)
+    draw = random.Random(4)
+    passage, *own = ("".join(draw.choice("abcdefghij") for _ in range(60)) for _ in range(3001))
+    rows = [(i, own[2 * i] + passage + own[2 * i + 1]) for i in range(1500)]
+    assert removed(spark, rows, False) == plain(rows, 40, False)
 
 
 def test_empty_table(spark):
