@@ -1,13 +1,16 @@
 """Remove sentences that repeat an earlier run of sentences.
 
-Every run of SPAN consecutive sentences is hashed.  Runs found more than once
-in the whole corpus are answered to the blocks of documents that hold them,
-and every sentence that a later copy of a run covers is removed.
+From each sentence on, and back from each one, the shortest run of at least
+SPAN sentences and MIN_WORDS words is hashed, so that runs cover any repeated
+passage of that size to both its ends.  Runs found more than once in the whole
+corpus are answered to the blocks of documents that hold them, and every
+sentence that a later copy of a run covers is removed.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import types as T
 
 from .common import free_name, group_count, read_documents
 
-SPAN = 3
+SPAN = 2
 MIN_WORDS = 12  # shorter runs repeat by chance
 BLOCK_DOCUMENTS = 8192
 NO_ID = 2**63 - 1  # a null id counts as one document after all others
@@ -26,20 +29,37 @@ NO_ID = 2**63 - 1  # a null id counts as one document after all others
 SENTENCES = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
 
 
-def spans(text: str) -> tuple[list[str], list[bytes]]:
-    """The sentences of a text and a hash for every run of them; empty for
-    runs of too few words.  A text of fewer sentences is one run."""
+def runs(sizes: list[int]) -> list[tuple[int, int]]:
+    """First sentence and end of each run, given the words of each sentence.
+
+    Parts without words don't count as sentences.  A text of fewer than SPAN
+    sentences is one run.
+    """
+    words = [0, *accumulate(sizes)]
+    sentences = [0, *accumulate(map(bool, sizes))]
+    if sentences[-1] < SPAN:
+        return [(0, len(sizes))] if words[-1] >= MIN_WORDS else []
+    found, start = set(), 0
+    for end in range(1, len(sizes) + 1):
+        while words[end] - words[start] >= MIN_WORDS and sentences[end] - sentences[start] >= SPAN:
+            found.add((start, end))  # the shortest from this start
+            start += 1
+        if start:
+            found.add((start - 1, end))  # the shortest up to this end
+    return sorted(found)
+
+
+def spans(text: str) -> tuple[list[str], list[tuple[int, int, bytes]]]:
+    """The sentences of a text, and first sentence, end and hash of every run."""
     sentences = SENTENCES.findall(text)
     words = [s.lower().split() for s in sentences]
-    keys, sizes = [" ".join(w).encode() for w in words], [len(w) for w in words]
-    runs = range(max(1, len(sentences) - SPAN + 1))
-    return sentences, [xxhash.xxh3_128_digest(b"\n".join(keys[i:i + SPAN]))
-                       if sum(sizes[i:i + SPAN]) >= MIN_WORDS else b"" for i in runs]
+    keys = [" ".join(w).encode() for w in words]
+    return sentences, [(a, b, xxhash.xxh3_128_digest(b"\n".join(keys[a:b]))) for a, b in runs([len(w) for w in words])]
 
 
 def _hash_spans(batches):
     for batch in batches:
-        found = [[h for h in spans(t or "")[1] if h] for t in batch["text"].to_pylist()]
+        found = [[h for _, _, h in spans(t or "")[1]] for t in batch["text"].to_pylist()]
         times = [len(f) for f in found]
         keys = np.frombuffer(b"".join(h for f in found for h in f), "<i8").reshape(-1, 2)
         yield pa.RecordBatch.from_pydict({
@@ -51,9 +71,9 @@ def uncovered(text: str, doc_id: int, first_ids: dict[bytes, int]) -> tuple[str,
     """What stays of a text, and its numbers of sentences and removed ones."""
     sentences, hashes = spans(text)
     covered, seen = [False] * len(sentences), set()
-    for at, run in enumerate(hashes):
+    for start, end, run in hashes:
         if run in first_ids and (first_ids[run] != doc_id or run in seen):
-            covered[at:at + SPAN] = [True] * len(covered[at:at + SPAN])
+            covered[start:end] = [True] * (end - start)
         seen.add(run)
     kept = "".join(s for s, c in zip(sentences, covered) if not c)
     return kept, len(sentences), sum(covered)

@@ -18,18 +18,23 @@ def plain(rows):
     texts = [(float("inf") if i is None else i, sd.SENTENCES.findall(t or "")) for i, t in rows]
 
     def runs(sentences):
-        for at in range(max(1, len(sentences) - sd.SPAN + 1)):
-            words = [s.lower().split() for s in sentences[at:at + sd.SPAN]]
-            if sum(map(len, words)) >= sd.MIN_WORDS:
-                yield at, repr(words)
+        words = [s.lower().split() for s in sentences]
+        least = min(sd.SPAN, sum(map(bool, words)))
+
+        def enough(a, b):
+            return sum(map(len, words[a:b])) >= sd.MIN_WORDS and sum(map(bool, words[a:b])) >= least
+
+        if least < sd.SPAN:
+            return [(0, len(words), repr(words))] if enough(0, len(words)) else []
+        return [(a, b, repr(words[a:b])) for a in range(len(words)) for b in range(a + 1, len(words) + 1)
+                if enough(a, b) and not (enough(a + 1, b) and enough(a, b - 1))]
 
     for doc_id, sentences in texts:
-        for at, run in runs(sentences):
+        for at, _, run in runs(sentences):
             first[run].append((doc_id, at))
     out = []
     for (doc_id, text), (own, sentences) in zip(rows, texts):
-        gone = {k for at, run in runs(sentences) if min(first[run]) != (own, at)
-                for k in range(at, min(at + sd.SPAN, len(sentences)))}
+        gone = {k for at, end, run in runs(sentences) if min(first[run]) != (own, at) for k in range(at, end)}
         kept = None if text is None else "".join(s for k, s in enumerate(sentences) if k not in gone)
         out.append((doc_id, kept, len(sentences), len(gone)))
     return sorted(out, key=repr)
@@ -42,5 +47,19 @@ def test_matches_the_rule_run_by_run(spark):
     assert "first of these" in next(r[1] for r in found if r[0] == 1).lower()
 
 
+def test_short_sentences_and_pairs_of_sentences_are_compared(spark):
+    short = "Yes it is.\nNo.\nWe go home now!\nWhy?\n" * 2 + "All is well here.\nThe end.\n"
+    pair = "This first sentence of the pair holds quite a few words. So does the second sentence that comes after it. "
+    uneven = "This sentence of nine words starts the last passage. Here are some more words to follow it. Done. "
+    rows = [(1, short), (2, short), (3, f"Three begins. {pair}Three ends."), (4, f"Four starts. {pair}Four stops."),
+            (5, f"Five begins. {uneven}Five ends."), (6, f"Six starts. {uneven}Six stops.")]
+    got = sd.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = [tuple(r) for r in got.collect()]
+    assert sorted(found, key=repr) == plain(rows)
+    kept = {r[0]: r[1] for r in found}
+    assert (kept[2], kept[4], kept[6]) == ("", "Four starts. Four stops.", "Six starts. Six stops.")
+    assert (kept[3], kept[5]) == (rows[2][1], rows[4][1])
+
+
 def test_empty_table(spark):
     assert sd.remove_repeated_spans(spark.createDataFrame([], SCHEMA)).collect() == []
