@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import read_documents
+from .common import Memo, read_documents
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-MEMO_ENTRIES = 200_000
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -68,24 +67,6 @@ class Vocabulary:
             self.prefix[rank] = next((r for r in shorter if r in self.halves), None)
 
 
-class Memo(dict):
-    """Remembers what ``compute`` gives for a key, up to MEMO_ENTRIES answers.
-
-    Very long keys are computed each time, so that memory stays bounded.
-    """
-
-    def __init__(self, compute):
-        self.compute = compute
-
-    def __missing__(self, key):
-        value = self.compute(key)
-        if len(key) < 64:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class Encoder:
     """Encodes texts with a vocabulary."""
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sitelens.session import work_path
 from sitelens.sources.tables import read_table
 
+MEMO_ENTRIES = 200_000
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -41,3 +43,21 @@ def group_count(df: DataFrame, rows_each: int) -> int:
 def text_hashes(text: Column) -> tuple[Column, Column]:
     """Two independent 64-bit hashes; together they stand for the text."""
     return F.xxhash64(text), F.xxhash64(F.lit(1), text)
+
+
+class Memo(dict):
+    """Remembers what ``compute`` gives for a key, up to MEMO_ENTRIES answers.
+
+    Very long keys are computed each time, so that memory stays bounded.
+    """
+
+    def __init__(self, compute):
+        self.compute = compute
+
+    def __missing__(self, key):
+        value = self.compute(key)
+        if len(key) < 64:
+            if len(self) >= MEMO_ENTRIES:
+                self.clear()
+            self[key] = value
+        return value
