@@ -32,11 +32,14 @@ LIMIT = 0.3
 REPEATED = 0  # the only feature of a word that equals the one before it
 
 
-def features(word: str) -> list[int]:
+def pieces(word: str) -> list[str]:
     """The word, and each three characters in a row of it, its ends being characters too."""
     ended = f"<{word}>"
-    pieces = [ended, *(ended[i:i + 3] for i in range(len(word)))]
-    return [1 + zlib.crc32(p.encode()) % (BUCKETS - 1) for p in pieces]
+    return [ended, *(ended[i:i + 3] for i in range(len(word)))]
+
+
+def feature(piece: str) -> int:
+    return 1 + zlib.crc32(piece.encode()) % (BUCKETS - 1)
 
 
 def new_words(text: str) -> tuple[list[str], int]:
@@ -51,8 +54,8 @@ def document_features(text: str) -> tuple[list[int], list[float]]:
     words, repeated = new_words(text)
     counts = Counter({REPEATED: repeated})
     for word, times in Counter(words).items():
-        for feature in features(word):
-            counts[feature] += times
+        for piece in pieces(word):
+            counts[feature(piece)] += times
     total = counts.total() or 1
     return list(counts), [n / total for n in counts.values()]
 
@@ -130,7 +133,8 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame
 
     def run(batches):
         added = shared.value
-        values = Memo(lambda word: float(added[features(word)].sum()))
+        known = Memo(lambda piece: float(added[feature(piece)]))
+        values = Memo(lambda word: sum(map(known.__getitem__, pieces(word))))
         for batch in batches:
             odds = np.full(batch.num_rows, bias)
             for i, text in enumerate(batch["text"]):
