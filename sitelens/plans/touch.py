@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sequences as seq
@@ -14,10 +14,10 @@ from .viewport import width_bands
 SWIPE_COLUMNS = ["event_id", "session_id", "ts", "x", "y", "dx", "dy"]
 
 
-def swipes(df: DataFrame, sides=("right",), distinct: bool = True) -> DataFrame:
+def swipes(df: DataFrame, sides=("right",), distinct: bool = True, chunk: Column | None = None) -> DataFrame:
     """Swipes of a touch log, per side; copies of an event count once."""
     return seq.detect_swipes(
-        df, SESSION_KEY, log_order(), log_chunk(),
+        df, SESSION_KEY, log_order(), log_chunk() if chunk is None else chunk,
         is_start=F.col("phase") == "start", is_move=F.col("phase") == "move",
         x=F.col("x"), y=F.col("y"), sides=sides,
         distinct_by=["event_id"] if distinct else None)

@@ -1,207 +1,156 @@
 """Structured Streaming jobs over the interaction logs.
 
 Every job takes a streaming DataFrame of raw log rows (for instance
-``spark.readStream.schema(VIEWPORT_LOG).parquet(arrivals)``) and returns a
-streaming DataFrame, or runs a query into tables under given folders with a
-checkpoint, so a stopped job resumes where it left off with no row lost or
-repeated.
+``spark.readStream.schema(VIEWPORT_LOG).parquet(arrivals)``), starts a query
+that writes a table, and returns the query.  A stopped job resumes from its
+checkpoint with no row lost or repeated.  By default a query processes what has
+arrived and stops; ``trigger={"processingTime": "1 minute"}`` keeps it running.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.bands import Band, band_condition, band_label, find_band
+from ..functions.bands import Band, band_label
+from ..operators import bands as bops
+from ..operators.scan import hour_chunk
+from ..plans import touch
+from ..plans.common import SESSION_KEY, log_order
 from ..plans.panel import panel_effect
-from ..session import pickle_by_value
+from ..operators.sequences import toggle_state
 from ..sources import ingest
-from . import rules
-from .ordered import counted, ordered_stream
+from .keyed import KeyedTable, latest_event
+from .ordered import AVAILABLE, Rule, counted, for_each_batch, into_folder, run_in_order
 
-_L, _D, _S, _B = T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType()
+MINUTE_MICROS = 60_000_000
 
 
-def _schema(*fields):
-    return T.StructType([T.StructField(n, t) for n, t in fields])
+def _minute():
+    return hour_chunk("ts", MINUTE_MICROS)
 
 
-TRANSITION_OUT = _schema(("event_id", _L), ("session_id", _L), ("ts_us", _L), ("seq", _L),
-                         ("width", _D), ("transition", _S))
-SWIPE_OUT = _schema(("event_id", _L), ("session_id", _L), ("ts_us", _L), ("x", _D), ("y", _D),
-                    ("dx", _D), ("dy", _D))
-PANEL_OUT = _schema(("event_id", _L), ("session_id", _L), ("ts_us", _L), ("seq", _L),
-                    ("action", _S), ("effect", _S), ("is_on", _B), ("changed", _B))
-ENTRY_OUT = _schema(("event_id", _L), ("session_id", _L), ("ts_us", _L), ("from_band", _S),
-                    ("to_band", _S))
+def _transitions(bands: list[Band], op: str, band: str) -> Rule:
+    return Rule(
+        lambda events: bops.band_transitions(events, SESSION_KEY, log_order(), _minute(), "width", bands, op, band),
+        lambda events, results: results.withColumn("holds", F.col("transition") == "enter"))
 
 
-def _with_ts(df: DataFrame, columns) -> DataFrame:
-    return df.withColumn("ts", F.timestamp_micros("ts_us")).select(*columns)
+def _entries(bands: list[Band]) -> Rule:
+    return Rule(
+        lambda events: bops.band_changes(events.withColumn("band", band_label(F.col("width"), bands)),
+                                         SESSION_KEY, log_order(), _minute()),
+        lambda events, results: results.withColumn("holds", F.lit(True)))
 
 
-def band_transitions_stream(viewport: DataFrame, bands: list[Band], op: str = "<=",
-                            band: str = "medium") -> DataFrame:
+def _swipes(side: str) -> Rule:
+    def settings(events, results):
+        starts = events.filter("phase = 'start'").withColumn("holds", F.lit(True))
+        return starts.unionByName(results.select(*events.columns, F.lit(False).alias("holds")))
+    return Rule(lambda events: touch.swipes(events, (side,), distinct=False, chunk=_minute()), settings)
+
+
+def _panel() -> Rule:
+    return Rule(
+        lambda events: toggle_state(events.withColumn("effect", panel_effect(F.col("action"), F.col("href"))),
+                                    SESSION_KEY, log_order(), _minute(), F.col("effect")),
+        lambda events, results: results.filter("changed").withColumn("holds", F.col("is_on")))
+
+
+def _selected(columns: list[str], path: str):
+    write = into_folder(path)
+    return lambda rows, batch_id: write(rows.select(*columns), batch_id)
+
+
+def band_transitions_stream(viewport: DataFrame, bands: list[Band], path: str, checkpoint: str,
+                            op: str = "<=", band: str = "medium", trigger: dict = AVAILABLE) -> StreamingQuery:
     """Enter/leave rows of each session against a band condition, live."""
-    pickle_by_value(rules)
-    b = find_band(bands, band)
-    rows = viewport.withColumn(
-        "match", F.when(F.col("width").isNotNull(), band_condition(F.col("width"), op, b)))
-    out = ordered_stream(rows, "session_id", ["session_id", "width", "match"],
-                         rules.band_transition_step, False, TRANSITION_OUT)
-    return _with_ts(out, ["event_id", "session_id", "ts", "seq", "width", "transition"])
+    write = _selected(["event_id", "session_id", "ts", "seq", "width", "transition"], path)
+    return run_in_order(viewport, _transitions(bands, op, band), write, checkpoint, trigger)
 
 
-def detect_swipes_stream(touches: DataFrame, side: str = "right") -> DataFrame:
+def detect_swipes_stream(touches: DataFrame, path: str, checkpoint: str, side: str = "right",
+                         trigger: dict = AVAILABLE) -> StreamingQuery:
     """First straight swipe after each touch start, live."""
-    pickle_by_value(rules)
-    out = ordered_stream(touches, "session_id", ["session_id", "phase", "x", "y"],
-                         rules.make_swipe_step(side), None, SWIPE_OUT)
-    return _with_ts(out, ["event_id", "session_id", "ts", "x", "y", "dx", "dy"])
+    return run_in_order(touches, _swipes(side), _selected(touch.SWIPE_COLUMNS, path), checkpoint, trigger)
 
 
-def panel_state_stream(panel: DataFrame) -> DataFrame:
+def panel_state_stream(panel: DataFrame, path: str, checkpoint: str,
+                       trigger: dict = AVAILABLE) -> StreamingQuery:
     """Panel open state after every interaction, live."""
-    pickle_by_value(rules)
-    rows = panel.withColumn("effect", panel_effect(F.col("action"), F.col("href")))
-    out = ordered_stream(rows, "session_id", ["session_id", "action", "effect"],
-                         rules.panel_state_step, False, PANEL_OUT)
-    return _with_ts(out, ["event_id", "session_id", "ts", "seq", "action", "effect", "is_on",
-                          "changed"])
-
-
-def band_entries_stream(viewport: DataFrame, bands: list[Band]) -> DataFrame:
-    """Rows where a session enters a (different) default band, live."""
-    pickle_by_value(rules)
-    rows = viewport.withColumn("band", band_label(F.col("width"), bands))
-    out = ordered_stream(rows, "session_id", ["session_id", "band"], rules.band_entry_step,
-                         None, ENTRY_OUT)
-    return _with_ts(out, ["event_id", "session_id", "ts", "from_band", "to_band"])
-
-
-def hourly_entries(entries: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Entries per UTC hour of event time and band, each window emitted once
-    after the watermark passes its end (append mode).
-
-    ``entries`` is the output of ``band_entries_stream`` read back as a
-    stream.  That job releases entries in event-time order across its
-    micro-batches (to the millisecond), so a short delay suffices as long as
-    its committed batches are read whole, as the file source does.
-    """
-    return (entries.withWatermark("ts", delay)
-            .groupBy(F.window("ts", "1 hour").alias("w"), F.col("to_band").alias("band"))
-            .agg(F.count(F.lit(1)).alias("entries"))
-            .select(F.col("w.start").alias("window_start"), "band", "entries"))
-
-
-def latest_reading_updates(viewport: DataFrame, bands: list[Band]) -> DataFrame:
-    """Per session, its latest counted reading with a width (update mode)."""
-    rows = viewport.filter(counted() & F.col("width").isNotNull())
-    latest = rows.groupBy("session_id").agg(F.max_by(
-        F.struct("event_id", "ts", "seq", "width"), F.struct("ts", "seq", "event_id")).alias("l"))
-    return latest.select("session_id", "l.event_id", "l.ts", "l.seq", "l.width",
-                         band_label(F.col("l.width"), bands).alias("band"))
-
-
-# --- running queries into tables ------------------------------------------------
-
-def run_available(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                  mode: str = "append", partition_by: list[str] | None = None) -> StreamingQuery:
-    """Process everything available now into a file table, then stop."""
-    w = df.writeStream.format(fmt).outputMode(mode).option("path", path).option(
-        "checkpointLocation", checkpoint)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    q = w.trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
-
-
-def run_changes(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
-                transform=None) -> StreamingQuery:
-    """Write each micro-batch's updated keys to ``path/batch=<id>``.
-
-    ``transform`` optionally reduces a micro-batch to its per-key changes.
-    Rewriting a batch's folder is idempotent, so a batch replayed after a
-    restart replaces its own output instead of adding to it.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    write = _selected(["event_id", "session_id", "ts", "seq", "action", "effect", "is_on", "changed"], path)
+    return run_in_order(panel, _panel(), write, checkpoint, trigger)
 
-    q = (df.writeStream.outputMode(mode).foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
 
+def hourly_entries_stream(viewport: DataFrame, bands: list[Band], path: str, checkpoint: str,
+                          trigger: dict = AVAILABLE) -> StreamingQuery:
+    """Sessions' entries into each band per UTC hour of event time, each hour once it has closed."""
+    write = into_folder(path)
 
-def current_rows(spark: SparkSession, changes: str, key: str, order: list[str]) -> DataFrame:
-    """The upserted table: for each key, its row with the greatest ``order``."""
-    c = spark.read.parquet(changes)
-    cols = [x for x in c.columns if x not in (key, "batch")]
-    latest = c.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("l"))
-    return latest.select(key, "l.*")
+    def count(entries: DataFrame, batch_id: int) -> None:
+        hour = F.window("ts", "1 hour").start.alias("window_start")
+        write(entries.groupBy(hour, F.col("to_band").alias("band")).agg(F.count(F.lit(1)).alias("entries")), batch_id)
 
+    return run_in_order(viewport, _entries(bands), count, checkpoint, trigger, slot="1 hour")
 
-def upsert_latest_readings(viewport: DataFrame, bands: list[Band], changes: str,
-                           checkpoint: str) -> StreamingQuery:
-    """Keep each session's latest reading and band as upserts under ``changes``."""
-    return run_changes(latest_reading_updates(viewport, bands), changes, checkpoint)
 
+def latest_readings(path: str) -> KeyedTable:
+    """The table of each session's latest reading and its band."""
+    return KeyedTable(path, latest_event)
 
-def latest_readings_table(spark: SparkSession, changes: str) -> DataFrame:
-    """The current-band table: per session, the latest of its upserted rows."""
-    t = current_rows(spark, changes, "session_id", ["ts", "seq", "event_id"])
-    return t.select("session_id", "event_id", "ts", "width", "band")
 
+def upsert_latest_readings(viewport: DataFrame, bands: list[Band], path: str, checkpoint: str,
+                           trigger: dict = AVAILABLE) -> StreamingQuery:
+    """Keep each session's latest counted reading with a width in ``latest_readings(path)``."""
+    table = latest_readings(path)
+    rows = viewport.filter(counted() & F.col("width").isNotNull()).select(
+        "session_id", "event_id", "ts", "seq", "width", band_label(F.col("width"), bands).alias("band"))
+    return for_each_batch(rows, lambda batch, batch_id: table.add(latest_event(batch), batch_id), checkpoint, trigger)
 
-def _panel_changes(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("session_id").agg(
-        F.max_by(F.struct("event_id", "ts", "seq", "is_on"), F.struct("ts", "seq", "event_id"))
-        .alias("l"),
-        F.max(F.when(F.col("changed"), F.col("ts"))).alias("last_change_at")).select(
-        "session_id", "l.event_id", "l.ts", "l.seq", "l.is_on", "last_change_at")
 
+def _panel_sessions(rows: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("event_id", "ts", "seq", "is_on"), F.struct("ts", "seq", "event_id")).alias("last")
+    return rows.groupBy("session_id").agg(last, F.max("last_change_at").alias("last_change_at")).select(
+        "session_id", "last.*", "last_change_at")
 
-def upsert_panel_state(panel: DataFrame, changes: str, checkpoint: str) -> StreamingQuery:
-    """Keep each session's current panel state and last change time as upserts.
 
-    The state stream already applies rows in event order, so each
-    micro-batch reduces to one row per session that supersedes older ones.
-    """
-    return run_changes(panel_state_stream(panel), changes, checkpoint, mode="append",
-                       transform=_panel_changes)
+def panel_sessions(path: str) -> KeyedTable:
+    """The table of each session's last panel event, state after it and latest change."""
+    return KeyedTable(path, _panel_sessions)
+
+
+def upsert_panel_state(panel: DataFrame, path: str, checkpoint: str, trigger: dict = AVAILABLE) -> StreamingQuery:
+    """Keep each session's current panel state and last change time in ``panel_sessions(path)``."""
+    table = panel_sessions(path)
 
+    def merge(results: DataFrame, batch_id: int) -> None:
+        changed = results.withColumn("last_change_at", F.when(F.col("changed"), F.col("ts")))
+        table.add(_panel_sessions(changed), batch_id)
 
-def panel_state_table(spark: SparkSession, changes: str) -> DataFrame:
-    """The current panel-state table merged from its upserts."""
-    c = spark.read.parquet(changes)
-    t = c.groupBy("session_id").agg(
-        F.max_by(F.struct("event_id", "ts", "is_on"), F.struct("ts", "seq", "event_id"))
-        .alias("l"), F.max("last_change_at").alias("last_change_at"))
-    return t.select("session_id", F.col("l.event_id").alias("last_event_id"),
-                    F.col("l.ts").alias("last_ts"), F.col("l.is_on").alias("is_on"),
-                    "last_change_at")
+    return run_in_order(panel, _panel(), merge, checkpoint, trigger)
 
 
-def ingest_stream(spark: SparkSession, raw: DataFrame, log: str, out_dir: str,
-                  checkpoint_dir: str, dedupe_delay: str = "1 hour") -> dict[str, str]:
-    """Continuously validate, deduplicate and append one log to its clean table.
+def ingest_stream(raw: DataFrame, log: str, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE,
+                  dedupe_delay: str = "1 hour") -> StreamingQuery:
+    """Continuously validate, deduplicate and add one log to its clean table and its quarantine.
 
     Counted rows are deduplicated by ``event_id`` within the watermark on
-    ``received_at`` (copies of an event share it), valid rows are appended to
-    the clean table partitioned by ``event_day`` and invalid rows to the
-    quarantine, each by its own exactly-once file sink.
+    ``received_at`` (copies of an event share it).  Valid rows go to
+    ``<out_dir>/<log>`` by event_day, others with their reason to
+    ``<out_dir>/<log>_quarantine``.
     """
     reason_of, shape = ingest.LOGS[log]
-    d = (raw.filter(counted()).withWatermark("received_at", dedupe_delay)
-         .dropDuplicatesWithinWatermark(["event_id"]))
-    d = d.withColumn("reason", reason_of(d))
-    paths = {"clean": f"{out_dir}/{log}", "quarantine": f"{out_dir}/{log}_quarantine"}
-    run_available(shape(d.filter(F.col("reason").isNull())), paths["clean"],
-                  f"{checkpoint_dir}/clean", partition_by=["event_day"])
-    run_available(d.filter(F.col("reason").isNotNull()), paths["quarantine"],
-                  f"{checkpoint_dir}/quarantine")
-    return paths
+    rows = (raw.filter(counted()).withWatermark("received_at", dedupe_delay)
+            .dropDuplicatesWithinWatermark(["event_id"]))
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumns({"reason": reason_of(batch), "batch": F.lit(batch_id)}).persist()
+        good = batch.filter("reason is null")
+        # only the partitions of this batch are replaced if it runs again
+        (shape(good).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_day", "batch").parquet(f"{out_dir}/{log}"))
+        into_folder(f"{out_dir}/{log}_quarantine")(batch.filter("reason is not null").drop("batch"), batch_id)
+        batch.unpersist()
+
+    return for_each_batch(rows, split, checkpoint, trigger)

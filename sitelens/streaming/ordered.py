@@ -1,45 +1,32 @@
-"""Per-key ordered replay of an out-of-order event stream.
-
-Events arrive in ``received_at`` order but must be applied in event order
-``(ts, seq, event_id)``.  ``ordered_stream`` buffers each key's events in
-``applyInPandasWithState`` state and releases them, sorted, once no event
-that could precede them can still arrive:
-
-* a row is *counted* only when ``received_at - late <= ts <= received_at +
-  ahead``; other rows never reach the state;
-* the watermark follows ``received_at`` (1 second of slack for ties), so a
-  future counted row has ``ts > watermark - late``; buffered rows with ``ts <=
-  watermark - late`` are final and are applied in order;
-* a key is woken by an event-time timeout set just past its earliest
-  buffered ``ts + late``, so quiet keys are flushed and every row is released
-  in the first micro-batch whose watermark makes it final;
-* copies of one event share ``received_at``, so a copy either meets the
-  original in the buffer (and is dropped by ``event_id``) or is behind the
-  watermark (and is dropped as late).
-
-Each key's state is its buffer plus a small carried value (the rule's
-state).  A key whose buffer is empty and whose carry equals the starting
-value is removed; others keep only the carry.  Output is append-only.
+"""Apply the batch jobs' sequential rules to a live stream of events.
+
+Events arrive in ``received_at`` order but must be applied in event order.
+Spark's stream state holds them, by minute of event time, until no earlier one
+can still arrive.  Each micro-batch then gets all events of the minutes that
+have closed, of every session, and runs the batch operator on them, which
+splits a busy session by minute over many tasks.
+
+What a session's earlier events mean for its next ones is in one of them: the
+touch that began a gesture, the click that opened the panel.  That event is
+stored as the session's held event and put before its new ones, so the batch
+operator needs no other state.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from ..session import pickle_by_value
+from .keyed import KeyedTable, latest_event
 
 LATE_MINUTES = 10
 AHEAD_MINUTES = 5
-STATE_SCHEMA = T.StructType([T.StructField("buf", T.StringType()),
-                             T.StructField("carry", T.StringType())])
+#: Process what has arrived, then stop.
+AVAILABLE = {"availableNow": True}
 
 
 def counted(late_minutes: int = LATE_MINUTES, ahead_minutes: int = AHEAD_MINUTES) -> Column:
@@ -48,93 +35,66 @@ def counted(late_minutes: int = LATE_MINUTES, ahead_minutes: int = AHEAD_MINUTES
         t <= r + F.expr(f"INTERVAL {ahead_minutes} MINUTES"))
 
 
-def _clean(v):
-    if isinstance(v, float) and v != v:
-        return None
-    if hasattr(v, "item"):
-        v = v.item()
-        if isinstance(v, float) and v != v:
-            return None
-    return v
+def closed_events(events: DataFrame, slot: str = "1 minute") -> DataFrame:
+    """Counted events, each once, as soon as their slot of event time has closed.
+
+    Of the events yet to come none is earlier than the latest one seen less both
+    tolerances, so every slot that ends before that is complete, for quiet
+    sessions too.  Copies of an event share received_at and so meet in its slot.
+    """
+    rest = [c for c in events.columns if c not in ("session_id", "event_id")]
+    return (events.filter(counted())
+            .withWatermark("ts", f"{LATE_MINUTES + AHEAD_MINUTES} minutes 1 second")
+            .groupBy(F.window("ts", slot), "session_id", "event_id")
+            .agg(F.first(F.struct(*rest)).alias("event"))
+            .select("session_id", "event_id", "event.*"))
 
 
-def make_state_function(fields: Sequence[str], out_columns: Sequence[str],
-                        step: Callable, start_carry, late_minutes: int = LATE_MINUTES):
-    """Build the state function for ``applyInPandasWithState``.
+@dataclass
+class Rule:
+    """A batch operator, and which events set the state of their session.
 
-    ``fields`` must start with ``event_id, ts_us, seq, recv_us``; ``step(carry,
-    row_dict) -> (carry, [output tuples])`` applies one event.
+    ``results(events)`` keeps the events' columns.  ``settings(events, results)``
+    gives events with ``holds``: whether later events depend on this one.  The
+    last one of a session counts.
     """
-    late_ms = late_minutes * 60_000
-    fields = list(fields)
-    start_json = json.dumps(start_carry)
-
-    def fn(key, pdfs, state):
-        if state.exists:
-            buf_json, carry_json = state.get
-            buf = json.loads(buf_json)
-            carry = json.loads(carry_json)
-        else:
-            buf, carry = [], json.loads(start_json)
-        wm = state.getCurrentWatermarkMs()
-        seen = {r[0] for r in buf}
-        for pdf in pdfs:
-            if pdf.empty:
-                continue
-            for rec in pdf[fields].itertuples(index=False, name=None):
-                rec = [_clean(v) for v in rec]
-                if wm > 0 and rec[3] is not None and rec[3] // 1000 <= wm:
-                    continue
-                if rec[0] in seen:
-                    continue
-                seen.add(rec[0])
-                buf.append(rec)
-        buf.sort(key=lambda r: (r[1], r[2] if r[2] is not None else -2**63, r[0]))
-        if wm > 0:
-            limit = (wm - late_ms) * 1000
-            cut = 0
-            while cut < len(buf) and buf[cut][1] <= limit:
-                cut += 1
-            ready, rest = buf[:cut], buf[cut:]
-        else:
-            ready, rest = [], buf
-        out = []
-        for rec in ready:
-            carry, emitted = step(carry, dict(zip(fields, rec)))
-            out.extend(emitted)
-        if rest:
-            state.update((json.dumps(rest), json.dumps(carry)))
-            # Wake up as soon as the earliest buffered row becomes final, so
-            # rows are released in the first micro-batch that allows it.
-            state.setTimeoutTimestamp(rest[0][1] // 1000 + late_ms + 1)
-        elif json.dumps(carry) == start_json:
-            state.remove()
-        else:
-            state.update(("[]", json.dumps(carry)))
-        if out:
-            yield pd.DataFrame(out, columns=list(out_columns))
-
-    return fn
-
-
-def ordered_stream(events: DataFrame, key: str, fields: Sequence[str],
-                   step: Callable, start_carry, out_schema: T.StructType,
-                   late_minutes: int = LATE_MINUTES, ahead_minutes: int = AHEAD_MINUTES,
-                   watermark_slack: str = "1 second") -> DataFrame:
-    """Apply ``step`` to each key's counted events in event order.
-
-    ``events`` (streaming or batch) must have ``event_id, ts, seq,
-    received_at`` and the extra ``fields``; times reach Python as epoch
-    microseconds (``ts_us``, ``recv_us``) so results do not depend on the
-    session time zone.
+
+    results: Callable[[DataFrame], DataFrame]
+    settings: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def into_folder(path: str) -> Callable[[DataFrame, int], None]:
+    """Write each batch's rows once to ``path``; a batch that runs again replaces its own."""
+    return lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def for_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                   trigger: dict = AVAILABLE, mode: str = "append") -> StreamingQuery:
+    return (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+            .foreachBatch(process).trigger(**trigger).start())
+
+
+def run_in_order(events: DataFrame, rule: Rule, write: Callable[[DataFrame, int], None], checkpoint: str,
+                 trigger: dict = AVAILABLE, slot: str = "1 minute") -> StreamingQuery:
+    """Start a query that hands ``write`` the rule's results for each batch of closed slots.
+
+    The results of all batches together are those of the rule over all counted
+    events.  Held events lie in the checkpoint folder.
     """
-    pickle_by_value(sys.modules[__name__])
-    extra = [f for f in fields if f not in ("event_id", "ts_us", "seq", "recv_us")]
-    prepared = (events.filter(counted(late_minutes, ahead_minutes))
-                .withWatermark("received_at", watermark_slack)
-                .withColumns({"ts_us": F.unix_micros("ts"), "recv_us": F.unix_micros("received_at")}))
-    all_fields = ["event_id", "ts_us", "seq", "recv_us", *extra]
-    fn = make_state_function(all_fields, out_schema.fieldNames(), step, start_carry,
-                             late_minutes)
-    return prepared.groupBy(key).applyInPandasWithState(
-        fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    held = KeyedTable(f"{checkpoint}/held", latest_event)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        if not batch.count() and not held.renews(batch_id):
+            return  # the batch only moved the watermark
+        stored = held.before(batch_id, batch.withColumn("holds", F.lit(True)).schema)
+        earlier = stored.filter("holds").join(batch.select("session_id").distinct(), "session_id", "left_semi")
+        rows = batch.withColumn("new", F.lit(True)).unionByName(
+            earlier.drop("holds").withColumn("new", F.lit(False)))
+        results = rule.results(rows).persist()
+        write(results.filter("new").drop("new"), batch_id)
+        held.add(latest_event(rule.settings(rows, results).select(*batch.columns, "holds")), batch_id)
+        results.unpersist()
+        batch.unpersist()
+
+    return for_each_batch(closed_events(events, slot), process, checkpoint, trigger)
