@@ -1,8 +1,8 @@
 """Graph jobs over a link graph: shortest click depth and link-based rank.
 
 Both run as iterative DataFrame jobs (one join + aggregate per step) whose
-lineage is cut after every step by writing the step's state to the shared
-checkpoint folder, so a lost executor never replays more than one step.
+lineage is cut by writing the new state to the shared checkpoint folder after
+every level or every few steps, so a lost executor replays little.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..session import work_path
 
 DAMPING = 0.85
+STEPS = 3  # of the link rank between two writes
 
 
 def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -29,24 +30,28 @@ def bfs_depth(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
     frontier with the edges and drops nodes already reached.
     """
     base = work_path(spark, "bfs")
-    e = edges.select("src", "dst").distinct()
-    e = _materialize(spark, e, f"{base}/edges")
-    visited = _materialize(spark, roots.select("node", F.lit(0).alias("depth")),
-                           f"{base}/visited-0")
-    frontier = visited
-    step = 0
-    while True:
+    e = _materialize(spark, edges.select("src", "dst").distinct(), f"{base}/edges")
+    frontier = _materialize(spark, roots.select("node"), f"{base}/reached/depth=0")
+    reached, step = spark.read.parquet(f"{base}/reached"), 0
+    while not frontier.isEmpty():
         step += 1
-        nxt = (frontier.join(e, frontier["node"] == e["src"])
+        new = (frontier.join(e, frontier["node"] == e["src"])
                .select(F.col("dst").alias("node")).distinct()
-               .join(visited.select("node"), "node", "left_anti")
-               .withColumn("depth", F.lit(step)))
-        nxt = _materialize(spark, nxt, f"{base}/frontier-{step}")
-        if nxt.isEmpty():
-            break
-        visited = _materialize(spark, visited.unionByName(nxt), f"{base}/visited-{step}")
-        frontier = nxt
-    return visited.join(nodes, "node").select("group", "node", F.col("depth").cast("int"))
+               .join(reached.select("node"), "node", "left_anti"))
+        frontier = _materialize(spark, new, f"{base}/reached/depth={step}")
+        reached = spark.read.parquet(f"{base}/reached")
+    return reached.join(nodes, "node").select("group", "node", F.col("depth").cast("int"))
+
+
+def _next_ranks(ranks: DataFrame, edges: DataFrame) -> DataFrame:
+    """One step of the power iteration; ``before`` is the rank that a node had."""
+    given = (edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("out")).alias("given")))
+    dangling = ranks.filter(F.col("out") == 0).groupBy("group").agg(F.sum("rank").alias("dangling"))
+    joined = ranks.join(given, "node", "left").join(dangling, "group", "left")
+    spread = F.coalesce("given", F.lit(0.0)) + F.coalesce("dangling", F.lit(0.0)) / F.col("n")
+    return joined.select("group", "node", "n", "out", F.col("rank").alias("before"),
+                         (F.lit(1 - DAMPING) / F.col("n") + F.lit(DAMPING) * spread).alias("rank"))
 
 
 def _iterate_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
@@ -63,20 +68,12 @@ def _iterate_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
     ranks = _materialize(spark, nd.select("group", "node", "n", "out",
                                           (F.lit(1.0) / F.col("n")).alias("rank")),
                          f"{base}/rank-0")
-    for i in range(1, max_iter + 1):
-        contrib = (e.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("rank") / F.col("out")).alias("c")))
-        dangling = ranks.filter(F.col("out") == 0).groupBy("group").agg(
-            F.sum("rank").alias("d"))
-        new = (ranks.join(contrib, "node", "left").join(dangling, "group", "left")
-               .withColumn("new_rank", F.lit(1 - DAMPING) / F.col("n") + F.lit(DAMPING) * (
-                   F.coalesce("c", F.lit(0.0)) + F.coalesce("d", F.lit(0.0)) / F.col("n"))))
-        new = new.select("group", "node", "n", "out", "rank", "new_rank")
-        new = _materialize(spark, new, f"{base}/rank-{i}")
-        delta = (new.groupBy("group").agg(F.sum(F.abs(F.col("new_rank") - F.col("rank"))).alias("moved"))
-                 .agg(F.max("moved")).first()[0])
-        ranks = new.select("group", "node", "n", "out", F.col("new_rank").alias("rank"))
+    for i in range(1, max_iter + 1, STEPS):
+        for _ in range(STEPS):
+            ranks = _next_ranks(ranks, e)
+        ranks = _materialize(spark, ranks, f"{base}/rank-{i}")
+        moved = F.sum(F.abs(F.col("rank") - F.col("before"))).alias("moved")
+        delta = ranks.groupBy("group").agg(moved).agg(F.max("moved")).first()[0]
         # each step shrinks a group's distance to its solution by DAMPING at least
         if delta is None or delta * DAMPING / (1 - DAMPING) < tol:
             return ranks.select("group", "node", "rank")

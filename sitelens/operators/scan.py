@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = "__chunk"
+TIE = "__tie"
 
 HOUR_MICROS = 3_600_000_000
 
@@ -45,12 +46,19 @@ def partition_chunks(df: DataFrame, key: Sequence[str], chunk: Column,
 
     Copies of an event share its key and event time, hence its chunk, so
     deduplicating inside this partitioning costs no extra shuffle, and the
-    windows on (key, chunk) that follow reuse the same partitioning.
+    windows on CHUNK that follow reuse the same partitioning.
+
+    Adds CHUNK, a struct of the key and ``__at``, the chunk, and TIE, a hash of
+    the row.  Ordering by TIE last makes results independent of how the rows
+    are spread, and makes every use of the rows need all their columns, so that
+    the rows and the summaries of their chunks come from one shuffle.  For the
+    same reason CHUNK is never null: joins on it filter nothing.
     """
-    d = df.withColumn(CHUNK, chunk).repartition(*key, CHUNK)
+    d = df.withColumn(CHUNK, F.struct(*key, chunk.alias("__at"))).repartition(CHUNK)
     if distinct_by:
-        d = d.dropDuplicates([*key, CHUNK, *distinct_by])
-    return d
+        d = d.dropDuplicates([CHUNK, *distinct_by])
+    hashed = [f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    return d.withColumn(TIE, F.xxhash64(*hashed))
 
 
 def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
@@ -91,7 +99,7 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     if order_struct is None:
         order_struct = F.struct(*order)
     d = partition_chunks(df, key, chunk, distinct_by)
-    w_chunk = Window.partitionBy(*key, CHUNK).orderBy(*order)
+    w_chunk = Window.partitionBy(CHUNK).orderBy(*order, TIE)
     whole = w_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w_chunk.rowsBetween(Window.unboundedPreceding, -1)
     after = w_chunk.rowsBetween(1, Window.unboundedFollowing)
@@ -124,8 +132,9 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
             aggs.append(F.sum(F.coalesce(e, F.lit(0))).alias(f"__cr_{n}"))
         for n, e in totals.items():
             aggs.append(F.sum(F.coalesce(e, F.lit(0))).alias(f"__ct_{n}"))
-        summary = df.withColumn(CHUNK, chunk).groupBy(*key, CHUNK).agg(*aggs)
-    w_key = Window.partitionBy(*key).orderBy(CHUNK)
+        summary = df.withColumn(CHUNK, F.struct(*key, chunk.alias("__at"))).groupBy(CHUNK).agg(*aggs)
+    one_key = [F.col(f"{CHUNK}.{k}") for k in key]
+    w_key = Window.partitionBy(*one_key).orderBy(f"{CHUNK}.__at")
     carry = {}
     for n in prev:
         carry[f"__kp_{n}"] = F.last(f"__cp_{n}", ignorenulls=True).over(
@@ -137,10 +146,10 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
         carry[f"__kr_{n}"] = F.sum(f"__cr_{n}").over(
             w_key.rowsBetween(Window.unboundedPreceding, -1))
     for n in totals:
-        carry[f"__kt_{n}"] = F.sum(f"__ct_{n}").over(Window.partitionBy(*key))
-    summary = summary.select(*key, CHUNK, *[e.alias(a) for a, e in carry.items()])
+        carry[f"__kt_{n}"] = F.sum(f"__ct_{n}").over(Window.partitionBy(*one_key))
+    summary = summary.select(CHUNK, *[e.alias(a) for a, e in carry.items()])
 
-    joined = d.join(summary, on=[*key, CHUNK], how="left")
+    joined = d.join(summary, on=CHUNK, how="left")
     out = {}
     for n in prev:
         out[n] = F.coalesce(F.col(f"__lp_{n}"), F.col(f"__kp_{n}"))

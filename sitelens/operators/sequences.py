@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scan import CHUNK, hour_chunk, ordered_scan, partition_chunks
+from .scan import CHUNK, TIE, hour_chunk, ordered_scan, partition_chunks
 
 SIDES = ("left", "right", "top", "bottom")
 
@@ -88,13 +88,13 @@ def toggle_state(df: DataFrame, key: Sequence[str], order: Sequence[Column], chu
     since.  Inside a chunk that is a window on (key, chunk); across chunks,
     each chunk is summarized by (toggles, has a hide, toggles up to its last
     hide) and the chunk's starting state comes from a small window over the
-    summaries.
+    summaries.  Rows and summaries come from one shuffle of the events.
     """
     d = df.withColumn("__e", effect)
     d = d.withColumns({"__t": F.coalesce((F.col("__e") == "toggle").cast("long"), F.lit(0)),
                        "__h": F.coalesce((F.col("__e") == "hide").cast("long"), F.lit(0))})
     d = partition_chunks(d, key, chunk, distinct_by)
-    w = Window.partitionBy(*key, CHUNK).orderBy(*order)
+    w = Window.partitionBy(CHUNK).orderBy(*order, TIE)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -107,16 +107,16 @@ def toggle_state(df: DataFrame, key: Sequence[str], order: Sequence[Column], chu
         "__ct": F.sum("__t").over(whole), "__ch": F.max("__h").over(whole),
         "__cth": F.max(at_hide).over(whole),
     })
-    summary = d.filter(F.col("__rn") == 1).select(*key, CHUNK, "__ct", "__ch", "__cth")
-    wk = Window.partitionBy(*key).orderBy(CHUNK)
+    summary = d.filter(F.col("__rn") == 1).select(CHUNK, "__ct", "__ch", "__cth")
+    wk = Window.partitionBy(*[F.col(f"{CHUNK}.{k}") for k in key]).orderBy(f"{CHUNK}.__at")
     summary = summary.withColumn("__P", F.coalesce(
         F.sum("__ct").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     summary = summary.withColumn("__K", F.when(F.col("__ch") == 1, F.col("__P") + F.col("__cth")))
     summary = summary.withColumn("__lastK", F.coalesce(F.last("__K", ignorenulls=True).over(
         wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    summary = summary.select(*key, CHUNK, ((F.col("__P") - F.col("__lastK")) % 2 == 1)
+    summary = summary.select(CHUNK, ((F.col("__P") - F.col("__lastK")) % 2 == 1)
                              .alias("__start"))
-    j = d.join(summary, on=[*key, CHUNK], how="left")
+    j = d.join(summary, on=CHUNK, how="left")
 
     def parity(n):
         return (n % 2) == 1

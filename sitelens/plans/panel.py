@@ -10,6 +10,7 @@ from ..functions.links import link_kind
 from ..operators import sequences as seq
 from ..operators.medians import exact_medians
 from ..operators.scan import ordered_scan
+from ..session import work_path
 from ..sources.tables import read_table
 from .common import SESSION_KEY, log_chunk, log_order, panel, seconds_between, viewport
 from .touch import DETECT_SWIPES_SQL, swipes
@@ -38,7 +39,8 @@ def panel_effect(action: Column, href: Column) -> Column:
 
 def panel_state_of(events: DataFrame, distinct: bool = True) -> DataFrame:
     """Open state after each panel event; copies of an event count once."""
-    e = events.withColumn("effect", panel_effect(F.col("action"), F.col("href")))
+    e = events.select("event_id", "session_id", "ts", "seq", "action",
+                      panel_effect(F.col("action"), F.col("href")).alias("effect"))
     out = seq.toggle_state(e, SESSION_KEY, log_order(), log_chunk(), F.col("effect"),
                            distinct_by=["event_id"] if distinct else None)
     return out.select("event_id", "session_id", "ts", "seq", "action", "effect", "is_on",
@@ -129,7 +131,10 @@ def swipe_to_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.unix_micros("closing.ts") - F.unix_micros("ts")).alias("micros")))
     s = read_table(spark, data_dir, "sessions").select("session_id", "device_kind").distinct()
     key = ["device_kind", "closed_by"]
-    counts = closed.join(s, "session_id").groupBy(*key, "micros").agg(F.count(F.lit(1)).alias("n"))
+    # small, and read for the mean and for each step of the median
+    path = work_path(spark, "panel_close_times")
+    closed.join(s, "session_id").groupBy(*key, "micros").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
     middle = exact_medians(counts, key, "micros", "n", bucket_width=1_000_000).select(
         F.col("device_kind").alias("kind"), F.col("closed_by").alias("by"), "median")
     means = counts.groupBy(*key).agg(
