@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Callable
 from itertools import chain
 
 import ahocorasick
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import Memo, read_documents
+from .common import Memo, in_parts, read_documents
 
 # The split pattern published with the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -51,20 +52,19 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int] | None
 class Vocabulary:
     """Ranks, with the last merge and the longest shorter prefix of each token."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.halves = {}
+    def __init__(self, ranks: dict[bytes, int], halves: dict[int, tuple[int, int]] | None = None,
+                 prefix: dict[int, int | None] | None = None):
+        self.ranks, self.halves, self.prefix = ranks, halves or {}, prefix or {}
+        if halves:
+            return
         for token, rank in ranks.items():
             parts = (rank, rank) if len(token) == 1 else _last_merge(token, ranks)
             if parts:  # a token that no merge makes only stands for a whole piece
                 self.halves[rank] = parts
-        self.encoder: Encoder | None = None  # a Python worker keeps it for its next tasks
-        self.prefix = {}
-        for rank in self.halves:
-            token = self.tokens[rank]
-            shorter = (ranks.get(token[:n]) for n in range(len(token) - 1, 0, -1))
-            self.prefix[rank] = next((r for r in shorter if r in self.halves), None)
+        for token, rank in ranks.items():
+            if rank in self.halves:
+                shorter = (ranks.get(token[:n]) for n in range(len(token) - 1, 0, -1))
+                self.prefix[rank] = next((r for r in shorter if r in self.halves), None)
 
 
 class Encoder:
@@ -73,14 +73,15 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
         self.vocabulary = vocabulary
         self.split = regex.compile(pattern).findall
-        ids = range(max(vocabulary.tokens) + 1)
-        self.length = [len(vocabulary.tokens.get(i, b"")) for i in ids]
+        tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+        ids = range(max(tokens) + 1)
+        self.length = [len(tokens.get(i, b"")) for i in ids]
         self.prefix = [vocabulary.prefix.get(i) for i in ids]
         self.merged = {parts: rank for rank, parts in vocabulary.halves.items()
                        if self.length[rank] > 1}
         self.automaton = ahocorasick.Automaton()
         for rank in vocabulary.halves:
-            self.automaton.add_word(vocabulary.tokens[rank].decode("latin-1"), rank)
+            self.automaton.add_word(tokens[rank].decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.stays = Memo(self.boundary_stays)
         self.pieces = Memo(self.encode_piece)
@@ -134,18 +135,15 @@ class Encoder:
         return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))))
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with ``token_ids``, the ids of each whole text.
-
-    A null or empty text has no ids.  Columns named token_ids are replaced;
-    all others, repeated rows and null ids included, stay as they are.
-    """
-    docs = docs.drop("token_ids")
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
+def _encoding(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> Callable:
+    """A function that adds token_ids to Arrow batches, for use in tasks."""
+    # Plain tables are sent: workers may have no copy of this module.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(Vocabulary(ranks)))
 
     def run(batches):
-        vocabulary = shared.value
-        encoder = vocabulary.encoder = vocabulary.encoder or Encoder(vocabulary, pattern)
+        tables = shared.value
+        encoder = tables.pop("encoder", None) or Encoder(Vocabulary(**tables), pattern)
+        tables["encoder"] = encoder  # a worker keeps it for its next tasks
         for batch in batches:
             ids, ends = array("i"), [0]  # 4 bytes an id, however long the texts are
             for text in batch["text"]:
@@ -154,20 +152,15 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids)))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
 
-    return docs.mapInArrow(run, T.StructType(
-        [*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
-
+    return run
 
-def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes that its token_ids stand for.
 
-    Null or empty ids give no bytes.  An id outside the vocabulary is an error.
-    """
-    encoded = encoded.drop("decoded")
+def _decoding(docs: DataFrame, ranks: dict[bytes, int]) -> Callable:
+    """A function that adds decoded to Arrow batches, for use in tasks."""
     tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)
 
     def run(batches):
         tokens = pa.array(shared.value, pa.binary())
@@ -180,8 +173,39 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts), b"")
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, T.StructType(
-        [*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
+    return run
+
+
+IDS = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
+DECODED = T.StructField("decoded", T.BinaryType())
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with ``token_ids``, the ids of each whole text.
+
+    A null or empty text has no ids.  Columns named token_ids are replaced;
+    all others, repeated rows and null ids included, stay as they are.
+    """
+    docs = docs.drop("token_ids")
+    encode = _encoding(docs, ranks, pattern)
+    return docs.mapInArrow(lambda batches: encode(in_parts(batches)), T.StructType([*docs.schema.fields, IDS]))
+
+
+def decode_texts(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` with ``decoded``, the bytes that its token_ids stand for.
+
+    Null or empty ids give no bytes.  An id outside the vocabulary is an error.
+    """
+    encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(_decoding(encoded, ranks), T.StructType([*encoded.schema.fields, DECODED]))
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``docs`` with both columns: ``decode_texts`` after ``encode_texts``, in one pass."""
+    docs = docs.drop("token_ids", "decoded")
+    encode, decode = _encoding(docs, ranks, pattern), _decoding(docs, ranks)
+    return docs.mapInArrow(lambda batches: decode(encode(in_parts(batches))),
+                           T.StructType([*docs.schema.fields, IDS, DECODED]))
 
 
 def load_ranks(folder: str | None = None) -> dict[bytes, int]:
@@ -196,8 +220,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     that they decode to."""
     ranks = load_ranks()
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    encoded = encode_texts(docs, ranks).drop("text")
-    return decode_texts(encoded, ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +14,7 @@ from sitelens.session import work_path
 from sitelens.sources.tables import read_table
 
 MEMO_ENTRIES = 200_000
+PART_BYTES = 4_000_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +51,19 @@ def text_hashes(text: Column) -> tuple[Column, Column]:
     return F.xxhash64(text), F.xxhash64(F.lit(1), text)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], most: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``most`` bytes of text, or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        begin = size = 0
+        for i, added in enumerate(sizes.astype(np.int64).tolist()):
+            if size and size + added > most:
+                yield batch.slice(begin, i - begin)
+                begin, size = i, 0
+            size += added
+        yield batch.slice(begin)
+
+
 class Memo(dict):
     """Remembers what ``compute`` gives for a key, up to MEMO_ENTRIES answers.
 

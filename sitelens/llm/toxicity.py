@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from sitelens.sources.tables import read_table
 
-from .common import read_documents
+from .common import in_parts, read_documents
 
 # The categories in order, as conditions on the labels table.
 CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
@@ -163,13 +163,15 @@ def judge_toxicity(docs: DataFrame, chain: list[LinearModel],
     """
     added = [f"p_{c}" for c in categories]
     docs = docs.drop(*added, "toxic")
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
+    # Plain arrays are sent: workers may have no copy of this module.
+    shared = docs.sparkSession.sparkContext.broadcast([(m.weights, m.before, m.bias) for m in chain])
 
     def run(batches):
-        for batch in batches:
+        models = [LinearModel(*parts) for parts in shared.value]
+        for batch in in_parts(batches):
             seen, ends = _pack(batch["text"])
             before = np.zeros((batch.num_rows, 0))
-            for model in shared.value:
+            for model in models:
                 before = np.column_stack([before, model.predict(seen, ends, before)])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(p) for p in before.T), pa.array(before[:, -1] > LIMIT)],

@@ -51,3 +51,11 @@ def test_round_trip_with_odd_rows(spark, ranks, plain):
 def test_empty_table(spark, ranks):
     encoded = byte_bpe.encode_texts(spark.createDataFrame([], SCHEMA), ranks)
     assert byte_bpe.decode_texts(encoded, ranks).collect() == []
+
+
+def test_one_pass_equals_two(spark, ranks):
+    rows = [(i, text, "a", 1) for i, text in enumerate([None, "", "a b" * 9, "x " * 3_000_000, "é" * 4, "tail"])]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    two = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks), ranks)
+    one = byte_bpe.encode_and_decode(docs, ranks)
+    assert one.columns == two.columns and one.exceptAll(two).isEmpty() and one.count() == 6
