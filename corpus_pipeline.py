@@ -14,18 +14,30 @@ from sitelens.llm.common import read_documents, written
 from sitelens.sources.tables import read_table
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but doc_id and text in one, so that an operator's own
+    columns never replace them."""
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("_"), *rest).alias("rest"))
+
+
+def together(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``kept``, made by ``apart``, with the columns of ``docs``."""
+    return kept.select(*[c if c in ("doc_id", "text") else F.col(f"rest.{c}") for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier chain doesn't find toxic."""
     chain = toxicity.train_chain(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.judge_toxicity(docs, chain).filter(~F.col("toxic")).select(docs.columns)
+    return together(toxicity.judge_toxicity(apart(docs), chain).filter(~F.col("toxic")), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier one holds."""
-    kept = line_dedup.dedup_lines(docs)
+    kept = together(line_dedup.dedup_lines(apart(docs)), docs)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    return kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,14 +47,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = decontamination.with_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    return found.filter(F.size("benchmark_items") == 0).select(docs.columns)
+    found = decontamination.with_benchmark_items(apart(docs), read_table(spark, data_dir, "benchmark"))
+    return together(found.filter(F.size("benchmark_items") == 0), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids instead of its text, and whether they decode to it."""
-    ranks = byte_bpe.load_ranks()
-    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(docs, byte_bpe.load_ranks())
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumn("round_trip", same).drop("text", "decoded")
 
