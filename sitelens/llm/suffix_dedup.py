@@ -93,20 +93,28 @@ def suffix_array(text: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Places in the order of the suffixes from them, compared up to at least
     ``most`` values, and the length that each shares with the one before it."""
     # as many values as fit into one number give the first order
-    bits = int(text.max(initial=1) + 1).bit_length()
+    _, dense = np.unique(text, return_inverse=True)
+    bits = int(dense.max(initial=1) + 1).bit_length()
     size = 1 << ((62 // bits).bit_length() - 1)
-    packed, values = np.zeros(len(text), np.int64), np.append(text.astype(np.int64) + 1, np.zeros(size, np.int64))
+    packed, values = np.zeros(len(text), np.int64), np.append(dense + 1, np.zeros(size, np.int64))
     for i in range(size):
         packed = (packed << bits) | values[i:len(text) + i]
-    _, rank = np.unique(packed, return_inverse=True)
-    ranks = [(size, rank)]
-    while size < most:
-        follow = np.zeros(len(rank), np.int64)
-        follow[:-size] = rank[size:] + 1
-        _, rank = np.unique(rank * (len(rank) + 1) + follow, return_inverse=True)
+    order, rank = np.argsort(packed), np.zeros(len(text), np.int64)
+    # a suffix has the rank of the first in the order that it equals so far
+    at, keys, ranks = np.arange(len(text)), packed[order], []
+    while True:
+        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+        rank[order[at]] = at[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        ranks.append((size, rank.copy()))
+        at = at[~(new & np.append(new[1:], True)[:len(new)])]  # the others have their final place
+        if size >= most or not len(at):
+            break
+        places = order[at]
+        follow = np.where(places + size < len(text), rank[np.minimum(places + size, len(text) - 1)] + 1, 0)
+        keys = rank[places] * (len(text) + 1) + follow
+        sorting = np.argsort(keys)
+        order[at], keys = places[sorting], keys[sorting]
         size *= 2
-        ranks.append((size, rank))
-    order = np.argsort(rank, kind="stable")
     left, right = order[:-1].copy(), order[1:].copy()
     shared = np.zeros(len(left), np.int64)
     for size, rank in reversed(ranks):
