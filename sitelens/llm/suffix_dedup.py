@@ -90,20 +90,29 @@ def _strings(data: bytes, first: np.ndarray, last: np.ndarray, length: int) -> t
 
 
 def suffix_array(text: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places in the order of the suffixes from them, compared up to at least
-    ``most`` values, and the length that each shares with the one before it."""
+    """Places in an order of the suffixes from them, compared up to at least
+    ``most`` values, and the length that each shares with the one before it.
+
+    Suffixes that share a prefix lie next to each other.  Values that occur once
+    end every match, so it doesn't matter how they sort.
+    """
     # as many values as fit into one number give the first order
-    _, dense = np.unique(text, return_inverse=True)
-    bits = int(dense.max(initial=1) + 1).bit_length()
+    _, dense, times = np.unique(text, return_inverse=True, return_counts=True)
+    codes = (np.cumsum(times > 1) * (times > 1))[dense]  # 0 for those that occur once
+    bits = max(1, int(codes.max(initial=0)).bit_length())
     size = 1 << ((62 // bits).bit_length() - 1)
-    packed, values = np.zeros(len(text), np.int64), np.append(dense + 1, np.zeros(size, np.int64))
+    packed, single = np.zeros(len(text), np.int64), np.zeros(len(text), bool)
+    codes = np.append(codes, np.zeros(size, np.int64))
     for i in range(size):
-        packed = (packed << bits) | values[i:len(text) + i]
+        follow = codes[i:len(text) + i]
+        packed = (packed << bits) | np.where(single, 0, follow)
+        single |= follow == 0
     order, rank = np.argsort(packed), np.zeros(len(text), np.int64)
     # a suffix has the rank of the first in the order that it equals so far
     at, keys, ranks = np.arange(len(text)), packed[order], []
+    alone = single[order]  # a value that occurs once is among the first
     while True:
-        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+        new = np.append(True, (keys[1:] != keys[:-1]) | alone[1:] | alone[:-1])[:len(keys)]
         rank[order[at]] = at[np.flatnonzero(new)[np.cumsum(new) - 1]]
         ranks.append((size, rank.copy()))
         at = at[~(new & np.append(new[1:], True)[:len(new)])]  # the others have their final place
@@ -113,7 +122,7 @@ def suffix_array(text: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         follow = np.where(places + size < len(text), rank[np.minimum(places + size, len(text) - 1)] + 1, 0)
         keys = rank[places] * (len(text) + 1) + follow
         sorting = np.argsort(keys)
-        order[at], keys = places[sorting], keys[sorting]
+        order[at], keys, alone = places[sorting], keys[sorting], np.zeros(len(at), bool)
         size *= 2
     left, right = order[:-1].copy(), order[1:].copy()
     shared = np.zeros(len(left), np.int64)
@@ -123,13 +132,13 @@ def suffix_array(text: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         left[equal] += size
         right[equal] += size
         shared[equal] += size
-    for step in range(ranks[0][0] - 1):
-        inside = np.maximum(left, right) < len(text)
-        equal = inside & (values[np.minimum(left, len(text))] == values[np.minimum(right, len(text))])
-        equal &= shared % ranks[0][0] == step
-        left[equal] += 1
-        right[equal] += 1
-        shared[equal] += 1
+    rest = np.arange(len(shared))  # pairs that are equal so far, for the last few values
+    for _ in range(ranks[0][0] - 1):
+        rest = rest[np.maximum(left[rest], right[rest]) < len(text)]
+        rest = rest[text[left[rest]] == text[right[rest]]]
+        left[rest] += 1
+        right[rest] += 1
+        shared[rest] += 1
     return order, np.append(0, shared)[:len(order)]
 
 
