@@ -2,10 +2,13 @@
 
 import bisect
 import os
+from collections import Counter
+from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
 from sitelens.plans import pages, touch, viewport
+from sitelens.sources.tables import read_table
 
 
 def _rank_ok(values, v, q, tol=0.01):
@@ -58,7 +61,14 @@ def test_swipe_distance_quantiles(spark, data_root):
 
 def test_top_link_targets_are_exact_counts(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
-    got = {r.target_host: r.links for r in pages.approx_top_link_targets(spark, d).collect()}
-    assert 0 < len(got) <= 100
-    counts = sorted(got.values(), reverse=True)
-    assert counts == sorted(counts, reverse=True)
+    page_host = {r.page_id: urlsplit(r.url).netloc.lower() for r in read_table(spark, d, "web_pages").collect()}
+    counts = Counter()
+    for link in pages.classify_nav_links(spark, d).collect():
+        host = urlsplit(link.href or "").netloc.lower()
+        if (link.kind in ("new_window", "same_window") and host != page_host[link.page_id]
+                and link.href.lower().startswith(("http://", "https://"))):
+            counts[host] += 1
+    top = sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:5]
+    assert len(top) == 5 or top == list(counts.items())
+    assert [tuple(r) for r in pages.approx_top_link_targets(spark, d, k=5).collect()] == top
+    assert {tuple(r) for r in pages.approx_top_link_targets(spark, d, k=10**6).collect()} == set(counts.items())

@@ -279,3 +279,19 @@ def test_ingest_and_snapshot_match_reference_sql(spark, data_root, folder, name)
     sql = {"web_pages_ingest": pages.WEB_PAGES_INGEST_SQL,
            "latest_page_snapshot": pages.LATEST_PAGE_SNAPSHOT_SQL}[name]
     assert_same(getattr(pages, name)(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_broken_links_have_no_accepted_fetch(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    accepted = {r.norm_url for r in pages.accepted_pages(spark, d).collect()}
+    want = set()
+    for link in pages.nav_link_index_refresh(spark, d).collect():
+        if link.kind not in ("same_window", "new_window"):
+            continue
+        target = urljoin(link.norm_url, link.href.strip())
+        same_site = urlsplit(target).netloc.lower() == urlsplit(link.norm_url).netloc
+        if target.lower().startswith(("http://", "https://")) and same_site and _py_norm(target) not in accepted:
+            want.add((link.norm_url, link.pos, link.href, _py_norm(target)))
+    got = [tuple(r) for r in pages.broken_nav_links(spark, d).collect()]
+    assert len(got) == len(want) and set(got) == want and want
