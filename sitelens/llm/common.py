@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,9 @@ from sitelens.sources.tables import read_table
 
 MEMO_ENTRIES = 200_000
 PART_BYTES = 4_000_000
+#: Up to two letters of a script that puts no spaces between words: Thai, Lao, Burmese, Khmer, kana, Han.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\U00020000-\U0003ffff]{1,2}")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

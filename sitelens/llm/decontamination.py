@@ -5,12 +5,15 @@ ones lie on diagonals at most e apart.  So documents count the q-grams they
 share with each item in overlapping diagonal bands; only bands that reach the
 bound are aligned, within the band, to find the true number of edits.
 
+Items too short for that filter are found by exact match of whole words.
+
 Items are taken in blocks of bounded size; every block is compared with all
 documents in one pass without a shuffle.
 """
 
 from __future__ import annotations
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +22,13 @@ from pyspark.sql import types as T
 
 from sitelens.sources.tables import read_table
 
-from .common import read_documents
+from .common import UNSPACED, read_documents, written
 
 Q = 8  # bytes of a q-gram, which then is one 64-bit number
 MAX_EDITS = 0.1  # of the item's length
-MIN_ITEM_BYTES = 24  # shorter items would match by chance and are not searched
+MIN_ITEM_BYTES = 24  # shorter items would match by chance if edits were allowed
 BLOCK_BYTES = 2_000_000  # of items that are searched at once
+PIECE_MATCHES = 1_000_000  # shared q-grams that are counted at once
 FILTER_BITS = 22
 SLICE_BYTES = 4_000_000  # of documents that are compared at once
 MATCHES = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("edits", T.LongType())]))
@@ -51,7 +55,7 @@ def _filter_slot(codes: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Q-grams of a block of items, with their places."""
+    """Q-grams of a block of items, with their places, and the short items."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.items = items
@@ -59,7 +63,9 @@ class ItemIndex:
         self.budget = (lengths * MAX_EDITS).astype(np.int64)
         self.budget = np.minimum(self.budget, (lengths - Q) // Q)
         self.bound = lengths + 1 - Q - Q * self.budget
-        codes = [qgrams(t) for _, t in items]
+        # an item may begin before the data, and the band before the first one counts too
+        self.shift = 2 * int(lengths.max(initial=0))
+        codes = [qgrams(t) if len(t) >= MIN_ITEM_BYTES else qgrams(b"") for _, t in items]
         sizes = [len(c) for c in codes]
         every = np.concatenate(codes)
         order = np.argsort(every, kind="stable")
@@ -68,26 +74,61 @@ class ItemIndex:
         self.offset = np.concatenate([np.arange(n) for n in sizes])[order]
         self.filter = np.zeros(2**FILTER_BITS, bool)
         self.filter[_filter_slot(every)] = True
+        short: dict[str, list[int]] = {}
+        for i, (_, text) in enumerate(items):
+            if len(text) < MIN_ITEM_BYTES:
+                short.setdefault(text.decode(), []).append(i)
+        self.short = ahocorasick.Automaton()
+        for text, places in short.items():
+            self.short.add_word(text, (len(text), places))
+        if short:
+            self.short.make_automaton()
+
+    def short_items(self, data: bytes) -> set[int]:
+        """Short items that stand in ``data``, not as a part of a longer word."""
+        found: set[int] = set()
+        if len(self.short):
+            text = data.decode()
+            for end, (size, places) in self.short.iter(text):
+                if not (joined(text, end + 1 - size) or joined(text, end + 1)):
+                    found.update(places)
+        return found
 
     def candidates(self, data: bytes) -> np.ndarray:
         """Rows (item, first diagonal, last diagonal) of bands that reach the bound."""
         codes = qgrams(data)
         at = np.flatnonzero(self.filter[_filter_slot(codes)])
         low = np.searchsorted(self.codes, codes[at], "left")
-        times = np.searchsorted(self.codes, codes[at], "right") - low
-        entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.item[entry]
-        diagonal = np.repeat(at, times) - self.offset[entry] + 2**20  # an item may begin before the data
-        half = 2 * self.budget[item] + 1
-        bands = diagonal // half
-        # half-overlapping: each pair of neighbouring strips is a band
-        keys = np.concatenate([item * 2**40 + bands, item * 2**40 + bands - 1])
-        keys, counts = np.unique(keys, return_counts=True)
+        ends = np.cumsum(np.searchsorted(self.codes, codes[at], "right") - low)
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # repeated bytes share very many q-grams, so these are counted in pieces
+        for start in range(0, int(ends[-1]) if len(ends) else 0, PIECE_MATCHES):
+            match = np.arange(start, min(start + PIECE_MATCHES, int(ends[-1])))
+            place = np.searchsorted(ends, match, "right")
+            entry = low[place] + match - np.append(0, ends)[place]
+            item = self.item[entry]
+            bands = (at[place] - self.offset[entry] + self.shift) // (2 * self.budget[item] + 1)
+            # half-overlapping: each pair of neighbouring strips is a band
+            keys, counts = _added(keys, counts, np.concatenate([item * 2**40 + bands, item * 2**40 + bands - 1]))
         item, band = keys >> 40, keys & (2**40 - 1)
         good = counts >= self.bound[item]
         item, band = item[good], band[good]
         half = 2 * self.budget[item] + 1
-        return np.column_stack([item, band * half - 2**20, (band + 2) * half - 1 - 2**20])
+        return np.column_stack([item, band * half - self.shift, (band + 2) * half - 1 - self.shift])
+
+
+def _added(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and their counts, with ``more`` keys counted too."""
+    new, times = np.unique(more, return_counts=True)
+    if not len(keys):
+        return new, times
+    both, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+    return both, np.bincount(place, np.concatenate([counts, times])).astype(np.int64)
+
+
+def joined(text: str, at: int) -> bool:
+    """Whether a word goes on across place ``at``; scripts without spaces have no such places."""
+    return 0 < at < len(text) and all(c.isalnum() and not UNSPACED.match(c) for c in text[at - 1:at + 1])
 
 
 def banded_edits(item: bytes, text: bytes, first: int, last: int, limit: int) -> int:
@@ -96,6 +137,8 @@ def banded_edits(item: bytes, text: bytes, first: int, last: int, limit: int) ->
     begin, end = max(0, first), min(len(text), last + len(item) + 1)
     if item in text[begin:end]:
         return 0
+    if len(item) - len(text) > limit:
+        return limit + 1
     first, last = first - limit, last + limit
     width = last - first + 1
     own = np.frombuffer(item, np.uint8)
@@ -118,7 +161,7 @@ def find_items(index: ItemIndex, texts: list[bytes]) -> list[dict[int, int]]:
     """For each text the items in it (places in the index), with their edits."""
     starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
     data = b"\0".join(texts)
-    found: list[dict[int, int]] = [{} for _ in texts]
+    found: list[dict[int, int]] = [dict.fromkeys(index.short_items(t), 0) for t in texts]
     for item, first, last in index.candidates(data).tolist():
         own, limit = index.items[item][1], int(index.budget[item])
         # a band may touch two texts
@@ -148,7 +191,7 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int):
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         text = normalized(row["text"])
-        if len(text) < MIN_ITEM_BYTES:
+        if not text:
             continue
         if block and size + len(text) > block_bytes:
             yield block
@@ -164,8 +207,9 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame,
     """``docs`` with ``benchmark_items``: the items that each text contains.
 
     An item counts if a part of the text is within MAX_EDITS of it, comparing
-    texts by ``normalized``.  Each entry has item_id and the fewest edits.  A
-    null or empty text contains none.  A column of this name is replaced, all
+    texts by ``normalized``; one under MIN_ITEM_BYTES counts if the text has it
+    unchanged and as whole words.  Each entry has item_id and the fewest edits.
+    A null or empty text or item matches nothing.  A column of this name is replaced, all
     rows stay, an empty docs or benchmark table finds nothing.
     """
     name = "benchmark_items"
@@ -185,7 +229,9 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame,
                                                  [*columns, name])
         return run
 
-    for block in _item_blocks(benchmark, block_bytes):
+    for number, block in enumerate(_item_blocks(benchmark, block_bytes)):
+        if number:  # so that a task never runs the searches of several blocks together
+            docs = written(docs, "benchmark-items")
         docs = docs.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(block)), docs.schema)
     return docs
 
