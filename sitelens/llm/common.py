@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,12 @@ from sitelens.sources.tables import read_table
 
 MEMO_ENTRIES = 200_000
 PART_BYTES = 4_000_000
-#: Up to two letters of a script that puts no spaces between words: Thai, Lao, Burmese, Khmer, kana, Han.
-UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
-                      "\uf900-\ufaff\U00020000-\U0003ffff]{1,2}")
+# Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED_LETTERS = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                    "\uf900-\ufaff\U00020000-\U0003ffff")
+UNSPACED = re.compile(f"[{UNSPACED_LETTERS}]{{1,2}}")  # two letters are about a word
+LONG_WORD = re.compile(r"\S{65}")
+WORDS = re.compile(rf"[{UNSPACED_LETTERS}]{{1,2}}|[^\s{UNSPACED_LETTERS}]{{1,64}}")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def word_splitter(text: str) -> Callable[[str], list[str]]:
+    """What cuts parts of ``text`` into words: at white space, and also inside
+    very long words and scripts without spaces."""
+    return WORDS.findall if UNSPACED.search(text) or LONG_WORD.search(text) else str.split
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it if ``df`` has such a column."""
     taken = {c.lower() for c in df.columns}

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import free_name, group_count, read_documents
+from .common import free_name, group_count, read_documents, word_splitter
 
 SPAN = 2
 MIN_WORDS = 12  # shorter runs repeat by chance
 BLOCK_DOCUMENTS = 8192
 NO_ID = 2**63 - 1  # a null id counts as one document after all others
 #: Parts that make up the whole text; each ends with a sentence or a line.
-SENTENCES = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
+SENTENCES = re.compile(r"[^.!?。！？\n]+[.!?。！？\s]*|[.!?。！？\s]+")
 
 
 def runs(sizes: list[int]) -> list[tuple[int, int]]:
@@ -52,7 +52,8 @@ def runs(sizes: list[int]) -> list[tuple[int, int]]:
 def spans(text: str) -> tuple[list[str], list[tuple[int, int, bytes]]]:
     """The sentences of a text, and first sentence, end and hash of every run."""
     sentences = SENTENCES.findall(text)
-    words = [s.lower().split() for s in sentences]
+    split = word_splitter(text)
+    words = [split(s.lower()) for s in sentences]
     keys = [" ".join(w).encode() for w in words]
     return sentences, [(a, b, xxhash.xxh3_128_digest(b"\n".join(keys[a:b]))) for a, b in runs([len(w) for w in words])]
 
@@ -97,7 +98,8 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """``docs`` without sentences covered by a repeat of an earlier run.
 
     The first copy of a run, by doc_id and place, stays.  Runs are compared
-    without regard to case and white space.  Adds n_sentences and n_removed,
+    without regard to case and white space; where a script has no spaces, two
+    letters count as a word.  Adds n_sentences and n_removed,
     replacing columns of these names.  A null text stays null; rows of the same
     id are versions of one document and don't remove each other's sentences;
     rows without id come last.  An empty table gives an empty table.

@@ -21,17 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
 
-from .common import read_documents, written
+from .common import UNSPACED, read_documents, written
 
 CELLS = 24  # of a fingerprint; a multiple of 3
 GROWTH = 4
 SLICE_BYTES = 8_000_000  # texts that are compared together
 #: Paragraphs are cut at the ends of sentences and after every eighth word.
-PIECES = re.compile(rb"(?:\S*[^\s.!?]\s+){0,7}\S+")
+PIECES = re.compile(rb"(?:\S{0,63}[^\s.!?]\s+){0,7}\S{1,64}")
 
 
 def digests(text: str) -> np.ndarray:
-    """Distinct 64-bit hashes of a text's pieces."""
+    """Distinct 64-bit hashes of a text's pieces.
+
+    In scripts without spaces two letters count as a word.
+    """
+    if UNSPACED.search(text):
+        text = re.sub("[。！？]", ". ", UNSPACED.sub(r"\g<0> ", text))
     found = {xxhash.xxh3_64_intdigest(p) for p in PIECES.findall(text.encode())}
     return np.fromiter(found, np.uint64, len(found))
 

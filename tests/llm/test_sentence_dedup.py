@@ -61,5 +61,14 @@ def test_short_sentences_and_pairs_of_sentences_are_compared(spark):
     assert (kept[3], kept[5]) == (rows[2][1], rows[4][1])
 
 
+def test_copies_without_spaces_are_removed(spark):
+    passage = "这是第一个完整的句子它有很多字。然后是第二个句子也有不少的字！"
+    rows = [(1, "开头不同。" + passage), (2, passage), (3, "另外的开头。" + passage + "结尾也不同。"),
+            (4, "没有标点的长文本" * 40), (5, "没有标点的长文本" * 40), (6, "k" * 3000), (7, "k" * 3000), (8, "短句。短。")]
+    got = sd.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == dict(rows) | {
+        2: "", 3: "另外的开头。结尾也不同。", 5: "", 7: ""}
+
+
 def test_empty_table(spark):
     assert sd.remove_repeated_spans(spark.createDataFrame([], SCHEMA)).collect() == []

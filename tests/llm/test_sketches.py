@@ -40,6 +40,18 @@ def test_each_text_is_compared_with_the_next(spark):
     assert got[35].fingerprint == got[1002].fingerprint != got[42].fingerprint
 
 
+def test_texts_without_spaces_are_compared_piece_by_piece():
+    draw = random.Random(4)
+    letters = ["".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(draw.randint(5, 60))) for _ in range(80)]
+    for text in ("。".join(letters), "".join(letters), "".join(draw.choice("abcdef") for _ in range(3000))):
+        edited, other = text[:len(text) * 3 // 4] + text[:len(text) // 4][::-1], text[::-1]
+        own, *versions = map(sketches.digests, (text, edited, other))
+        near_edited, near_other = sketches.likeness([own, own], versions)
+        assert near_edited > 0.5 and near_other < 0.1
+    inserted = sketches.digests("新的" + "。".join(letters)[1:])
+    assert sketches.likeness([sketches.digests("。".join(letters))], [inserted])[0] > 0.9
+
+
 def test_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a", "x", 1), (1, "a", "x", 1), (None, None, None, None)], SCHEMA)
     assert sketches.fingerprint_versions(docs).count() == 3
