@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from sitelens.sources.tables import read_table
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Words in a host name that mark its URLs as examples to reject.
+# Words in a host name that mark its URLs as examples to reject, where no examples are given.
 REJECTED_HOST_WORDS = ("casino", "bets", "pills", "ads-", "adult", "spam")
 CONTEXT = 3
 SMOOTHING = 4.0  # how many observations the shorter context weighs
@@ -84,18 +84,21 @@ def gram_weights(grams: DataFrame) -> DataFrame:
 def score_urls(urls: DataFrame) -> DataFrame:
     """Score of each url of (url, rejected): above 0 is more like accepted ones.
 
-    rejected marks the examples to reject.
+    rejected is true for examples to reject, false for examples to accept and
+    null for all other urls.
     """
     held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    grams = _grams(urls.withColumn("counted", ~held_out))
-    return (grams.join(gram_weights(grams), "gram").groupBy("url", "rejected", "counted")
+    grams = _grams(urls.withColumn("counted", F.col("rejected").isNotNull() & ~held_out))
+    # _grams keeps 45 characters, so there are at most 45 ** (CONTEXT + 1) weights, about 4 million
+    weights = F.broadcast(gram_weights(grams))
+    return (grams.join(weights, "gram").groupBy("url", "rejected", "counted")
             .agg(F.avg("weight").alias("score")))
 
 
 def score_limit(scores: DataFrame) -> float:
     """The score below which held-out URLs are best rejected: the mean error of
     both kinds is smallest.  Without examples of both kinds nothing is rejected."""
-    steps = (scores.filter("not counted").groupBy(F.floor(F.col("score") * STEPS).alias("step"))
+    steps = (scores.filter("not counted and rejected is not null").groupBy(F.floor(F.col("score") * STEPS).alias("step"))
              .agg(F.count(F.when(F.col("rejected"), 1)).alias("bad"),
                   F.count(F.when(~F.col("rejected"), 1)).alias("good")).orderBy("step").collect())
     good, bad = sum(r["good"] for r in steps), sum(r["bad"] for r in steps)
@@ -107,20 +110,32 @@ def score_limit(scores: DataFrame) -> float:
     return limit
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES,
-               rejected_host_words: tuple[str, ...] = REJECTED_HOST_WORDS) -> DataFrame:
+def examples_by_host(pages: DataFrame, rejected_host_words: tuple[str, ...] = REJECTED_HOST_WORDS) -> DataFrame:
+    """All urls of ``pages`` as examples (url, rejected), told apart by words in their hosts."""
+    spam = F.lit(False)
+    for word in rejected_host_words:
+        spam = spam | url_host(F.col("url")).contains(word)
+    return pages.select("url").filter("url != ''").distinct().withColumn("rejected", spam)
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, examples: DataFrame | None = None) -> DataFrame:
     """``pages`` (url, ...) with ``host``, ``path``, ``rule`` and ``verdict``.
 
     A url that a rule fits gets the rule's verdict.  The models judge the
-    others; a null or empty url is allowed.  Columns of these names are
+    others; a null or empty url is allowed.  They learn from ``examples`` (url,
+    rejected), such as verdicts of reviewers, or else from ``examples_by_host``.
+    An example without url or verdict is ignored; one with both verdicts counts
+    as rejected.  Columns of these names are
     replaced, repeated rows stay, an empty table gives an empty table.
     """
     pages = pages.drop("host", "path", "rule", "verdict")
     host = url_host(F.col("url"))
-    spam = F.lit(False)
-    for word in rejected_host_words:
-        spam = spam | host.contains(word)
-    urls = pages.select("url").filter("url != ''").distinct().withColumn("rejected", spam)
+    if examples is None:
+        urls = examples_by_host(pages)
+    else:
+        unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("rejected"))
+        urls = (unlabelled.unionByName(examples.select("url", "rejected")).filter("url != ''")
+                .groupBy("url").agg(F.max("rejected").alias("rejected")))
     scores = score_urls(urls)
     limit = score_limit(scores)
     judged = scores.select(F.col("url").alias("scored_url"), (F.col("score") < limit).alias("below"))

@@ -45,6 +45,24 @@ def test_models_reject_hosts_like_the_examples(spark):
     assert sum(blocked[:1500]) < 30 and sum(blocked[1500:]) > 290
 
 
+def test_models_learn_from_given_examples(spark):
+    # made-up hosts without any common word; no host of an example is judged
+    draw = random.Random(5)
+
+    def url(syllables):
+        host, path = ("".join(draw.choice(syllables) for _ in range(n)) for n in (5, 3))
+        return f"http://{host}.example.com/{path}"
+
+    good, bad = ([url(s) for _ in range(900)] for s in (["na", "ri", "to", "sel"], ["xan", "ax4u", "win", "zz"]))
+    labelled = [(u, False) for u in good[:600]] + [(u, True) for u in bad[:600]] + [(None, True), (good[700], None)]
+    examples = spark.createDataFrame(labelled, "url string, rejected boolean")
+    pages = spark.createDataFrame([(u, "x") for u in good[600:] + bad[600:] + [None]], "url string, rejected string")
+    verdicts = [(r.url, r.verdict) for r in url_filter.judge_urls(pages, examples=examples).collect()]
+    assert len(verdicts) == 601 and (None, "allow") in verdicts
+    right = sum((v == "block") == (u in bad[600:]) for u, v in verdicts)
+    assert right > 590
+
+
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], SCHEMA)).collect() == []
 
