@@ -16,6 +16,7 @@ from sitelens.sources.tables import read_table
 
 MEMO_ENTRIES = 200_000
 PART_BYTES = 4_000_000
+ROW_BYTES = 100  # what a row takes beside its text
 # Scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
 UNSPACED_LETTERS = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
                     "\uf900-\ufaff\U00020000-\U0003ffff")
@@ -59,6 +60,12 @@ def group_count(df: DataFrame, rows_each: int) -> int:
     return max(-(-df.count() // rows_each), 4 * df.sparkSession.sparkContext.defaultParallelism)
 
 
+def text_group_count(df: DataFrame, bytes_each: int) -> int:
+    """As ``group_count``, for groups of about ``bytes_each`` bytes of text."""
+    size = df.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    return max(-(-size // bytes_each), 4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def text_hashes(text: Column) -> tuple[Column, Column]:
     """Two independent 64-bit hashes; together they stand for the text."""
     return F.xxhash64(text), F.xxhash64(F.lit(1), text)

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import free_name, group_count, read_documents, word_splitter
+from .common import free_name, read_documents, text_group_count, word_splitter
 
 SPAN = 2
 MIN_WORDS = 12  # shorter runs repeat by chance
-BLOCK_DOCUMENTS = 8192
+BLOCK_BYTES = 16_000_000  # of texts that are handled together
 NO_ID = 2**63 - 1  # a null id counts as one document after all others
 #: Parts that make up the whole text; each ends with a sentence or a line.
 SENTENCES = re.compile(r"[^.!?。！？\n]+[.!?。！？\s]*|[.!?。！？\s]+")
@@ -104,7 +104,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     id are versions of one document and don't remove each other's sentences;
     rows without id come last.  An empty table gives an empty table.
     """
-    blocks = group_count(docs, BLOCK_DOCUMENTS)
+    blocks = text_group_count(docs, BLOCK_BYTES)
     docs = docs.drop("n_sentences", "n_removed")
     block, row_id = free_name(docs, "block"), free_name(docs, "row_id")
     placed = (docs.withColumn(row_id, F.coalesce("doc_id", F.lit(NO_ID)))

@@ -28,11 +28,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import group_count, read_documents, written
+from .common import group_count, read_documents, text_group_count, written
 
 LENGTH = 200
 ANCHOR = 32  # bytes; a power of 2
-BLOCK_DOCUMENTS = 4096
+BLOCK_BYTES = 8_000_000  # of texts that are handled together
 BUCKET_SEGMENTS = 8192
 COMMON_COPIES = 1024
 BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
@@ -346,7 +346,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, keep_first: b
     kept_sha256 for each row, repeated ones and those without id included; an
     empty table gives an empty table.
     """
-    blocks = group_count(docs, BLOCK_DOCUMENTS)
+    blocks = text_group_count(docs, BLOCK_BYTES)
     texts = docs.select(
         "doc_id", F.coalesce("doc_id", F.lit(LAST_PLACE)).alias("id"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
