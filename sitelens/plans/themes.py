@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.colors import contrast, layered, luminance, parse_color
 from ..functions.jsonpath import json_status, top_object
 from ..operators.cleaning import project_paths
 from ..session import work_path
@@ -58,3 +59,34 @@ def theme_missing_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("bg").isNull()).alias("missing_bg"),
         F.count_if(F.col("fg").isNull()).alias("missing_fg"),
         F.count_if(F.col("status") != "ok").alias("bad_docs"))
+
+
+TEXT_COLORS = ("fg", "fg_bold", "fg_light")
+#: Least contrast that the accessibility guidelines ask of normal text.
+READABLE_CONTRAST = 4.5
+
+
+def text_contrasts(palettes: DataFrame) -> DataFrame:
+    """How well each text colour of a palette reads on its background.
+
+    A background that can be seen through lies on white.  ``status`` is missing,
+    invalid, low or ok; the first two have no contrast.
+    """
+    roles = F.explode(F.array(*[F.struct(F.lit(c).alias("role"), F.col(c).alias("text")) for c in TEXT_COLORS]))
+    white = F.array(*[F.lit(255.0)] * 3)
+    # each step uses the one before several times, so it gets a column of its own
+    back = palettes.withColumn("back", parse_color(F.col("bg"))).withColumn("back", layered(F.col("back"), white))
+    rows = back.withColumn("back_light", luminance(F.col("back"))).select("*", roles.alias("r"))
+    seen = rows.withColumn("color", parse_color(F.col("r.text"))).withColumn(
+        "color", layered(F.col("color"), F.col("back")))
+    ratio = contrast(F.col("back_light"), luminance(F.col("color")))
+    status = (F.when(F.col("bg").isNull() | F.col("r.text").isNull(), "missing")
+              .when(F.col("contrast").isNull(), "invalid")
+              .when(F.col("contrast") < READABLE_CONTRAST, "low").otherwise("ok"))
+    return seen.withColumn("contrast", ratio).select(
+        "doc_id", "site_id", "r.role", "contrast", status.alias("status"))
+
+
+def theme_contrast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contrast of every text colour of each theme document with its background."""
+    return text_contrasts(theme_palette_flatten(spark, data_dir))
