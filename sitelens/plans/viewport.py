@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.bandfit import band_starts
 from ..functions.bands import OPERATORS, band_condition
 from ..operators import bands as bops
 from ..operators.scan import ordered_scan
+from ..sources.ingest import viewport_reason
 from ..sources.tables import read_table
 from .common import SESSION_KEY, all_bands, default_bands, log_chunk, log_order, viewport
 
@@ -145,6 +147,28 @@ def approx_width_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "device_kind", "readings", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"))
 
 
+def width_band_fit(spark: SparkSession, data_dir: str, bands: int = 7) -> DataFrame:
+    """Width bands that fit the screens in use: widths lie as close as possible to the mean of their band.
+
+    A session counts once for each whole width that it had.  Only the number of
+    sessions of each valid width, so at most ``MAX_WIDTH`` rows, goes to the driver.
+    """
+    log = read_table(spark, data_dir, "viewport_log")
+    widths = log.filter(viewport_reason(log).isNull()).select(
+        "session_id", F.floor("width").alias("width")).distinct()
+    rows = widths.groupBy("width").agg(F.count(F.lit(1)).alias("pairs")).orderBy("width").toPandas()
+    starts = band_starts(rows["width"].to_numpy(float), rows["pairs"].to_numpy(float), bands)
+    out = []
+    for number, (begin, end) in enumerate(zip(starts, [*starts[1:], len(rows)]), 1):
+        band = rows[begin:end]
+        pairs = int(band["pairs"].sum())
+        out.append((number, out[-1][2] + 1 if out else None, int(band["width"].iloc[-1]), pairs,
+                    int((band["width"] * band["pairs"]).sum()) / pairs))
+    if out:  # the last band is open
+        out[-1] = (*out[-1][:2], None, *out[-1][3:])
+    return spark.createDataFrame(out, "band_no int, lo long, hi long, pairs long, mean_width double")
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by
 # the test suite to check them over the same tables.
 _BANDED_SQL = """
