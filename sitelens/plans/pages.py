@@ -278,23 +278,27 @@ def link_targets(index: DataFrame) -> DataFrame:
     return resolved.filter(F.coalesce(ok, F.lit(False))).drop("__abs")
 
 
-def broken_nav_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Same-site links on current pages whose target has no accepted fetch."""
-    accepted = accepted_pages(spark, data_dir)
-    _, index = current_links(spark, data_dir)
+def broken_links(index: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Same-site links whose target has no accepted fetch."""
     targets = link_targets(index)
     known = accepted.select(F.col("norm_url").alias("target_url")).distinct()
     broken = targets.join(known, "target_url", "left_anti")
     return broken.select("norm_url", "pos", "href", "target_url")
 
 
-def link_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def broken_nav_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-site links on current pages whose target has no accepted fetch."""
+    _, index = current_links(spark, data_dir)
+    return broken_links(index, accepted_pages(spark, data_dir))
+
+
+def link_graph(current: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) of the current-page link graph; repeated edges once.
 
     The graph is written once to the checkpoint folder, so the iterative
     jobs that walk it never parse the pages again.
     """
-    current, index = current_links(spark, data_dir)
+    spark = current.sparkSession
     nodes = current.select("norm_url", url_host(F.col("norm_url")).alias("host"))
     t = link_targets(index)
     edges = t.select(F.col("norm_url").alias("src"), F.col("target_url").alias("dst")) \
@@ -305,6 +309,11 @@ def link_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return spark.read.parquet(f"{out}/nodes"), spark.read.parquet(f"{out}/edges")
 
 
+def link_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The link graph of the current pages of all crawled hosts."""
+    return link_graph(*current_links(spark, data_dir))
+
+
 def approx_top_link_targets(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """External hosts most linked from navigation over all fetched pages.
 
@@ -322,17 +331,22 @@ def approx_top_link_targets(spark: SparkSession, data_dir: str, k: int = 100) ->
     return counts.orderBy(F.desc("links"), "target_host").limit(k)
 
 
-def site_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_depths(current: DataFrame, index: DataFrame) -> DataFrame:
     """Fewest link clicks from each host's root page to every reachable page."""
     from ..operators.graph import bfs_depth
-    nodes, edges = link_edges(spark, data_dir)
+    nodes, edges = link_graph(current, index)
     n = nodes.select(F.col("norm_url").alias("node"), F.col("host").alias("group"))
     roots = n.filter(F.col("node") == F.concat(F.lit("https://"), F.col("group"), F.lit("/")))
-    out = bfs_depth(spark, n, edges, roots.select("node"))
+    out = bfs_depth(current.sparkSession, n, edges, roots.select("node"))
     return out.select(F.col("group").alias("host"), F.col("node").alias("norm_url"),
                       F.col("depth").alias("clicks"))
 
 
+def site_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click depth of the current pages of all crawled hosts."""
+    return click_depths(*current_links(spark, data_dir))
+
+
 def nav_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link-based importance of each current page within its host."""
     from ..operators.graph import link_rank
