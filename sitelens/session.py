@@ -10,13 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job of the library relies on: UTC wall clock, adaptive
 # execution (partition coalescing and skew splitting), Arrow transfer for
-# the Python-backed operators.
+# the Python-backed operators, visits of a busy session joined before they are shuffled.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -9,6 +9,9 @@ arrived and stops; ``trigger={"processingTime": "1 minute"}`` keeps it running.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +25,8 @@ from ..plans.panel import panel_effect
 from ..operators.sequences import toggle_state
 from ..sources import ingest
 from .keyed import KeyedTable, latest_event
-from .ordered import AVAILABLE, Rule, counted, for_each_batch, into_folder, run_in_order
+from .ordered import (AHEAD_MINUTES, AVAILABLE, LATE_MINUTES, Rule, counted, for_each_batch, into_folder,
+                      run_in_order)
 
 MINUTE_MICROS = 60_000_000
 
@@ -131,6 +135,24 @@ def upsert_panel_state(panel: DataFrame, path: str, checkpoint: str, trigger: di
     return run_in_order(panel, _panel(), merge, checkpoint, trigger)
 
 
+def visits_stream(logs: Mapping[str, DataFrame], path: str, checkpoint: str, silence: str = "30 minutes",
+                  trigger: dict = AVAILABLE) -> StreamingQuery:
+    """Divide each session into visits wherever more than ``silence`` passes without an event.
+
+    ``logs`` gives for each count column the live log whose events it counts.
+    A visit is written once, when no event can join it any more.  The slowest
+    log decides when that is, so logs may be read at different speeds.
+    """
+    delay = f"{LATE_MINUTES + AHEAD_MINUTES} minutes 1 second"
+    parts = [log.filter(counted()).select("session_id", "event_id", "ts", F.lit(name).alias("log"))
+             .withWatermark("ts", delay) for name, log in logs.items()]
+    events = reduce(DataFrame.unionByName, parts).dropDuplicatesWithinWatermark(["log", "event_id"])
+    visits = events.groupBy(F.session_window("ts", silence), "session_id").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+        *[F.count_if(F.col("log") == name).alias(name) for name in logs])
+    return for_each_batch(visits.drop("session_window"), into_folder(path), checkpoint, trigger)
+
+
 def ingest_stream(raw: DataFrame, log: str, out_dir: str, checkpoint: str, trigger: dict = AVAILABLE,
                   dedupe_delay: str = "1 hour") -> StreamingQuery:
     """Continuously validate, deduplicate and add one log to its clean table and its quarantine.
