@@ -43,41 +43,53 @@ def bfs_depth(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
     return reached.join(nodes, "node").select("group", "node", F.col("depth").cast("int"))
 
 
-def _next_ranks(ranks: DataFrame, edges: DataFrame) -> DataFrame:
-    """One step of the power iteration; ``before`` is the rank that a node had."""
-    given = (edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") / F.col("out")).alias("given")))
-    dangling = ranks.filter(F.col("out") == 0).groupBy("group").agg(F.sum("rank").alias("dangling"))
-    joined = ranks.join(given, "node", "left").join(dangling, "group", "left")
-    spread = F.coalesce("given", F.lit(0.0)) + F.coalesce("dangling", F.lit(0.0)) / F.col("n")
-    return joined.select("group", "node", "n", "out", F.col("rank").alias("before"),
-                         (F.lit(1 - DAMPING) / F.col("n") + F.lit(DAMPING) * spread).alias("rank"))
+def _next_terms(terms: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pass every node's term along its edges; ``before`` is the term that a node had."""
+    given = (edges.join(terms.select(F.col("node").alias("src"), "term").hint("merge"), "src")
+             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("term") / F.col("out")).alias("given")))
+    return terms.join(given.hint("merge"), "node", "left").select(
+        "group", "node", (F.col("total") + F.col("term")).alias("total"), F.col("term").alias("before"),
+        (F.lit(DAMPING) * F.coalesce("given", F.lit(0.0))).alias("term"))
+
+
+def _scores(terms: DataFrame) -> DataFrame:
+    """``score``, the sum of all terms if a group's terms go on shrinking as they
+    last did, and ``off``, how far the node is from fulfilling its equation."""
+    shrunk = terms.groupBy("group").agg(
+        F.coalesce(F.try_divide(F.sum("term"), F.sum("before")), F.lit(0.0)).alias("shrunk"))
+    rest = F.lit(1) - F.col("shrunk")
+    return terms.join(shrunk.hint("merge"), "group").select(
+        "group", "node", (F.col("total") + F.col("term") / rest).alias("score"),
+        (F.abs(F.col("term") - F.col("shrunk") * F.col("before")) / rest).alias("off"))
 
 
 def _iterate_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
                   tol: float, max_iter: int) -> DataFrame:
-    """Power iteration; an error if ``max_iter`` steps don't reach ``tol``."""
+    """Sum of the terms of each node; an error if ``max_iter`` steps don't reach ``tol``.
+
+    A group's ranks are in proportion to the solution of ``x = 1 + DAMPING * (x
+    passed along the edges)``: what nodes without edges give to all only scales
+    it.  So no step needs a figure of the whole group.  The joins are sort-merge
+    joins, because a broadcast in every step would go through the driver.
+    """
     base = work_path(spark, "rank")
-    n = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    nd = nodes.join(n, "group").join(deg, nodes["node"] == deg["src"], "left").select(
-        "group", "node", "n", F.coalesce("out", F.lit(0)).alias("out"))
-    nd = _materialize(spark, nd, f"{base}/nodes")
-    e = _materialize(spark, edges.join(nd.select(F.col("node").alias("src"), "out"), "src"),
-                     f"{base}/edges")
-    ranks = _materialize(spark, nd.select("group", "node", "n", "out",
-                                          (F.lit(1.0) / F.col("n")).alias("rank")),
-                         f"{base}/rank-0")
+    e = _materialize(spark, edges.join(deg.hint("merge"), "src"), f"{base}/edges")
+    terms = _materialize(spark, nodes.select("group", "node", F.lit(0.0).alias("total"), F.lit(1.0).alias("term")),
+                         f"{base}/terms-0")
     for i in range(1, max_iter + 1, STEPS):
         for _ in range(STEPS):
-            ranks = _next_ranks(ranks, e)
-        ranks = _materialize(spark, ranks, f"{base}/rank-{i}")
-        moved = F.sum(F.abs(F.col("rank") - F.col("before"))).alias("moved")
-        delta = ranks.groupBy("group").agg(moved).agg(F.max("moved")).first()[0]
-        # each step shrinks a group's distance to its solution by DAMPING at least
-        if delta is None or delta * DAMPING / (1 - DAMPING) < tol:
-            return ranks.select("group", "node", "rank")
-    raise RuntimeError(f"link ranks still moved by {delta} after {max_iter} steps")
+            terms = _next_terms(terms, e)
+        terms = _materialize(spark, terms, f"{base}/terms-{i}")
+        scores = _scores(terms)
+        sums = scores.groupBy("group").agg(F.sum("score").alias("sum"), F.sum("off").alias("off"))
+        # each step shrinks a group's distance to its solution by DAMPING at least;
+        # dividing by the sum can double it
+        distance = sums.agg(F.max(F.col("off") / F.col("sum"))).first()[0]
+        if distance is None or 2 * distance * DAMPING / (1 - DAMPING) < tol:
+            return scores.join(sums.select("group", "sum").hint("merge"), "group").select(
+                "group", "node", (F.col("score") / F.col("sum")).alias("rank"))
+    raise RuntimeError(f"link ranks were still off by {distance} after {max_iter} steps")
 
 
 def link_rank(spark: SparkSession, nodes: DataFrame, edges: DataFrame,

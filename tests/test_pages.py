@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitelens.functions.urls import norm_url, resolve_url
-from sitelens.operators.graph import link_rank
+from sitelens.operators.graph import _next_terms, link_rank
 from sitelens.plans import pages, themes
 
 
@@ -143,6 +143,13 @@ def test_rank_that_does_not_converge_is_an_error(spark):
         link_rank(spark, nodes, edges, max_iter=2)
 
 
+def test_a_rank_step_collects_no_table(spark):
+    terms = spark.createDataFrame([("g", "a", 0.0, 1.0)], "group string, node string, total double, term double")
+    edges = spark.createDataFrame([("a", "a", 1)], "src string, dst string, out long")
+    plan = _next_terms(terms, edges)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _py_lookup(doc, scope, path):
     try:
         obj = json.loads(doc) if doc is not None else None
