@@ -61,6 +61,12 @@ def partition_chunks(df: DataFrame, key: Sequence[str], chunk: Column,
     return d.withColumn(TIE, F.xxhash64(*hashed))
 
 
+def _next_known(column: str) -> Column:
+    """The first non-null value after a row, found in one pass over the window; a
+    frame from the next row to the end would be read again for every row."""
+    return F.expr(f"lead(`{column}`) ignore nulls")
+
+
 def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
                  chunk: Column, *,
                  prev: Mapping[str, Column] | None = None,
@@ -102,14 +108,14 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     w_chunk = Window.partitionBy(CHUNK).orderBy(*order, TIE)
     whole = w_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    after = w_chunk.rowsBetween(1, Window.unboundedFollowing)
     upto = w_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({f"__en_{n}": e for n, e in nxt.items()})
     cols = {"__rn": F.row_number().over(w_chunk)}
     for n, e in prev.items():
         cols[f"__lp_{n}"] = F.last(e, ignorenulls=True).over(before)
         cols[f"__cp_{n}"] = F.last(e, ignorenulls=True).over(whole)
     for n, e in nxt.items():
-        cols[f"__ln_{n}"] = F.first(e, ignorenulls=True).over(after)
+        cols[f"__ln_{n}"] = _next_known(f"__en_{n}").over(w_chunk)
         cols[f"__cn_{n}"] = F.first(e, ignorenulls=True).over(whole)
     for n, e in running.items():
         cols[f"__lr_{n}"] = F.sum(F.coalesce(e, F.lit(0))).over(upto)
@@ -140,8 +146,7 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
         carry[f"__kp_{n}"] = F.last(f"__cp_{n}", ignorenulls=True).over(
             w_key.rowsBetween(Window.unboundedPreceding, -1))
     for n in nxt:
-        carry[f"__kn_{n}"] = F.first(f"__cn_{n}", ignorenulls=True).over(
-            w_key.rowsBetween(1, Window.unboundedFollowing))
+        carry[f"__kn_{n}"] = _next_known(f"__cn_{n}").over(w_key)
     for n in running:
         carry[f"__kr_{n}"] = F.sum(f"__cr_{n}").over(
             w_key.rowsBetween(Window.unboundedPreceding, -1))

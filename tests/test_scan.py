@@ -38,3 +38,11 @@ def test_ordered_scan_matches_loop(spark, seed, distinct):
             after = [x[3] for x in seq[i + 1:] if x[3] is not None]
             want[r[0]] = (before[-1] if before else None, after[0] if after else None, run, total)
     assert got == want
+
+
+def test_next_values_are_found_in_one_pass(spark):
+    """No window frame starts after its row: such a frame is read again for every row."""
+    df = spark.range(5).select("id", F.lit(1).alias("k"))
+    out = ordered_scan(df, ["k"], [F.col("id")], F.lit(0), nxt={"n": F.col("id")})
+    assert "RowFrame, 1, unboundedfollowing" not in out._jdf.queryExecution().analyzed().toString()
+    assert sorted((r.id, r.n) for r in out.collect()) == [(0, 1), (1, 2), (2, 3), (3, 4), (4, None)]
