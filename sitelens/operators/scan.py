@@ -5,8 +5,8 @@ anchor, running toggle counts) are prefix computations.  A plain
 ``Window.partitionBy(key)`` puts a whole key into one task, so a single busy
 key (a kiosk session, a portal site) becomes a straggler.  ``ordered_scan``
 splits each key into chunks (for event logs: one chunk per hour of event
-time, whose size is bounded by how fast one client can emit events), scans
-inside each chunk with a window on ``(key, chunk)``, reduces every chunk to
+time, and several where an hour or even one instant holds very many events,
+as when a client's clock stands still), scans inside each chunk with a window on ``(key, chunk)``, reduces every chunk to
 a one-row summary, carries the summaries across chunks with a small window
 on ``key``, and joins the carry back.  Every task then holds at most one
 chunk, and the carry table has one row per (key, chunk).
@@ -23,6 +23,7 @@ CHUNK = "__chunk"
 TIE = "__tie"
 
 HOUR_MICROS = 3_600_000_000
+CHUNK_ROWS = 100_000  # about as many rows of a chunk stay together
 
 
 def hour_chunk(ts: str = "ts", width_micros: int = HOUR_MICROS) -> Column:
@@ -40,24 +41,43 @@ def ntz_hour_chunk(ts: str = "ts") -> Column:
     return F.coalesce(hours, F.lit(-1).cast("long"))
 
 
-def partition_chunks(df: DataFrame, key: Sequence[str], chunk: Column,
-                     distinct_by: Sequence[str] | None = None) -> DataFrame:
-    """Hash-partition rows by (key, chunk), dropping copies within it.
+def with_chunks(df: DataFrame, key: Sequence[str], chunk: Column, order: Column) -> DataFrame:
+    """Add CHUNK, a struct of the key and ``__at``: the chunk and its part.
 
-    Copies of an event share its key and event time, hence its chunk, so
+    A chunk is cut at about every CHUNK_ROWS-th row, wherever the hash of its
+    ``order`` struct says so; few chunks have such rows, and only these rows are
+    sent to all tasks.  Copies of a row fall into the same part.
+
+    CHUNK is never null, so that joins on it filter nothing.
+    """
+    d = df.withColumns({CHUNK: F.struct(*key, chunk.alias("__at")), "__order": order})
+    cuts = (d.filter(F.xxhash64("__order") % CHUNK_ROWS == 0).groupBy(CHUNK)
+            .agg(F.array_sort(F.collect_set("__order")).alias("__cuts")))
+    # binary search for the number of cuts up to the row
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(20))])
+    part = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("__cuts", at + step - 1) <= F.col("__order"), at + step).otherwise(at))
+    part = F.when(F.col("__cuts").isNotNull(), part).otherwise(0)
+    at = F.struct(F.col(f"{CHUNK}.__at").alias("chunk"), part.alias("part"))
+    return d.join(F.broadcast(cuts), CHUNK, "left").select(
+        *df.columns, F.struct(*[F.col(f"{CHUNK}.{k}") for k in key], at.alias("__at")).alias(CHUNK))
+
+
+def partition_chunks(df: DataFrame, distinct_by: Sequence[str] | None = None) -> DataFrame:
+    """Hash-partition the rows of ``with_chunks`` by CHUNK, dropping copies within it.
+
+    Copies of an event share its key and order, hence its chunk, so
     deduplicating inside this partitioning costs no extra shuffle, and the
     windows on CHUNK that follow reuse the same partitioning.
 
-    Adds CHUNK, a struct of the key and ``__at``, the chunk, and TIE, a hash of
-    the row.  Ordering by TIE last makes results independent of how the rows
-    are spread, and makes every use of the rows need all their columns, so that
-    the rows and the summaries of their chunks come from one shuffle.  For the
-    same reason CHUNK is never null: joins on it filter nothing.
+    Adds TIE, a hash of the row.  Ordering by TIE last makes results independent
+    of how the rows are spread, and makes every use of the rows need all their
+    columns, so that the rows and the summaries of their chunks come from one shuffle.
     """
-    d = df.withColumn(CHUNK, F.struct(*key, chunk.alias("__at"))).repartition(CHUNK)
+    d = df.repartition(CHUNK)
     if distinct_by:
         d = d.dropDuplicates([CHUNK, *distinct_by])
-    hashed = [f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    hashed = [f.name for f in df.schema.fields if f.name != CHUNK and "map<" not in f.dataType.simpleString()]
     return d.withColumn(TIE, F.xxhash64(*hashed))
 
 
@@ -104,7 +124,8 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
 
     if order_struct is None:
         order_struct = F.struct(*order)
-    d = partition_chunks(df, key, chunk, distinct_by)
+    chunked = with_chunks(df, key, chunk, order_struct)
+    d = partition_chunks(chunked, distinct_by)
     w_chunk = Window.partitionBy(CHUNK).orderBy(*order, TIE)
     whole = w_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = w_chunk.rowsBetween(Window.unboundedPreceding, -1)
@@ -138,7 +159,7 @@ def ordered_scan(df: DataFrame, key: Sequence[str], order: Sequence[Column],
             aggs.append(F.sum(F.coalesce(e, F.lit(0))).alias(f"__cr_{n}"))
         for n, e in totals.items():
             aggs.append(F.sum(F.coalesce(e, F.lit(0))).alias(f"__ct_{n}"))
-        summary = df.withColumn(CHUNK, F.struct(*key, chunk.alias("__at"))).groupBy(CHUNK).agg(*aggs)
+        summary = chunked.groupBy(CHUNK).agg(*aggs)
     one_key = [F.col(f"{CHUNK}.{k}") for k in key]
     w_key = Window.partitionBy(*one_key).orderBy(f"{CHUNK}.__at")
     carry = {}

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scan import CHUNK, TIE, hour_chunk, ordered_scan, partition_chunks
+from .scan import CHUNK, TIE, hour_chunk, ordered_scan, partition_chunks, with_chunks
 
 SIDES = ("left", "right", "top", "bottom")
 
@@ -93,7 +93,7 @@ def toggle_state(df: DataFrame, key: Sequence[str], order: Sequence[Column], chu
     d = df.withColumn("__e", effect)
     d = d.withColumns({"__t": F.coalesce((F.col("__e") == "toggle").cast("long"), F.lit(0)),
                        "__h": F.coalesce((F.col("__e") == "hide").cast("long"), F.lit(0))})
-    d = partition_chunks(d, key, chunk, distinct_by)
+    d = partition_chunks(with_chunks(d, key, chunk, F.struct(*order)), distinct_by)
     w = Window.partitionBy(CHUNK).orderBy(*order, TIE)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.links import extract_nav_links
 from ..operators.scan import hour_chunk, ordered_scan
-from ..session import work_path
+from ..session import work_path, written
 from ..sources.tables import read_table
 from ..streaming.rollup import Rollup
 from .pages import split_fetches
@@ -30,7 +30,7 @@ def link_periods(fetches: DataFrame) -> DataFrame:
     order, hour = [F.col("crawled_at"), F.col("page_id")], hour_chunk("crawled_at")
     placed = ordered_scan(fetches, ["norm_url"], order, hour, running={"fetch_no": F.lit(1)},
                           nxt={"next_at": F.col("crawled_at")})
-    having = placed.withColumn("href", F.explode_outer("hrefs")).drop("hrefs")
+    having = written(placed, "placed_fetches").withColumn("href", F.explode_outer("hrefs")).drop("hrefs")
     counted = ordered_scan(having, ["norm_url", "href"], order, hour, running={"link_no": F.lit(1)})
     # both numbers rise together until a fetch lacks the link
     return counted.groupBy("norm_url", "href", (F.col("fetch_no") - F.col("link_no")).alias("gap")).agg(

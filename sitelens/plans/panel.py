@@ -10,7 +10,7 @@ from ..functions.links import link_kind
 from ..operators import sequences as seq
 from ..operators.medians import exact_medians
 from ..operators.scan import ordered_scan
-from ..session import work_path
+from ..session import work_path, written
 from ..sources.tables import read_table
 from .common import SESSION_KEY, log_chunk, log_order, panel, seconds_between, viewport
 from .touch import DETECT_SWIPES_SQL, swipes
@@ -64,7 +64,7 @@ def panel_and_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     s = swipes(read_table(spark, data_dir, "touch_log")).select(
         F.lit("swipe").alias("source"), "event_id", "session_id", "ts", "seq",
         F.lit("hide").alias("effect"), F.lit("swipe").alias("cause"))
-    merged = p.unionByName(s)
+    merged = p.unionByName(written(s, "right_swipes"))
     order = [F.col("ts"), F.col("source"), F.col("seq"), F.col("event_id")]
     return seq.toggle_state(merged, SESSION_KEY, order, log_chunk(), F.col("effect"),
                             distinct_by=["source", "event_id"])
@@ -121,7 +121,7 @@ def swipe_to_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     Panels that stay open and sessions absent from the session table are left
     out; a NULL device kind is its own group.
     """
-    changes = panel_and_swipes(spark, data_dir).filter("changed")
+    changes = written(panel_and_swipes(spark, data_dir).filter("changed"), "panel_changes")
     order = [F.col("ts"), F.col("source"), F.col("seq"), F.col("event_id")]
     closing = F.when(~F.col("is_on"), F.struct("ts", "source"))
     closed = (ordered_scan(changes, SESSION_KEY, order, log_chunk(), nxt={"closing": closing})
@@ -148,7 +148,7 @@ def swipe_to_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_open_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per period a session's panel stayed open."""
-    changes = panel_state(spark, data_dir).filter(F.col("changed"))
+    changes = written(panel_state(spark, data_dir).filter(F.col("changed")), "panel_changes")
     closes = F.when(~F.col("is_on"), F.col("ts"))
     scanned = ordered_scan(changes, SESSION_KEY, log_order(), log_chunk(),
                            nxt={"closed_at": closes})
@@ -164,7 +164,7 @@ def panel_opens_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel openings by the default band of the session's latest reading."""
     opens = panel_state(spark, data_dir).filter(F.col("changed") & F.col("is_on"))
     readings = width_bands(spark, data_dir).filter(F.col("band").isNotNull())
-    tagged = seq.asof_value(opens.select("event_id", "session_id", "ts", "seq"), readings,
+    tagged = seq.asof_value(written(opens.select("event_id", "session_id", "ts", "seq"), "panel_opens"), readings,
                             SESSION_KEY, "ts", ["seq", "event_id"], ["seq", "event_id"],
                             "band", "band")
     return tagged.groupBy("band").agg(F.count(F.lit(1)).alias("opens"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import sequences as seq
 from ..operators.scan import ordered_scan
+from ..session import written
 from ..sources.tables import read_table
 from .common import SESSION_KEY, log_chunk, log_order, touches
 from .viewport import width_bands
@@ -59,7 +60,7 @@ def gesture_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def swipe_counts_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right swipes by the default band of the session's latest reading."""
-    sw = swipes(raw_touches(spark, data_dir)).select(*SWIPE_COLUMNS, "seq")
+    sw = written(swipes(raw_touches(spark, data_dir)).select(*SWIPE_COLUMNS, "seq"), "right_swipes")
     readings = width_bands(spark, data_dir).filter(F.col("band").isNotNull())
     tagged = seq.asof_value(sw, readings, SESSION_KEY, "ts", ["seq", "event_id"],
                             ["seq", "event_id"], "band", "band")

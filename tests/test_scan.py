@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sitelens.operators import scan
 from sitelens.operators.scan import ordered_scan
 
 
@@ -40,6 +41,20 @@ def test_ordered_scan_matches_loop(spark, seed, distinct):
     assert got == want
 
 
+def test_a_busy_instant_is_scanned_in_several_chunks(spark, monkeypatch):
+    """A client whose clock stands still: all its events have one time."""
+    monkeypatch.setattr(scan, "CHUNK_ROWS", 50)
+    df = spark.range(2000).select("id", F.lit(1).alias("k"), F.lit(0).alias("t"), F.when(F.col("id") % 7 == 0, F.col("id")).alias("v"))
+    order = [F.col("t"), F.col("id")]
+    sizes = [r["count"] for r in scan.with_chunks(df, ["k"], F.col("t"), F.struct(*order)).groupBy(scan.CHUNK).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+    out = ordered_scan(df.union(df), ["k"], order, F.col("t"), prev={"p": F.col("v")}, nxt={"n": F.col("v")},
+                       running={"r": F.lit(1)}, distinct_by=["id"])
+    got = sorted((r.id, r.p, r.n, r.r) for r in out.collect())
+    assert got == [(i, (i - 1) // 7 * 7 if i else None, (i // 7 + 1) * 7 if i < 1995 else None, i + 1)
+                   for i in range(2000)]
+
+
 def test_next_values_are_found_in_one_pass(spark):
     """No window frame starts after its row: such a frame is read again for every row."""
     df = spark.range(5).select("id", F.lit(1).alias("k"))
